@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "spark.distrilytics."
@@ -26,14 +27,16 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     root = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage so that "
-            "checkpoints and streaming state survive the loss of an executor")
-    return root.rstrip("/")
+    return root.rstrip("/") if root else None
+
+
+def state_root(spark: SparkSession) -> str:
+    """Shared folder for streaming checkpoints: the checkpoint folder, else a
+    folder beside the job output (which lives in the shared warehouse)."""
+    return checkpoint_root(spark) or output_root(spark) + "/_checkpoints"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -61,14 +64,35 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Unlike a local checkpoint, the data survives the loss of the executor
-    that computed it.
+    that computed it. Without a checkpoint folder the DataFrame is persisted
+    to memory and disk instead, and a lost block is recomputed from lineage.
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    root = checkpoint_root(spark)
+    if root is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
 def unique_suffix() -> str:
     """A short random suffix for folders a single run creates for itself."""
     return uuid.uuid4().hex[:12]
+
+
+EMBEDDED_DATABASE = ("jdbc:derby:memory:distrilytics;create=true",
+                     {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+"""Derby bundled with Spark, running inside the JVM. It is only visible to
+that JVM, so it serves single-machine runs and tests; a cluster must set
+``spark.distrilytics.jdbc.url``."""
+
+
+def database(spark: SparkSession) -> tuple[str, dict]:
+    """The configured database, else the embedded one."""
+    configured = jdbc_settings(spark)
+    if configured is not None:
+        return configured
+    url, props = EMBEDDED_DATABASE
+    return url, dict(props)

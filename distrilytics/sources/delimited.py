@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from distrilytics import schemas
 
 _FIELD = r'"(?:[^"]|"")*"|[^;"]*'
-_WELL_FORMED = r"^(?:" + _FIELD + r")(?:;(?:" + _FIELD + r"))*\z"
 _EACH_FIELD = r"(?<=^|;)(" + _FIELD + r")(?=;|\z)"
 
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -36,8 +35,12 @@ def record_text(line: Column) -> Column:
 
 def raw_fields(record: Column) -> Column:
     """The record's fields as written (quotes included), or NULL when the
-    record cannot be split because a quote is misplaced."""
-    return F.when(record.rlike(_WELL_FORMED), F.regexp_extract_all(record, F.lit(_EACH_FIELD), 1))
+    record cannot be split because a quote is misplaced.
+
+    Misplaced quotes make the extraction skip text, so a record is well
+    formed exactly when its fields joined by ';' give back the record."""
+    fields = F.regexp_extract_all(record, F.lit(_EACH_FIELD), 1)
+    return F.when(F.array_join(fields, ";") == record, fields)
 
 
 def field_value(raw: Column) -> Column:
@@ -46,18 +49,29 @@ def field_value(raw: Column) -> Column:
     return F.when(raw == "", F.lit(None).cast("string")).when(raw.startswith('"'), inner).otherwise(raw)
 
 
+def evaluate_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """``df[keep]`` plus ``columns``, computed once per row behind a generator.
+
+    Catalyst pushes a filter on a derived column below the projection that
+    derives it by substituting the expression, so a filter on a parse result
+    would re-run every regular expression it depends on. A one-element
+    ``inline`` is a generator: filters on its output stay above it.
+    """
+    row = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def split_records(lines: DataFrame, names: list[str]) -> DataFrame:
     """Data records (header skipped) with their fields as text columns.
 
     Adds ``field_count`` (NULL for a record that cannot be split) and one
     string column per expected field, NULL when absent.
     """
-    fields = raw_fields(record_text(F.col("line")))
-    out = (lines.where(F.col("line_no") > 1)
-           .select("file_name", "line_no", "line", fields.alias("_raw"))
-           .withColumn("field_count", F.size("_raw")))
-    out = out.withColumns({name: field_value(F.get(F.col("_raw"), i)) for i, name in enumerate(names)})
-    return out.drop("_raw")
+    data = lines.where(F.col("line_no") > 1)
+    keep = ["file_name", "line_no", "line"]
+    out = evaluate_once(data, keep, {"_raw": raw_fields(record_text(F.col("line")))})
+    fields = {name: field_value(F.get(F.col("_raw"), i)) for i, name in enumerate(names)}
+    return evaluate_once(out, keep, {"field_count": F.size("_raw"), **fields})
 
 
 def _typed_sale_columns() -> dict[str, Column]:
@@ -85,17 +99,16 @@ def check_sale_records(lines: DataFrame) -> DataFrame:
     it cannot be loaded: 'field_count', the first failing column in file
     order, or NULL for a good record."""
     split = split_records(lines, SALE_FIELDS)
-    typed = _typed_sale_columns()
+    keep = ["file_name", "line_no", "line", "field_count"]
+    typed = evaluate_once(split, keep, {**{"_text_" + n: F.col(n) for n in SALE_FIELDS},
+                                        **_typed_sale_columns()})
     reason = F.when(F.col("field_count").isNull() | (F.col("field_count") != len(SALE_FIELDS)),
                     F.lit("field_count"))
     for name in SALE_FIELDS:
         if name == "seller_name":
             continue
-        reason = reason.when(F.col(name).isNotNull() & typed[name].isNull(), F.lit(name))
-    return split.select(
-        "file_name", "line_no", "line",
-        reason.alias("reason"),
-        *[typed[name].alias(name) for name in SALE_FIELDS])
+        reason = reason.when(F.col("_text_" + name).isNotNull() & F.col(name).isNull(), F.lit(name))
+    return typed.select("file_name", "line_no", "line", reason.alias("reason"), *SALE_FIELDS)
 
 
 def check_distributor_records(lines: DataFrame) -> DataFrame:
