@@ -4,9 +4,10 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(names: pd.Series) -> pd.Series:
     return names.map(lambda s: unicodedata.normalize("NFC", s).strip() if isinstance(s, str) else s)
 
