@@ -2,10 +2,17 @@
 
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
 from pyspark.sql.types import StringType
 
+# Python code that runs in tasks is shipped by value, so executors need
+# pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @F.pandas_udf(StringType())
 def _nfc(names: pd.Series) -> pd.Series:

@@ -1,7 +1,10 @@
 """Shared pieces of the DuckDB oracle SQL: the distributor join rule."""
 
-# Dimension rows that can join sales, with the integer their text code denotes.
-LOOKUP_CTE = r"""
+
+def lookup_cte(source: str) -> str:
+    """CTEs ``lookup`` (dimension rows that can join, with the integer their
+    text code denotes) and ``joined`` (rows of ``source`` joined to them)."""
+    return r"""
 lookup AS (
   SELECT distributor_code AS dim_code, distributor_name,
          CASE WHEN regexp_matches(trim(distributor_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
@@ -11,4 +14,7 @@ lookup AS (
   FROM distributors),
 joined AS (
   SELECT s.*, l.dim_code, l.distributor_name
-  FROM sale_facts s JOIN lookup l ON s.distributor_code = l.code_value)"""
+  FROM """ + source + """ s JOIN lookup l ON s.distributor_code = l.code_value)"""
+
+
+LOOKUP_CTE = lookup_cte("sale_facts")

@@ -24,11 +24,15 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
 
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str,
-                  properties: dict | None = None) -> tuple[int | None, int | None]:
-    """Smallest and largest value of ``column``, computed by the database."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+                  properties: dict | None = None, quote: str = '"') -> tuple[int | None, int | None]:
+    """Smallest and largest value of ``column``, computed by the database.
+
+    The column is quoted (ANSI double quotes by default) as Spark quotes the
+    columns of the tables it creates."""
+    name = f"{quote}{column}{quote}"
+    query = f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url=url, table=query, properties=dict(properties or {})).first()
-    return (None, None) if row is None else (row["lo"], row["hi"])
+    return (None, None) if row is None else (row[0], row[1])
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
