@@ -46,6 +46,7 @@ def _wait(query) -> None:
 def _ingest(spark: SparkSession, base_dir: str, folders: RunFolders) -> str:
     _wait(live.ingest_feed(spark, tables.table_path(base_dir, "sale_feed"), folders.sale_table,
                            folders.state + "/ingest"))
+    live.ensure_table(spark, folders.sale_table)
     return folders.sale_table
 
 

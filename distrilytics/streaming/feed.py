@@ -38,8 +38,9 @@ def stream_path(path: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered sale lines as a stream, read from Parquet files at ``path``."""
-    reader = spark.readStream.schema(schemas.FEED)
+    """Delivered sale lines as a stream, read from Parquet files at ``path``
+    and in any folder below it (deliveries often land in per-day folders)."""
+    reader = spark.readStream.schema(schemas.FEED).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(path))
@@ -103,6 +104,12 @@ def read_sale_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.readStream.schema(schemas.FEED).parquet(table)
 
 
+def ensure_table(spark: SparkSession, table: str) -> None:
+    """Create the sale table empty when no line has been ingested yet."""
+    if not _table_exists(spark, table):
+        spark.createDataFrame([], schemas.FEED).write.mode("append").parquet(table)
+
+
 def overwrite_with(transform, path: str):
     """A sink for complete-mode aggregates: ``transform`` the whole current
     aggregate and replace the result folder, which is idempotent on replay."""
