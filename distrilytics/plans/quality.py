@@ -133,6 +133,14 @@ def seller_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("seller_name", "normal_name", "sale_rows"))
 
 
+SELLER_NAME_VARIANTS_SQL = r"""
+WITH n AS (SELECT seller_name, count(*) AS sale_rows,
+                  lower(regexp_replace(nfc_normalize(seller_name), '^\s+|\s+$', '', 'g')) AS normal_name
+           FROM sale_facts WHERE seller_name IS NOT NULL GROUP BY seller_name)
+SELECT seller_name, normal_name, sale_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY normal_name) AS spellings FROM n) WHERE spellings >= 2"""
+
+
 def names_with_several_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distributor names carried by two or more distinct code texts."""
     dims = tables.distributors(spark, base_dir).where(F.col("distributor_name").isNotNull())

@@ -41,11 +41,12 @@ def build_new_customers_by_month(sales: DataFrame, lookup) -> DataFrame:
     """One row per (distributor_name, customer_id) and one column per month
     holding a first purchase, 1 in the customer's first month.
 
-    The month list is discovered first (a small job whose result is the
-    distinct months) so the wide table is a plain projection of the long list,
+    The months are discovered first by a cheap aggregate (earliest date per
+    customer), so the wide table is a plain projection of the long list,
     which holds one row per (name, customer)."""
-    long = build_new_customers(sales, lookup)
-    months = cohorts.sorted_values(long, "year_month")
+    joined = attach_distributor(sales.select("distributor_code", "customer_id", "sale_date"), lookup)
+    months = cohorts.first_purchase_months(joined)
+    long = cohorts.new_customers(joined)
     return cohorts.presence_columns(long, ["distributor_name", "customer_id"], "year_month", months)
 
 
@@ -68,6 +69,14 @@ dated AS (SELECT distributor_name, customer_id, sale_date,
 SELECT DISTINCT distributor_name, customer_id, strftime(sale_date, '%Y-%m') AS year_month
 FROM dated WHERE sale_date = first_date"""
 
+NEW_CUSTOMERS_BY_MONTH_SQL = "WITH" + LOOKUP_CTE + """,
+dated AS (SELECT distributor_name, customer_id, sale_date,
+                 min(sale_date) OVER (PARTITION BY customer_id) AS first_date
+          FROM joined WHERE sale_date IS NOT NULL),
+nc AS (SELECT DISTINCT distributor_name, customer_id, strftime(sale_date, '%Y-%m') AS year_month, 1 AS flag
+       FROM dated WHERE sale_date = first_date)
+PIVOT nc ON year_month USING max(flag) GROUP BY distributor_name, customer_id"""
+
 
 # ---------------------------------------------------------------- selling days
 
