@@ -48,3 +48,38 @@ def add_periods(df, date: str = "sale_date"):
         "sale_quarter": quarter_number(date),
         "days_in_month": days_in_month(date),
     })
+
+
+_TRUNC_UNIT = {"month": "month", "quarter": "quarter", "year": "year"}
+
+
+def period_start(grain: str, date: Column | str) -> Column:
+    """First day of the date's month, quarter or year: a cheap grouping key."""
+    if grain not in _TRUNC_UNIT:
+        raise ValueError(f"unknown grain {grain!r}; expected month, quarter or year")
+    return F.trunc(_col(date), _TRUNC_UNIT[grain])
+
+
+def labels_of_start(grain: str, start: Column | str) -> dict[str, Column]:
+    """The report labels of a period given its first day."""
+    s = _col(start)
+    if grain == "month":
+        return {"year_month": F.date_format(s, "yyyy-MM")}
+    if grain == "quarter":
+        return {"sale_year": F.date_format(s, "yyyy"), "sale_quarter": F.quarter(s)}
+    return {"sale_year": F.date_format(s, "yyyy")}
+
+
+def grouped_by_period(df, before: list, grain: str, after: list, aggs: list, date: str = "sale_date"):
+    """``df`` grouped by ``before``, the period of ``date`` and ``after``,
+    with the period's labels in place of its key.
+
+    Grouping on the period's first day (a date) and formatting the label
+    once per group is markedly cheaper than formatting a label on every row.
+    """
+    out = df.groupBy(*before, period_start(grain, date).alias("_period"), *after).agg(*aggs)
+    labels = [c.alias(n) for n, c in labels_of_start(grain, "_period").items()]
+    names = [F.col(c) if isinstance(c, str) else c for c in before]
+    tail = [F.col(c) if isinstance(c, str) else c for c in after]
+    agg_names = out.columns[len(before) + 1 + len(after):]
+    return out.select(*names, *labels, *tail, *agg_names)

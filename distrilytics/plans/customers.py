@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from distrilytics.functions.periods import month_index, month_label, year_label
+from distrilytics.functions.periods import grouped_by_period, month_index, month_label, period_start
 from distrilytics.operators import cohorts, ranking
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.oracle import LOOKUP_CTE
@@ -40,9 +40,8 @@ def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     join: every dated sale of a known customer counts."""
     sales = tables.sales(spark, base_dir).where(
         F.col("sale_date").isNotNull() & F.col("customer_id").isNotNull())
-    active = (sales.select("customer_id", month_index("sale_date").alias("_m"),
-                           month_label("sale_date").alias("_label"))
-              .distinct())
+    active = (sales.select("customer_id", period_start("month", "sale_date").alias("_start")).distinct()
+              .select("customer_id", month_index("_start").alias("_m"), month_label("_start").alias("_label")))
     per_customer = Window.partitionBy("customer_id")
     with_cohort = (active.withColumn("_cohort", F.min("_m").over(per_customer))
                    .withColumn("cohort_month", F.min_by("_label", "_m").over(per_customer))
@@ -115,8 +114,8 @@ def returning_customer_share(spark: SparkSession, base_dir: str) -> DataFrame:
     joined = (attach_distributor(sales.select("distributor_code", "customer_id", "sale_date"), lookup)
               .where(F.col("sale_date").isNotNull() & F.col("customer_id").isNotNull()))
     first = joined.groupBy("customer_id").agg(F.min("sale_date").alias("_first"))
-    buyers = joined.select("distributor_name", "customer_id",
-                           month_label("sale_date").alias("year_month")).distinct()
+    buyers = (joined.select("distributor_name", "customer_id", period_start("month", "sale_date").alias("_m"))
+              .distinct().select("distributor_name", "customer_id", month_label("_m").alias("year_month")))
     flagged = buyers.join(first, "customer_id").withColumn(
         "_returning", F.col("_first") < F.to_date(F.concat(F.col("year_month"), F.lit("-01"))))
     return flagged.groupBy("distributor_name", "year_month").agg(
@@ -141,8 +140,8 @@ def new_customer_first_month_revenue(spark: SparkSession, base_dir: str) -> Data
     sales, lookup = _inputs(spark, base_dir)
     joined = attach_distributor(sales.select("distributor_code", "customer_id", "sale_date", "amount"), lookup)
     firsts = cohorts.new_customers(joined)
-    monthly = (joined.groupBy("distributor_name", "customer_id", month_label("sale_date").alias("year_month"))
-               .agg(F.sum("amount").alias("_revenue")))
+    monthly = grouped_by_period(joined, ["distributor_name", "customer_id"], "month", [],
+                                [F.sum("amount").alias("_revenue")])
     keys = ["distributor_name", "customer_id", "year_month"]
     cond = [firsts[k].eqNullSafe(monthly[k]) for k in keys]
     both = firsts.join(monthly, cond, "inner").select(*[firsts[k] for k in keys], "_revenue")
@@ -168,8 +167,8 @@ def top_customers_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 customers by exact spend per distributor name and year."""
     sales, lookup = _inputs(spark, base_dir)
     joined = attach_distributor(sales.select("distributor_code", "customer_id", "sale_date", "amount"), lookup)
-    totals = ranking.group_totals(joined, ["distributor_name", year_label("sale_date").alias("sale_year"),
-                                           "customer_id"])
+    totals = grouped_by_period(joined, ["distributor_name"], "year", ["customer_id"],
+                               [F.sum("amount").alias("total_amount")])
     order = ranking.by_total_then_member(member="customer_id")
     return ranking.top_n(totals, ["distributor_name", "sale_year"], order, 10).select(
         "distributor_name", "sale_year", "customer_id", "total_amount")

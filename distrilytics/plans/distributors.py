@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from distrilytics.functions.periods import month_index_of_label, month_label, year_label
+from distrilytics.functions.periods import grouped_by_period, month_index_of_label, month_label
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.plans.reports import _inputs
@@ -21,10 +21,9 @@ def _joined(spark, base_dir) -> DataFrame:
 
 def distributor_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact revenue, joined rows and distinct customers per name and month."""
-    return _joined(spark, base_dir).groupBy(
-        "distributor_name", month_label("sale_date").alias("year_month")).agg(
-        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sale_rows"),
-        F.count_distinct("customer_id").alias("customers"))
+    return grouped_by_period(_joined(spark, base_dir), ["distributor_name"], "month", [],
+                             [F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sale_rows"),
+                              F.count_distinct("customer_id").alias("customers")])
 
 
 DISTRIBUTOR_MONTHLY_REVENUE_SQL = "WITH" + LOOKUP_CTE + """
@@ -36,9 +35,8 @@ FROM joined GROUP BY ALL"""
 def distributor_revenue_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue per distributor name against the calendar month just
     before: the change and the change ratio."""
-    monthly = (_joined(spark, base_dir).where(F.col("sale_date").isNotNull())
-               .groupBy("distributor_name", month_label("sale_date").alias("year_month"))
-               .agg(F.sum("amount").alias("revenue"))
+    monthly = (grouped_by_period(_joined(spark, base_dir).where(F.col("sale_date").isNotNull()),
+                                 ["distributor_name"], "month", [], [F.sum("amount").alias("revenue")])
                .withColumn("_m", month_index_of_label("year_month")))
     history = Window.partitionBy("distributor_name").orderBy("_m")
     prev = F.when(F.lag("_m").over(history) == F.col("_m") - 1, F.lag("revenue").over(history))
@@ -61,12 +59,11 @@ FROM t a LEFT JOIN t b ON a.distributor_name IS NOT DISTINCT FROM b.distributor_
 
 def distributor_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly revenue, units, customers, sellers and selling days per name."""
-    return (_joined(spark, base_dir).where(F.col("sale_date").isNotNull())
-            .groupBy("distributor_name", year_label("sale_date").alias("sale_year"))
-            .agg(F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"),
-                 F.count_distinct("customer_id").alias("customers"),
-                 F.count_distinct("seller_name").alias("sellers"),
-                 F.count_distinct("sale_date").alias("selling_days")))
+    return grouped_by_period(
+        _joined(spark, base_dir).where(F.col("sale_date").isNotNull()), ["distributor_name"], "year", [],
+        [F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"),
+         F.count_distinct("customer_id").alias("customers"), F.count_distinct("seller_name").alias("sellers"),
+         F.count_distinct("sale_date").alias("selling_days")])
 
 
 DISTRIBUTOR_YEAR_SUMMARY_SQL = "WITH" + LOOKUP_CTE + """
@@ -94,10 +91,9 @@ def return_rate_by_distributor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of joined rows and amount that are returns (amount below zero)
     per distributor name and year."""
     ret = F.col("amount") < 0
-    out = (_joined(spark, base_dir)
-           .groupBy("distributor_name", year_label("sale_date").alias("sale_year"))
-           .agg(F.count(F.lit(1)).alias("sale_rows"), F.count_if(ret).alias("return_rows"),
-                F.sum(F.when(ret, F.col("amount"))).alias("returned_amount")))
+    out = grouped_by_period(_joined(spark, base_dir), ["distributor_name"], "year", [],
+                            [F.count(F.lit(1)).alias("sale_rows"), F.count_if(ret).alias("return_rows"),
+                             F.sum(F.when(ret, F.col("amount"))).alias("returned_amount")])
     return out.withColumn("return_share", (F.col("return_rows") / F.col("sale_rows")).cast("double"))
 
 
@@ -114,9 +110,8 @@ def monthly_rollup_by_grain(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Sales are summed per name and month first; the roll-up then works on
     those totals with grouping sets, so the sales are aggregated once."""
-    monthly = (_joined(spark, base_dir)
-               .groupBy("distributor_name", month_label("sale_date").alias("year_month"))
-               .agg(F.sum("amount").alias("revenue")))
+    monthly = grouped_by_period(_joined(spark, base_dir), ["distributor_name"], "month", [],
+                                [F.sum("amount").alias("revenue")])
     month = F.substring("year_month", 6, 2).cast("int")
     monthly = monthly.withColumns({"sale_year": F.substring("year_month", 1, 4),
                                    "sale_quarter": ((month + 2) / 3).cast("int")})

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from distrilytics.functions.periods import month_label, year_label
+from distrilytics.functions.periods import grouped_by_period
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.operators.sketches import frequent_items
 from distrilytics.plans.reports import _inputs
@@ -21,8 +21,8 @@ def approx_distinct_customers(spark: SparkSession, base_dir: str, rsd: float = 0
     """Distinct customers per distributor name and month by HyperLogLog++
     (relative standard deviation ``rsd``); sketches merge map-side."""
     joined = _joined(spark, base_dir, "customer_id", "sale_date")
-    return joined.groupBy("distributor_name", month_label("sale_date").alias("year_month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"))
+    return grouped_by_period(joined, ["distributor_name"], "month", [],
+                             [F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")])
 
 
 def approx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -31,8 +31,7 @@ def approx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     Each estimate is an amount of the group."""
     joined = _joined(spark, base_dir, "sale_date", "amount").where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    out = joined.groupBy("distributor_name", year_label("sale_date").alias("sale_year")).agg(
-        F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    out = grouped_by_period(joined, ["distributor_name"], "year", [], [F.count(F.lit(1)).alias("n"), q.alias("_q")])
     return out.select("distributor_name", "sale_year", "n",
                       *[F.col("_q")[i].cast("decimal(18,2)").alias(name)
                         for i, name in enumerate(["p50", "p90", "p99"])])
@@ -61,8 +60,7 @@ def sampled_monthly_revenue(spark: SparkSession, base_dir: str, fraction: float
     joined = attach_distributor(sample, lookup)
     amount = F.col("amount").cast("double")
     p = float(fraction)
-    out = joined.groupBy("distributor_name", month_label("sale_date").alias("year_month")).agg(
-        F.count(F.lit(1)).alias("sample_rows"),
-        (F.sum(amount) / p).alias("revenue_estimate"),
-        F.sqrt(F.sum(amount * amount) * ((1 - p) / (p * p))).alias("standard_error"))
+    out = grouped_by_period(joined, ["distributor_name"], "month", [],
+                            [F.count(F.lit(1)).alias("sample_rows"), (F.sum(amount) / p).alias("revenue_estimate"),
+                             F.sqrt(F.sum(amount * amount) * ((1 - p) / (p * p))).alias("standard_error")])
     return out.withColumn("fraction", F.lit(p))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from distrilytics.functions.codes import code_value
 from distrilytics.functions.names import normal_name
-from distrilytics.functions.periods import month_label
+from distrilytics.functions.periods import grouped_by_period
 from distrilytics.operators.enrich import prepare_lookup, unmatched_rows, with_match_flag
 from distrilytics.operators.joins import join_small
 from distrilytics.plans.oracle import LOOKUP_CTE
@@ -205,10 +205,10 @@ def orphan_and_null_share_by_month(spark: SparkSession, base_dir: str) -> DataFr
     sales = tables.sales(spark, base_dir).select("sale_date", "distributor_code", "amount")
     flagged = with_match_flag(sales, prepare_lookup(tables.distributors(spark, base_dir)))
     lost = ~F.col("matched")
-    out = (flagged.groupBy(month_label("sale_date").alias("year_month"))
-           .agg(F.count(F.lit(1)).alias("all_rows"), F.count_if(lost).alias("lost_rows"),
-                F.sum("amount").alias("all_amount"),
-                F.sum(F.when(lost, F.col("amount"))).alias("lost_amount")))
+    out = grouped_by_period(flagged, [], "month", [],
+                            [F.count(F.lit(1)).alias("all_rows"), F.count_if(lost).alias("lost_rows"),
+                             F.sum("amount").alias("all_amount"),
+                             F.sum(F.when(lost, F.col("amount"))).alias("lost_amount")])
     return out.select("year_month", "all_rows", "lost_rows",
                       (F.col("lost_rows") / F.col("all_rows")).cast("double").alias("lost_share"),
                       "all_amount", "lost_amount")

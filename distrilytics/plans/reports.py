@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from distrilytics.functions.periods import add_periods
+from distrilytics.functions.periods import add_periods, grouped_by_period
 from distrilytics.operators import cohorts, ranking
 from distrilytics.operators.activity import active_days, calendar_active_days, daily_activity, with_idle_days
 from distrilytics.operators.enrich import (DistributorLookup, attach_distributor, prepare_lookup)
@@ -89,7 +89,7 @@ def build_selling_days(sales: DataFrame, lookup) -> DataFrame:
 
 
 def build_selling_days_calendar(sales: DataFrame, lookup) -> DataFrame:
-    counts = calendar_active_days(sales.select("distributor_code", "sale_date")).drop("_days")
+    counts = calendar_active_days(sales.select("distributor_code", "sale_date"))
     length = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("year_month"), F.lit("-01")))))
     counts = with_idle_days(counts, length)
     return attach_distributor(counts, lookup).select(*SELLING_DAYS_COLUMNS)
@@ -128,9 +128,8 @@ def seller_totals(sales: DataFrame, lookup, grain: str = "month") -> DataFrame:
     """Exact total amount per distributor name, period and seller, over all
     sellers, with the joined row count."""
     joined = attach_distributor(sales.select("distributor_code", "sale_date", "seller_name", "amount"), lookup)
-    periods = ranking.period_columns(grain)
-    keys = [F.col("distributor_name"), *[c.alias(n) for n, c in periods.items()], F.col("seller_name")]
-    return ranking.group_totals(joined, keys, rows="sale_rows")
+    return grouped_by_period(joined, ["distributor_name"], grain, ["seller_name"],
+                             [F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("sale_rows")])
 
 
 def rank_sellers(totals: DataFrame, grain: str, n: int = TOP_N, position: str | None = None) -> DataFrame:

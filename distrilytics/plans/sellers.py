@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from distrilytics.functions.periods import month_index_of_label, month_label, year_label
+from distrilytics.functions.periods import grouped_by_period, month_index_of_label, month_label, period_start
 from distrilytics.operators import ranking
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.oracle import LOOKUP_CTE
@@ -27,10 +27,8 @@ def _joined(spark, base_dir, dated=True, with_seller=False):
 
 def seller_share_of_distributor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each seller's exact amount and share of its distributor name's month."""
-    totals = ranking.group_totals(
-        _joined(spark, base_dir),
-        ["distributor_name", month_label("sale_date").alias("year_month"), "seller_name"],
-        total="seller_amount")
+    totals = grouped_by_period(_joined(spark, base_dir), ["distributor_name"], "month", ["seller_name"],
+                               [F.sum("amount").alias("seller_amount")])
     month = Window.partitionBy("distributor_name", "year_month")
     out = totals.withColumn("month_amount", F.sum("seller_amount").over(month))
     share = F.when(F.col("month_amount") != 0,
@@ -49,9 +47,8 @@ FROM m"""
 def seller_rank_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each seller's monthly position at its distributor name and the move
     since the calendar month just before."""
-    totals = ranking.group_totals(
-        _joined(spark, base_dir, with_seller=True),
-        ["distributor_name", month_label("sale_date").alias("year_month"), "seller_name"])
+    totals = grouped_by_period(_joined(spark, base_dir, with_seller=True), ["distributor_name"], "month",
+                               ["seller_name"], [F.sum("amount").alias("total_amount")])
     pos = Window.partitionBy("distributor_name", "year_month").orderBy(*ranking.by_total_then_member())
     ranked = (totals.withColumn("seller_position", F.row_number().over(pos))
               .withColumn("_m", month_index_of_label("year_month")))
@@ -78,9 +75,8 @@ FROM r a LEFT JOIN r b ON a.distributor_name IS NOT DISTINCT FROM b.distributor_
 
 def seller_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each seller's yearly total at a distributor name against the year before."""
-    totals = ranking.group_totals(
-        _joined(spark, base_dir, with_seller=True),
-        ["distributor_name", year_label("sale_date").alias("sale_year"), "seller_name"], total="total")
+    totals = grouped_by_period(_joined(spark, base_dir, with_seller=True), ["distributor_name"], "year",
+                               ["seller_name"], [F.sum("amount").alias("total")])
     history = Window.partitionBy("distributor_name", "seller_name").orderBy("_y")
     out = totals.withColumn("_y", F.col("sale_year").cast("int"))
     prev = F.when(F.lag("_y").over(history) == F.col("_y") - 1, F.lag("total").over(history))
@@ -103,10 +99,13 @@ FROM t a LEFT JOIN t b ON a.distributor_name IS NOT DISTINCT FROM b.distributor_
 def seller_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per seller and distributor name: active months, first and last month
     and exact revenue."""
-    joined = _joined(spark, base_dir, with_seller=True).withColumn("_ym", month_label("sale_date"))
-    return joined.groupBy("distributor_name", "seller_name").agg(
-        F.count_distinct("_ym").alias("active_months"), F.min("_ym").alias("first_month"),
-        F.max("_ym").alias("last_month"), F.sum("amount").alias("revenue"))
+    joined = _joined(spark, base_dir, with_seller=True).withColumn("_m", period_start("month", "sale_date"))
+    spans = joined.groupBy("distributor_name", "seller_name").agg(
+        F.count_distinct("_m").alias("active_months"), F.min("_m").alias("_first"),
+        F.max("_m").alias("_last"), F.sum("amount").alias("revenue"))
+    return spans.select("distributor_name", "seller_name", "active_months",
+                        month_label("_first").alias("first_month"), month_label("_last").alias("last_month"),
+                        "revenue")
 
 
 SELLER_ACTIVITY_SPAN_SQL = "WITH" + LOOKUP_CTE + """
