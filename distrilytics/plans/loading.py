@@ -55,6 +55,21 @@ def load_files(checked: DataFrame, columns: list[str], target: str, mode: str =
     return files.read_parquet(checked.sparkSession, target), rejected_files(staged)
 
 
+def load_sale_folder(spark: SparkSession, path: str, target: str, mode: str = "append") -> tuple[DataFrame, DataFrame]:
+    """Load delivered sale files straight from storage (a folder, file or
+    glob) into the sale table at ``target``; returns (rows loaded, rejected
+    files)."""
+    checked = delimited.check_sale_records(delimited.read_delivered_files(spark, path))
+    return load_files(checked, SALE_LOAD_COLUMNS, target, mode)
+
+
+def load_distributor_folder(spark: SparkSession, path: str, target: str,
+                            mode: str = "append") -> tuple[DataFrame, DataFrame]:
+    """Load delivered distributor files straight from storage."""
+    checked = delimited.check_distributor_records(delimited.read_delivered_files(spark, path))
+    return load_files(checked, DISTRIBUTOR_LOAD_COLUMNS, target, mode)
+
+
 def sale_csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of the delivered sale files that cannot be loaded, with the
     reason: 'field_count' or the first failing column."""

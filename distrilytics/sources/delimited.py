@@ -118,3 +118,25 @@ def check_distributor_records(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("field_count").isNull() | (F.col("field_count") != len(DISTRIBUTOR_FIELDS)),
                     F.lit("field_count"))
     return split.select("file_name", "line_no", "line", reason.alias("reason"), *DISTRIBUTOR_FIELDS)
+
+
+# A record: quoted fields (which may hold line feeds) and unquoted text up to
+# the line feed that ends it.
+_RECORD = r'((?:"(?:[^"]|"")*"|[^"\n])*)\n'
+
+
+def read_delivered_files(spark, path: str) -> DataFrame:
+    """Delivered files at ``path`` (a folder, file or glob) as rows of
+    (file_name, line_no, line), one per record, header included.
+
+    Each file is read whole, so a file is one task, as with any CSV reader
+    that honours quoted line feeds; delivery files of a few megabytes keep
+    that cheap. The last record needs no final line feed.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+        F.concat(F.col("value"), F.when(F.col("value").endswith("\n"), F.lit("")).otherwise(F.lit("\n")))
+        .alias("_text"))
+    records = files.select("file_name", F.posexplode(F.regexp_extract_all("_text", F.lit(_RECORD), 1)))
+    return records.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
+                          F.col("col").alias("line"))

@@ -195,3 +195,33 @@ def test_distributor_file_with_wrong_field_count_is_rejected(spark, scratch):
     folder = lines_table(spark, [("d.csv", 1, "DISTRIBUTOR_CODE;DISTRIBUTOR_NAME"), ("d.csv", 2, "1;A"),
                                  ("d.csv", 3, "2;B;extra")], "distributor_csv_lines")
     assert loading.load_distributor_file(spark, folder, target=os.path.join(scratch, "dims-bad")).count() == 0
+
+
+def write_files(lines, folder):
+    """Write (file_name, line_no, line) rows back out as delivered files."""
+    by_file = {}
+    for f, n, line in sorted(lines, key=lambda r: (r[0], r[1])):
+        by_file.setdefault(f, []).append(line)
+    for f, records in by_file.items():
+        with open(os.path.join(folder, f), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(records) + "\n")
+
+
+def test_files_on_disk_read_back_as_records(spark, sf01, scratch):
+    lines = [tuple(r) for r in tables.sale_csv_lines(spark, sf01).collect()]
+    folder = os.path.join(scratch, "delivered")
+    os.makedirs(folder)
+    write_files(lines, folder)
+    got = delimited.read_delivered_files(spark, folder)
+    assert normalise([tuple(r) for r in got.collect()]) == normalise(lines)
+
+
+def test_load_sale_folder_equals_loading_the_records(spark, sf01, scratch):
+    lines = [tuple(r) for r in tables.sale_csv_lines(spark, sf01).collect()]
+    folder = os.path.join(scratch, "delivered-load")
+    os.makedirs(folder)
+    write_files(lines, folder)
+    loaded, rejected = loading.load_sale_folder(spark, folder, os.path.join(scratch, "from-files"))
+    good, bad = brute_force(lines)
+    assert normalise([tuple(r) for r in loaded.collect()]) == normalise(good)
+    assert {r.file_name for r in rejected.collect()} == {b[0] for b in bad}
