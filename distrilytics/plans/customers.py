@@ -15,6 +15,7 @@ from distrilytics.operators import cohorts, ranking
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.plans.reports import _inputs, build_new_customers
+from distrilytics.schemas import TOTAL
 from distrilytics.sources import tables
 
 
@@ -146,7 +147,7 @@ def new_customer_first_month_revenue(spark: SparkSession, base_dir: str) -> Data
     cond = [firsts[k].eqNullSafe(monthly[k]) for k in keys]
     both = firsts.join(monthly, cond, "inner").select(*[firsts[k] for k in keys], "_revenue")
     return both.groupBy("distributor_name", "year_month").agg(
-        F.count(F.lit(1)).alias("new_customers"), F.sum("_revenue").alias("revenue"))
+        F.count(F.lit(1)).alias("new_customers"), F.sum("_revenue").cast(TOTAL).alias("revenue"))
 
 
 NEW_CUSTOMER_FIRST_MONTH_REVENUE_SQL = "WITH" + LOOKUP_CTE + """,

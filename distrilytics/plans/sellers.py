@@ -13,6 +13,7 @@ from distrilytics.operators import ranking
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.plans.reports import _inputs
+from distrilytics.schemas import TOTAL
 
 
 def _joined(spark, base_dir, dated=True, with_seller=False):
@@ -30,7 +31,7 @@ def seller_share_of_distributor(spark: SparkSession, base_dir: str) -> DataFrame
     totals = grouped_by_period(_joined(spark, base_dir), ["distributor_name"], "month", ["seller_name"],
                                [F.sum("amount").alias("seller_amount")])
     month = Window.partitionBy("distributor_name", "year_month")
-    out = totals.withColumn("month_amount", F.sum("seller_amount").over(month))
+    out = totals.withColumn("month_amount", F.sum("seller_amount").over(month).cast(TOTAL))
     share = F.when(F.col("month_amount") != 0,
                    (F.col("seller_amount").cast("double") / F.col("month_amount").cast("double")))
     return out.withColumn("share", share)
