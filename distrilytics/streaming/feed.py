@@ -2,22 +2,27 @@
 
 Delivered lines arrive in daily files; a file may be delivered again later
 with the same lines. Ingestion keeps each line's first delivery and appends
-it to the sale table once (``ingest_feed``). Every live report then streams
+it to the sale table once (``ingest_feed``), remembering delivered line
+numbers per file in the state store. Every live report then streams
 from that table, whose rows are unique, so the reports need no per-line
 deduplication state: their state is bounded by business keys (codes x days,
 names x months x sellers), not by the number of lines.
 
-All queries use checkpoints in shared storage and idempotent sinks, so a
-stopped or failed query restarts from its checkpoint without losing or
-repeating lines.
+All queries use checkpoints in shared storage and exactly-once or
+idempotent sinks, so a stopped or failed query restarts from its checkpoint
+without losing or repeating lines.
 """
 
 from __future__ import annotations
 
 import os
+import sys
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from distrilytics import schemas
 from distrilytics.functions.periods import month_label
@@ -27,6 +32,10 @@ from distrilytics.operators.enrich import KEY, attach_distributor, prepare_looku
 LINE = schemas.FEED_KEY
 LATE_AFTER_DAYS = 7
 
+# Python code that runs in tasks is shipped by value, so executors need
+# pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def stream_path(path: str) -> str:
     """A path a file stream can watch: a folder as is; a single file as a
@@ -46,14 +55,39 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(stream_path(path))
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): its earliest delivery, values kept.
+LINE_BLOCK = 8192
+
+
+def _new_lines_of_block(key, batches, state):
+    """Lines of one (file, block of line numbers) not delivered before.
+
+    Within the micro-batch the earliest delivery of each line wins; across
+    batches the state remembers the line numbers already emitted, so a later
+    delivery of the same file adds nothing. A block holds at most
+    ``LINE_BLOCK`` lines, which bounds both the pandas frame and the state."""
+    seen = set(state.get[0]) if state.exists else set()
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    lines = pd.concat(frames, ignore_index=True).sort_values(["received_at", "line_no"], kind="stable")
+    lines = lines.drop_duplicates("line_no", keep="first")
+    new = lines[~lines["line_no"].isin(seen)]
+    if len(new):
+        seen.update(int(n) for n in new["line_no"])
+        state.update((sorted(seen),))
+        yield new[list(schemas.FEED.fieldNames())]
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The stream of delivered lines reduced to each line's first delivery.
 
-    A partial aggregate, so repeated deliveries collapse before the shuffle.
-    """
-    row = F.struct(*[F.col(c) for c in schemas.FEED.fieldNames()])
-    first = lines.groupBy(*LINE).agg(F.min_by(row, F.col("received_at")).alias("_row"))
-    return first.select("_row.*")
+    State is kept per file and block of line numbers in the state store
+    (checkpointed), so the work of a micro-batch grows with the batch, not
+    with everything ingested before."""
+    blocks = feed.withColumn("_block", F.floor((F.col("line_no") - 1) / F.lit(LINE_BLOCK)))
+    return (blocks.groupBy("file_name", "_block")
+            .applyInPandasWithState(_new_lines_of_block, schemas.FEED, "lines array<int>", "append",
+                                    GroupStateTimeout.NoTimeout))
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -64,22 +98,6 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_new_lines(table: str):
-    """A micro-batch sink that appends lines not yet in the sale table.
-
-    The batch is reduced to first deliveries and anti-joined with the keys
-    already stored, so replaying a batch after a failure appends nothing
-    twice; each append is one Spark job committed as a whole."""
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        new = first_deliveries(batch)
-        if _table_exists(spark, table):
-            stored = spark.read.parquet(table).select(*LINE)
-            new = new.join(stored, LINE, "left_anti")
-        new.write.mode("append").parquet(table)
-    return sink
-
-
 def run(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append",
         trigger: dict | None = None) -> StreamingQuery:
     """Start ``stream`` into the micro-batch ``sink``; with the default
@@ -94,9 +112,13 @@ def run(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append",
 def ingest_feed(spark: SparkSession, source: str, table: str, checkpoint: str,
                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream delivered lines from ``source`` into the sale table at
-    ``table``, each line once, with the earliest received_at of its deliveries."""
-    return run(read_feed(spark, source, max_files_per_trigger), checkpoint, append_new_lines(table),
-               trigger=trigger)
+    ``table``, each line once, with the earliest received_at of its
+    deliveries. The Parquet file sink commits each micro-batch through its
+    metadata log, so output and state advance together (exactly once)."""
+    lines = first_deliveries(read_feed(spark, source, max_files_per_trigger))
+    return (lines.writeStream.format("parquet").outputMode("append")
+            .option("path", table).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_sale_table(spark: SparkSession, table: str) -> DataFrame:

@@ -44,13 +44,16 @@ def test_ingest_keeps_each_line_once_across_restarts(spark):
                    ("b.csv", 1, T(2024, 1, 1, 10)), ("c.csv", 1, T(2024, 1, 3, 9))]
 
 
-def test_replayed_batch_appends_nothing(spark):
-    table = os.path.join(tempfile.mkdtemp(prefix="feed-"), "table")
-    batch = spark.createDataFrame([line("a.csv", 1, T(2024, 1, 1, 9), dt.date(2024, 1, 1))], schemas.FEED)
-    sink = live.append_new_lines(table)
-    sink(batch, 0)
-    sink(batch, 0)
-    assert spark.read.parquet(table).count() == 1
+def test_earliest_delivery_wins_within_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="feed-")
+    landing, table = os.path.join(root, "landing"), os.path.join(root, "table")
+    d = dt.date(2024, 1, 1)
+    drop(spark, landing, "p1", [line("a.csv", 1, T(2024, 1, 5, 9), d, amount="9.00"),
+                                line("a.csv", 1, T(2024, 1, 2, 9), d, amount="1.00"),
+                                line("a.csv", 5000, T(2024, 1, 2, 9), d)])
+    run_ingest(spark, landing, table, os.path.join(root, "ck"))
+    got = sorted((r.line_no, r.received_at, r.amount) for r in spark.read.parquet(table).collect())
+    assert got == [(1, T(2024, 1, 2, 9), Decimal("1.00")), (5000, T(2024, 1, 2, 9), Decimal("1.00"))]
 
 
 def test_late_line_revises_first_purchase(spark):
