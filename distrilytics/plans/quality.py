@@ -1,8 +1,7 @@
 """Data-quality checks: what the reports silently drop, merge or double.
 
-The reports keep the reference behaviour of an inner join against a dirty
-dimension; these queries measure the consequences: sales with unmatched
-codes, dimension rows that cannot join or join twice, repeated sale rows,
+The reports use an inner join against a dirty dimension; these queries
+measure the consequences: sales with unmatched codes, dimension rows that cannot join or join twice, repeated sale rows,
 look-alike seller names, names shared by several codes and outlier amounts.
 """
 

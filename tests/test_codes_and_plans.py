@@ -9,7 +9,7 @@ from distrilytics.functions.codes import code_value
 from distrilytics.plans import reports
 
 
-def reference_code_value(text):
+def plain_code_value(text):
     if text is None:
         return None
     t = re.sub(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$", "", text)
@@ -28,10 +28,10 @@ codes = st.one_of(
 
 @settings(max_examples=1, deadline=None)
 @given(st.lists(codes, min_size=200, max_size=200))
-def test_code_value_matches_reference(spark, values):
+def test_code_value_matches_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "c string")
     got = [r[0] for r in df.select(code_value("c")).collect()]
-    assert got == [reference_code_value(v) for v in values]
+    assert got == [plain_code_value(v) for v in values]
 
 
 def plan_text(df):

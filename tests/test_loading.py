@@ -17,7 +17,7 @@ HEADER = "SALE_DATE;DISTRIBUTOR_CODE;CUSTOMER;SELLER;QTY;AMOUNT"
 
 
 def parse_record(text):
-    """Reference splitter: a character loop over one record. Returns the
+    """Plain splitter: a character loop over one record. Returns the
     fields as (value, quoted) pairs, or None for a misplaced quote."""
     fields, i, n = [], 0, len(text)
     while True:
