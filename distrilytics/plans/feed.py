@@ -93,7 +93,12 @@ def streaming_new_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = run_folders(spark, "streaming_new_customers")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
     dims = tables.distributors(spark, base_dir)
-    return _complete(spark, live.first_dates_stream(sales, dims), folders, live.new_customers_from_first_dates)
+    table = folders.output + "/first_dates"
+    _wait(live.maintain_first_dates(sales, dims, table, folders.state + "/report"))
+    if not live._table_exists(spark, table):
+        return live.new_customers_from_first_dates(
+            spark.createDataFrame([], "customer_id int, distributor_name string, first_date date"))
+    return live.new_customers_from_table(spark, table)
 
 
 def feed_late_lines(spark: SparkSession, base_dir: str) -> DataFrame:

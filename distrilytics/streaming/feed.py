@@ -178,6 +178,50 @@ def first_dates_stream(sales: DataFrame, distributors: DataFrame) -> DataFrame:
     return joined.groupBy("customer_id", "distributor_name").agg(F.min("sale_date").alias("first_date"))
 
 
+def upsert_by_bucket(table: str, staging: str, keys: list[str], bucket_on: list[str], buckets: int = 64):
+    """A micro-batch sink for update-mode aggregates: replace the rows of
+    the updated keys in a table partitioned by a hash bucket of ``bucket_on``.
+
+    Only the buckets the batch touches are read and rewritten: the merge is
+    staged in ``staging`` (a folder the sink owns) and copied back with
+    dynamic partition overwrite. The merge is idempotent per key, so a
+    replayed batch leaves the same table."""
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        updates = batch.withColumn("_bucket", F.pmod(F.xxhash64(*bucket_on), F.lit(buckets)).cast("int"))
+        touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        merged = updates
+        if _table_exists(spark, table):
+            current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
+            changed = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
+            same_key = None
+            for k in keys:
+                cond = F.col(k).eqNullSafe(F.col("_u_" + k))
+                same_key = cond if same_key is None else same_key & cond
+            merged = current.join(changed, same_key, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(table))
+    return sink
+
+
+def maintain_first_dates(sales: DataFrame, distributors: DataFrame, table: str, checkpoint: str,
+                         trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+    """Keep each (customer, distributor name)'s earliest dated line in a
+    table, updating only the pairs a micro-batch changes."""
+    stream = first_dates_stream(sales, distributors)
+    sink = upsert_by_bucket(table, checkpoint + "/staging", ["customer_id", "distributor_name"], ["customer_id"],
+                            buckets)
+    return run(stream, checkpoint + "/state", sink, "update", trigger)
+
+
+def new_customers_from_table(spark: SparkSession, table: str) -> DataFrame:
+    """The new-customer rows from the maintained first-date table."""
+    return new_customers_from_first_dates(spark.read.parquet(table).drop("_bucket"))
+
+
 def new_customers_from_first_dates(firsts: DataFrame) -> DataFrame:
     """Rows at the names where the customer's overall first date occurs."""
     overall = F.min("first_date").over(Window.partitionBy("customer_id"))

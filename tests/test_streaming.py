@@ -64,16 +64,19 @@ def test_late_line_revises_first_purchase(spark):
 
     def refresh():
         run_ingest(spark, landing, table, os.path.join(root, "ck-ingest"))
-        stream = live.first_dates_stream(live.read_sale_table(spark, table), dims)
-        q = live.run(stream, os.path.join(root, "ck-report"),
-                     live.overwrite_with(live.new_customers_from_first_dates, result), "complete")
+        q = live.maintain_first_dates(live.read_sale_table(spark, table), dims, result,
+                                      os.path.join(root, "ck-report"), buckets=4)
         q.awaitTermination()
-        return sorted(tuple(r) for r in spark.read.parquet(result).collect())
+        assert q.exception() is None
+        return sorted(tuple(r) for r in live.new_customers_from_table(spark, result).collect())
 
     drop(spark, landing, "p1", [line("a.csv", 1, T(2024, 3, 1, 9), dt.date(2024, 3, 1), code=1, customer=7)])
     assert refresh() == [("North", 7, "2024-03")]
-    drop(spark, landing, "p2", [line("b.csv", 1, T(2024, 3, 2, 9), dt.date(2024, 2, 10), code=2, customer=7)])
-    assert refresh() == [("South", 7, "2024-02")]
+    drop(spark, landing, "p2", [line("b.csv", 1, T(2024, 3, 2, 9), dt.date(2024, 2, 10), code=2, customer=7),
+                                line("b.csv", 2, T(2024, 3, 2, 9), dt.date(2024, 2, 11), code=1, customer=8)])
+    assert refresh() == [("North", 8, "2024-02"), ("South", 7, "2024-02")]
+    drop(spark, landing, "p3", [line("c.csv", 1, T(2024, 3, 3, 9), dt.date(2024, 2, 10), code=1, customer=7)])
+    assert refresh() == [("North", 7, "2024-02"), ("North", 8, "2024-02"), ("South", 7, "2024-02")]
 
 
 def test_daily_revenue_counts_late_lines_apart(spark):
