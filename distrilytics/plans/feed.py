@@ -117,7 +117,12 @@ def feed_hourly_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and files per hour of arrival, redeliveries included."""
     folders = run_folders(spark, "feed_hourly_arrivals")
     stream = live.read_feed(spark, tables.table_path(base_dir, "sale_feed"))
-    return _complete(spark, live.hourly_arrivals_stream(stream), folders, live.hourly_arrivals_from_files)
+    table = folders.output + "/per_file"
+    _wait(live.maintain_hourly_arrivals(stream, table, folders.state + "/report"))
+    if not live._table_exists(spark, table):
+        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, row_count bigint, "
+                                         "files bigint, late_rows bigint")
+    return live.hourly_arrivals_from_files(spark.read.parquet(table).drop("_bucket"))
 
 
 def _daily_revenue_sink(result: str, closed: str):

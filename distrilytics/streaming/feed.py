@@ -238,17 +238,38 @@ def late_lines(sales: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
             .where(F.col("lateness_days") > days))
 
 
-def hourly_arrivals_stream(feed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Rows per hour of arrival and file, redeliveries included."""
+def hourly_arrivals_stream(feed: DataFrame, days: int = LATE_AFTER_DAYS, delay: str = "1 hour") -> DataFrame:
+    """Rows per wall-clock hour of arrival and file, redeliveries included.
+
+    Lines are streamed in arrival order, so a watermark ``delay`` behind the
+    latest arrival closes past hours and lets Spark drop their state. The
+    watermark needs an instant, so arrivals also carry ``received_at`` read
+    in the session time zone, grouped into hourly windows Spark can evict."""
     late = F.datediff(F.to_date("received_at"), F.col("sale_date")) > days
-    return (feed.groupBy(F.window("received_at", "1 hour").alias("w"), "file_name")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late")))
+    hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz")
+    per_file = (feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+                .withWatermark("_arrival", delay)
+                .groupBy(F.window("_arrival", "1 hour").alias("_w"), hour.alias("window_start"), "file_name")
+                .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late")))
+    return per_file.select(F.col("_w.start").alias("_arrival_hour"), "window_start", "file_name", "rows", "late")
 
 
 def hourly_arrivals_from_files(per_file: DataFrame) -> DataFrame:
-    return (per_file.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
-            .agg(F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("files"),
-                 F.sum("late").alias("late_rows")))
+    """Per hour: rows, distinct files and late rows."""
+    return (per_file.groupBy("window_start")
+            .agg(F.sum("rows").alias("row_count"), F.count_distinct("file_name").alias("files"),
+                 F.sum("late").alias("late_rows"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "row_count", "files", "late_rows"))
+
+
+def maintain_hourly_arrivals(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                             buckets: int = 64) -> StreamingQuery:
+    """Keep per-(hour, file) counts in a table, updating only the hours a
+    micro-batch touches; ``hourly_arrivals_from_files`` summarises it."""
+    sink = upsert_by_bucket(table, checkpoint + "/staging", ["_arrival_hour", "window_start", "file_name"],
+                            ["window_start"], buckets)
+    return run(hourly_arrivals_stream(feed), checkpoint + "/state", sink, "update", trigger)
 
 
 def on_time(days: int = LATE_AFTER_DAYS) -> F.Column:

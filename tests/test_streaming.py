@@ -88,3 +88,25 @@ def test_daily_revenue_counts_late_lines_apart(spark):
     run_ingest(spark, os.path.join(folder, "p"), table, os.path.join(folder, "ck"))
     out = live.daily_revenue_stream(spark.read.parquet(table)).collect()
     assert [(r.revenue, r.on_time_lines, r.late_lines) for r in out] == [(Decimal("5.00"), 1, 1)]
+
+
+def test_hourly_arrivals_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="feed-")
+    landing, table, ck = (os.path.join(root, p) for p in ("landing", "table", "ck"))
+    d = dt.date(2024, 1, 1)
+
+    def refresh():
+        q = live.maintain_hourly_arrivals(live.read_feed(spark, landing), table, ck, buckets=4)
+        q.awaitTermination()
+        assert q.exception() is None
+        rows = live.hourly_arrivals_from_files(spark.read.parquet(table).drop("_bucket")).collect()
+        return sorted((r.window_start, r.window_end, r.row_count, r.files, r.late_rows) for r in rows)
+
+    drop(spark, landing, "p1", [line("a.csv", 1, T(2024, 1, 1, 9, 5), d), line("a.csv", 2, T(2024, 1, 1, 9, 5), d),
+                                line("b.csv", 1, T(2024, 1, 1, 9, 50), d)])
+    assert refresh() == [(T(2024, 1, 1, 9), T(2024, 1, 1, 10), 3, 2, 0)]
+    # a redelivery in the same hour counts again; a late line in a later hour
+    drop(spark, landing, "p2", [line("a.csv", 1, T(2024, 1, 1, 9, 55), d),
+                                line("c.csv", 1, T(2024, 1, 12, 8, 0), d)])
+    assert refresh() == [(T(2024, 1, 1, 9), T(2024, 1, 1, 10), 4, 2, 0),
+                         (T(2024, 1, 12, 8), T(2024, 1, 12, 9), 1, 1, 1)]
