@@ -56,6 +56,7 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 LINE_BLOCK = 8192
+_FEED_COLUMNS = list(schemas.FEED.fieldNames())
 
 
 def _new_lines_of_block(key, batches, state):
@@ -75,7 +76,7 @@ def _new_lines_of_block(key, batches, state):
     if len(new):
         seen.update(int(n) for n in new["line_no"])
         state.update((sorted(seen),))
-        yield new[list(schemas.FEED.fieldNames())]
+        yield new[_FEED_COLUMNS]
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
