@@ -120,3 +120,18 @@ def test_empty_input(spark):
 
 def test_null_marker_is_not_a_value():
     assert NULL == "<NULL>"
+
+
+def test_general_pivot_equals_the_projection(spark, sf001):
+    from distrilytics.operators import cohorts
+    from distrilytics.operators.enrich import attach_distributor
+    from distrilytics.plans.reports import _inputs
+    sales, lookup = _inputs(spark, sf001)
+    joined = attach_distributor(sales.select("distributor_code", "customer_id", "sale_date"), lookup)
+    long = cohorts.new_customers(joined)
+    months = cohorts.first_purchase_months(joined)
+    keys = ["distributor_name", "customer_id"]
+    wide = cohorts.presence_columns(long, keys, "year_month", months)
+    pivot = cohorts.presence_pivot(long, keys, "year_month", months)
+    assert pivot.columns == wide.columns
+    assert rows(pivot) == rows(wide)
