@@ -12,18 +12,33 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, schema=None) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
+    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``, or, when
+    ``base_dir`` is a ``jdbc:`` URL, the database table ``name`` (connection
+    properties from ``spark.distrilytics.jdbc.*``).
 
     Giving the schema skips footer-based schema discovery and pins the types
     the reports expect; Catalyst still prunes columns and pushes filters into
-    the scan.
+    the scan (into the database's query for a JDBC table).
     """
+    if base_dir.startswith("jdbc:"):
+        return _database_table(spark, base_dir, name, schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
 
 
+def _database_table(spark: SparkSession, url: str, name: str, schema) -> DataFrame:
+    from distrilytics import session
+    from distrilytics.sources.jdbc import read_jdbc
+    configured = session.jdbc_settings(spark)
+    props = configured[1] if configured else {}
+    df = read_jdbc(spark, url, name, props)
+    if schema is None:
+        return df
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sale_facts", schemas.SALES)
 
