@@ -1,16 +1,19 @@
 """Unusual sale amounts per seller and distributor name.
 
-For each (distributor name, seller) with enough history the model is the
-exact median amount and the median absolute deviation (MAD); a row's robust
-score is 0.6745 x (amount - median) / MAD, and rows scoring beyond 3.5 in
-either direction are flagged. When more than half the amounts are equal the
-MAD is zero, and the mean absolute deviation (scaled by 1.2533) takes its
-place; a group whose amounts are all equal flags nothing.
+Amounts vary multiplicatively (quantity times price), so the model works on
+the signed log amount, sign(a) x ln(1 + |a|). For each (distributor name,
+seller) with enough history it learns the exact median of that value and
+the median absolute deviation (MAD); a row's robust score is
+0.6745 x (value - median) / MAD, and rows scoring beyond 3.5 in either
+direction are flagged (a return among sales scores far below). When more
+than half the values are equal the MAD is zero and the mean absolute
+deviation (scaled by 1.2533) takes its place; a group whose values are all
+equal flags nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.operators.joins import join_small
@@ -22,34 +25,43 @@ MIN_HISTORY = 10
 THRESHOLD = 3.5
 
 
+def signed_log(c: Column) -> Column:
+    x = c.cast("double")
+    return F.signum(x) * F.log1p(F.abs(x))
+
+
+def _keyed(joined: DataFrame) -> DataFrame:
+    return (joined.where(F.col("amount").isNotNull())
+            .withColumns({"_k": F.struct("distributor_name", "seller_name"), "_v": signed_log(F.col("amount"))}))
+
+
 def amount_model(joined: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
-    """Per (distributor_name, seller_name): count, median and scale of amounts."""
-    keyed = joined.withColumn("_k", F.struct("distributor_name", "seller_name"))
-    medians = exact_medians(keyed, "_k", "amount").withColumnRenamed("_k", "_mk")
-    dev = (join_small(keyed.where(F.col("amount").isNotNull()), medians, F.col("_k").eqNullSafe(F.col("_mk")))
-           .withColumn("_dev", F.abs(F.col("amount") - F.col("median"))))
-    mads = exact_medians(dev, "_k", "_dev").withColumnRenamed("median", "mad")
+    """Per (distributor_name, seller_name): history size, median and scale
+    of the signed log amount."""
+    keyed = _keyed(joined)
+    medians = exact_medians(keyed, "_k", "_v", "double").withColumnRenamed("_k", "_mk")
+    dev = (join_small(keyed, medians, F.col("_k").eqNullSafe(F.col("_mk")))
+           .withColumn("_dev", F.abs(F.col("_v") - F.col("median"))))
+    mads = exact_medians(dev, "_k", "_dev", "double").withColumnRenamed("median", "mad")
     stats = dev.groupBy("_k").agg(F.count(F.lit(1)).alias("history"), F.avg("_dev").alias("mean_dev"),
                                   F.first("median").alias("median"))
     model = stats.join(mads, "_k").where(F.col("history") >= min_history)
-    scale = F.when(F.col("mad") > 0, F.col("mad").cast("double") / 0.6745) \
-        .when(F.col("mean_dev") > 0, F.col("mean_dev").cast("double") * 1.2533)
-    return model.select("_k", "history", F.col("median").alias("typical_amount"), scale.alias("spread"))
+    scale = F.when(F.col("mad") > 0, F.col("mad") / 0.6745).when(F.col("mean_dev") > 0, F.col("mean_dev") * 1.2533)
+    return model.select("_k", "history", F.col("median").alias("_center"), scale.alias("log_spread"))
 
 
 def flag_unusual(joined: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    keyed = joined.withColumn("_k", F.struct("distributor_name", "seller_name"))
     m = model.withColumnRenamed("_k", "_mk")
-    scored = join_small(keyed.where(F.col("amount").isNotNull()), m, F.col("_k").eqNullSafe(F.col("_mk")))
-    scored = scored.withColumn(
-        "score", (F.col("amount") - F.col("typical_amount")).cast("double") / F.col("spread"))
+    scored = join_small(_keyed(joined), m, F.col("_k").eqNullSafe(F.col("_mk")))
+    scored = scored.withColumn("score", (F.col("_v") - F.col("_center")) / F.col("log_spread"))
+    typical = F.signum("_center") * F.expm1(F.abs(F.col("_center")))
     return (scored.where(F.abs(F.col("score")) > threshold)
-            .select(*SALE_COLUMNS, "distributor_name", "typical_amount", "spread", "score"))
+            .select(*SALE_COLUMNS, "distributor_name", typical.alias("typical_amount"), "log_spread", "score"))
 
 
 def seller_amount_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale rows whose amount is unusual for their seller at their
-    distributor name, with the learnt typical amount, spread and score."""
+    distributor name, with the learnt typical amount, log spread and score."""
     sales, lookup = _inputs(spark, base_dir)
     joined = attach_distributor(sales, lookup)
     return flag_unusual(joined, amount_model(joined))

@@ -154,9 +154,9 @@ FROM distributors WHERE distributor_name IS NOT NULL
 GROUP BY distributor_name HAVING count(DISTINCT distributor_code) >= 2"""
 
 
-def exact_medians(df: DataFrame, key: str, value: str) -> DataFrame:
+def exact_medians(df: DataFrame, key: str, value: str, result_type: str = "decimal(38,6)") -> DataFrame:
     """Exact median of ``value`` per ``key`` (mean of the two middle values
-    for an even count), as decimal(38,6).
+    for an even count), as ``result_type``.
 
     Values are first counted per (key, value), a partial aggregate, so a key
     holding a quarter of all rows becomes one row per distinct value; the
@@ -175,8 +175,8 @@ def exact_medians(df: DataFrame, key: str, value: str) -> DataFrame:
                           ((F.col("_from") <= hi) & (F.col("_upto") >= hi)))
     # one middle value, or two neighbours: their mean is the median
     return middle.groupBy(key).agg(
-        ((F.min(value).cast("decimal(38,6)") + F.max(value).cast("decimal(38,6)")) / 2)
-        .cast("decimal(38,6)").alias("median"))
+        ((F.min(value).cast(result_type) + F.max(value).cast(result_type)) / 2)
+        .cast(result_type).alias("median"))
 
 
 def amount_outliers(spark: SparkSession, base_dir: str, factor: int = 100) -> DataFrame:
