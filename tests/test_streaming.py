@@ -110,3 +110,29 @@ def test_hourly_arrivals_across_restarts(spark):
                                 line("c.csv", 1, T(2024, 1, 12, 8, 0), d)])
     assert refresh() == [(T(2024, 1, 1, 9), T(2024, 1, 1, 10), 4, 2, 0),
                          (T(2024, 1, 12, 8), T(2024, 1, 12, 9), 1, 1, 1)]
+
+
+def test_days_close_once_the_stream_passes_their_cutoff(spark):
+    from distrilytics.plans.feed import _daily_revenue_sink
+    root = tempfile.mkdtemp(prefix="feed-")
+    landing, table = os.path.join(root, "landing"), os.path.join(root, "table")
+    result, closed = os.path.join(root, "result"), os.path.join(root, "closed")
+    d = dt.date(2024, 1, 1)
+
+    def refresh():
+        run_ingest(spark, landing, table, os.path.join(root, "ck-ingest"))
+        q = live.run(live.daily_revenue_stream(live.read_sale_table(spark, table)), os.path.join(root, "ck"),
+                     _daily_revenue_sink(result, closed), "complete")
+        q.awaitTermination()
+        assert q.exception() is None
+        done = [] if not live._table_exists(spark, closed) else [
+            (r.sale_date, r.revenue, r.on_time_lines) for r in spark.read.parquet(closed).collect()]
+        return sorted(done)
+
+    drop(spark, landing, "p1", [line("a.csv", 1, T(2024, 1, 2, 9), d, amount="5.00")])
+    assert refresh() == []
+    drop(spark, landing, "p2", [line("b.csv", 1, T(2024, 1, 9, 1), d, amount="7.00"),
+                                line("b.csv", 2, T(2024, 1, 9, 1), dt.date(2024, 1, 5), amount="1.00")])
+    assert refresh() == [(d, Decimal("5.00"), 1)]
+    drop(spark, landing, "p3", [line("c.csv", 1, T(2024, 1, 20, 1), dt.date(2024, 1, 5), amount="2.00")])
+    assert refresh() == [(d, Decimal("5.00"), 1), (dt.date(2024, 1, 5), Decimal("1.00"), 1)]
