@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from distrilytics import session
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.operators.joins import join_small
-from distrilytics.plans.quality import exact_medians
+from distrilytics.plans.quality import value_counts, weighted_medians
 from distrilytics.plans.reports import _inputs
 from distrilytics.schemas import SALE_COLUMNS
 
@@ -37,14 +38,20 @@ def _keyed(joined: DataFrame) -> DataFrame:
 
 def amount_model(joined: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
     """Per (distributor_name, seller_name): history size, median and scale
-    of the signed log amount."""
-    keyed = _keyed(joined)
-    medians = exact_medians(keyed, "_k", "_v", "double").withColumnRenamed("_k", "_mk")
-    dev = (join_small(keyed, medians, F.col("_k").eqNullSafe(F.col("_mk")))
-           .withColumn("_dev", F.abs(F.col("_v") - F.col("median"))))
-    mads = exact_medians(dev, "_k", "_dev", "double").withColumnRenamed("median", "mad")
-    stats = dev.groupBy("_k").agg(F.count(F.lit(1)).alias("history"), F.avg("_dev").alias("mean_dev"),
-                                  F.first("median").alias("median"))
+    of the signed log amount.
+
+    Everything is computed from one table of value counts per key (one scan
+    of the sales, reduced map-side), so the deviations, their median and
+    their mean need no second pass over the rows."""
+    counts = session.reliable_checkpoint(value_counts(_keyed(joined), "_k", "_v"))
+    medians = weighted_medians(counts, "_k", "_v", result_type="double")
+    devs = (counts.join(medians, "_k")
+            .withColumn("_dev", F.abs(F.col("_v") - F.col("median"))))
+    stats = devs.groupBy("_k").agg(
+        F.sum("_n").alias("history"), (F.sum(F.col("_dev") * F.col("_n")) / F.sum("_n")).alias("mean_dev"),
+        F.first("median").alias("median"))
+    dev_counts = devs.groupBy("_k", "_dev").agg(F.sum("_n").alias("_n"))
+    mads = weighted_medians(dev_counts, "_k", "_dev", result_type="double").withColumnRenamed("median", "mad")
     model = stats.join(mads, "_k").where(F.col("history") >= min_history)
     scale = F.when(F.col("mad") > 0, F.col("mad") / 0.6745).when(F.col("mean_dev") > 0, F.col("mean_dev") * 1.2533)
     return model.select("_k", "history", F.col("median").alias("_center"), scale.alias("log_spread"))
@@ -61,7 +68,9 @@ def flag_unusual(joined: DataFrame, model: DataFrame, threshold: float = THRESHO
 
 def seller_amount_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale rows whose amount is unusual for their seller at their
-    distributor name, with the learnt typical amount, log spread and score."""
+    distributor name, with the learnt typical amount, log spread and score.
+    The model (one row per seller and name) is checkpointed, so scoring is
+    the second and last pass over the sales."""
     sales, lookup = _inputs(spark, base_dir)
     joined = attach_distributor(sales, lookup)
-    return flag_unusual(joined, amount_model(joined))
+    return flag_unusual(joined, session.reliable_checkpoint(amount_model(joined)))

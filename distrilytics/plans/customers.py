@@ -110,19 +110,24 @@ FROM joined GROUP BY customer_id"""
 
 def returning_customer_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distributor name and month: buying customers, and how many had a
-    joined purchase anywhere before the month began (returning) or not (new)."""
+    joined purchase anywhere before the month began (returning) or not (new).
+
+    A purchase before the month began is a purchase in an earlier month, so
+    the earliest month over the customer's (name, month) rows decides it: a
+    window over at most names x months rows per customer, with no join."""
     sales, lookup = _inputs(spark, base_dir)
     joined = (attach_distributor(sales.select("distributor_code", "customer_id", "sale_date"), lookup)
               .where(F.col("sale_date").isNotNull() & F.col("customer_id").isNotNull()))
-    first = joined.groupBy("customer_id").agg(F.min("sale_date").alias("_first"))
-    buyers = (joined.select("distributor_name", "customer_id", period_start("month", "sale_date").alias("_m"))
-              .distinct().select("distributor_name", "customer_id", month_label("_m").alias("year_month")))
-    flagged = buyers.join(first, "customer_id").withColumn(
-        "_returning", F.col("_first") < F.to_date(F.concat(F.col("year_month"), F.lit("-01"))))
-    return flagged.groupBy("distributor_name", "year_month").agg(
+    buyers = joined.select("distributor_name", "customer_id",
+                           period_start("month", "sale_date").alias("_m")).distinct()
+    earliest = F.min("_m").over(Window.partitionBy("customer_id"))
+    flagged = buyers.withColumn("_returning", F.col("_m") > earliest)
+    counts = flagged.groupBy("distributor_name", "_m").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count_if(~F.col("_returning")).alias("new_buyers"),
         F.count_if(F.col("_returning")).alias("returning_buyers"))
+    return counts.select("distributor_name", month_label("_m").alias("year_month"), "buyers", "new_buyers",
+                         "returning_buyers")
 
 
 RETURNING_CUSTOMER_SHARE_SQL = "WITH" + LOOKUP_CTE + """,
@@ -137,17 +142,24 @@ FROM b JOIN f USING (customer_id) GROUP BY ALL"""
 
 def new_customer_first_month_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distributor name and month: the customers new there and the
-    revenue they brought in their whole first month at that name."""
+    revenue they brought in their whole first month at that name.
+
+    One aggregate per (name, customer, month) carries both the month's
+    revenue and its earliest date; windows per customer (at most names x
+    months rows each) then find the customer's first date and the names
+    where it falls, so the sales are read once and nothing is joined."""
     sales, lookup = _inputs(spark, base_dir)
     joined = attach_distributor(sales.select("distributor_code", "customer_id", "sale_date", "amount"), lookup)
-    firsts = cohorts.new_customers(joined)
-    monthly = grouped_by_period(joined, ["distributor_name", "customer_id"], "month", [],
-                                [F.sum("amount").alias("_revenue")])
-    keys = ["distributor_name", "customer_id", "year_month"]
-    cond = [firsts[k].eqNullSafe(monthly[k]) for k in keys]
-    both = firsts.join(monthly, cond, "inner").select(*[firsts[k] for k in keys], "_revenue")
-    return both.groupBy("distributor_name", "year_month").agg(
-        F.count(F.lit(1)).alias("new_customers"), F.sum("_revenue").cast(TOTAL).alias("revenue"))
+    monthly = (joined.where(F.col("sale_date").isNotNull())
+               .groupBy("distributor_name", "customer_id", period_start("month", "sale_date").alias("_m"))
+               .agg(F.sum("amount").alias("_revenue"), F.min("sale_date").alias("_earliest")))
+    first = F.min("_earliest").over(Window.partitionBy("customer_id"))
+    first_at_name = F.min("_earliest").over(Window.partitionBy("customer_id", "distributor_name"))
+    new = (monthly.withColumns({"_first": first, "_first_at_name": first_at_name})
+           .where((F.col("_first_at_name") == F.col("_first")) & (F.col("_m") == F.trunc("_first", "month"))))
+    return (new.groupBy("distributor_name", "_m")
+            .agg(F.count(F.lit(1)).alias("new_customers"), F.sum("_revenue").cast(TOTAL).alias("revenue"))
+            .select("distributor_name", month_label("_m").alias("year_month"), "new_customers", "revenue"))
 
 
 NEW_CUSTOMER_FIRST_MONTH_REVENUE_SQL = "WITH" + LOOKUP_CTE + """,

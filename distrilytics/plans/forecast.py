@@ -8,8 +8,9 @@ scored against the month that followed, as a built-in backtest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from distrilytics import session
 from distrilytics.functions.periods import grouped_by_period, month_index_of_label
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.reports import _inputs
@@ -29,52 +30,44 @@ def monthly_history(joined: DataFrame) -> DataFrame:
     return monthly.select("distributor_name", month_index_of_label("year_month").alias("_m"), "revenue")
 
 
-def _join_on_name(left: DataFrame, right: DataFrame, other: str | None, how: str) -> DataFrame:
-    """Join on distributor name (NULL names form a group, so NULL-safe) and
-    optionally one more column, keeping the left side's key columns."""
-    r = right.withColumnRenamed("distributor_name", "_rname")
-    cond = F.col("distributor_name").eqNullSafe(F.col("_rname"))
-    if other:
-        r = r.withColumnRenamed(other, "_rother")
-        cond = cond & (F.col(other) == F.col("_rother"))
-    out = left.join(r, cond, how).drop("_rname")
-    return out.drop("_rother") if other else out
-
-
-def trend_fit(history: DataFrame, last: Column, months: int = WINDOW_MONTHS) -> DataFrame:
-    """Per name, slope and intercept of revenue over the ``months`` calendar
-    months ending at the name's month index ``last`` (a column of ``history``
-    rows' name), with missing months filled with zero."""
-    ends = history.groupBy("distributor_name").agg(last.alias("_end"))
-    grid = ends.select("distributor_name", "_end",
-                       F.explode(F.sequence(F.col("_end") - months + 1, F.col("_end"))).alias("_m"))
-    filled = _join_on_name(grid, history, "_m", "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
-    return filled.groupBy("distributor_name", "_end").agg(
-        F.regr_slope("revenue", "_m").alias("_slope"), F.regr_intercept("revenue", "_m").alias("_intercept"),
-        F.avg("revenue").alias("_mean"))
-
-
-def _predict(fit: DataFrame, at: Column) -> Column:
-    return F.coalesce(F.col("_intercept") + F.col("_slope") * at, F.col("_mean"))
-
-
 def forecast_revenue(joined: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
-    history = monthly_history(joined)
-    ahead = trend_fit(history, F.max("_m"), months)
-    ahead = ahead.select("distributor_name", (F.col("_end") + 1).alias("_target"),
-                         _predict(ahead, F.col("_end") + 1).alias("forecast_revenue"))
-    back = trend_fit(history, F.max("_m") - 1, months)
-    back = back.select("distributor_name", (F.col("_end") + 1).alias("_back"),
-                       _predict(back, F.col("_end") + 1).alias("backtest_forecast"))
-    actual = history.select("distributor_name", F.col("_m").alias("_back"), F.col("revenue").alias("backtest_actual"))
-    back = _join_on_name(back, actual, "_back", "left").withColumn(
-        "backtest_actual", F.coalesce("backtest_actual", F.lit(0.0)))
-    out = _join_on_name(ahead, back, None, "inner")
-    return out.select(
-        "distributor_name", label_of_index(F.col("_target")).alias("forecast_month"), "forecast_revenue",
-        F.lit(months).alias("fitted_months"), label_of_index(F.col("_back")).alias("backtest_month"),
-        "backtest_actual", "backtest_forecast",
-        F.abs(F.col("backtest_actual") - F.col("backtest_forecast")).alias("backtest_abs_error"))
+    """Trend forecast of the month after each name's last month, and the
+    same fit one month earlier scored against that last month.
+
+    The monthly history (names x months rows) is checkpointed once; a grid
+    of the last ``months + 1`` calendar months per name fills missing months
+    with zero, and both fits are conditional regression aggregates over that
+    grid, so the sales are read once."""
+    history = session.reliable_checkpoint(monthly_history(joined))
+    last = F.max("_m").over(Window.partitionBy("distributor_name"))
+    ends = history.withColumn("_end", last).select("distributor_name", "_end").distinct()
+    grid = ends.select("distributor_name", "_end",
+                       F.explode(F.sequence(F.col("_end") - months, F.col("_end"))).alias("_m"))
+    h = history.select(F.col("distributor_name").alias("_name"), F.col("_m").alias("_hm"), "revenue")
+    filled = (grid.join(h, F.col("distributor_name").eqNullSafe(F.col("_name")) & (F.col("_m") == F.col("_hm")),
+                        "left")
+              .withColumn("revenue", F.coalesce("revenue", F.lit(0.0))))
+    ahead = F.col("_m") > F.col("_end") - months
+    back = F.col("_m") < F.col("_end")
+
+    def fit(window):
+        y, x = F.when(window, F.col("revenue")), F.when(window, F.col("_m").cast("double"))
+        return F.regr_slope(y, x), F.regr_intercept(y, x), F.avg(y)
+
+    a_slope, a_icpt, a_mean = fit(ahead)
+    b_slope, b_icpt, b_mean = fit(back)
+    fits = filled.groupBy("distributor_name", "_end").agg(
+        a_slope.alias("_as"), a_icpt.alias("_ai"), a_mean.alias("_am"),
+        b_slope.alias("_bs"), b_icpt.alias("_bi"), b_mean.alias("_bm"),
+        F.sum(F.when(F.col("_m") == F.col("_end"), F.col("revenue"))).alias("backtest_actual"))
+    target = F.col("_end") + 1
+    forecast = F.coalesce(F.col("_ai") + F.col("_as") * target, F.col("_am"))
+    backtest = F.coalesce(F.col("_bi") + F.col("_bs") * F.col("_end"), F.col("_bm"))
+    return fits.select(
+        "distributor_name", label_of_index(target).alias("forecast_month"), forecast.alias("forecast_revenue"),
+        F.lit(months).alias("fitted_months"), label_of_index(F.col("_end")).alias("backtest_month"),
+        "backtest_actual", backtest.alias("backtest_forecast"),
+        F.abs(F.col("backtest_actual") - backtest).alias("backtest_abs_error"))
 
 
 def monthly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

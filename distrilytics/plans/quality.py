@@ -154,21 +154,17 @@ FROM distributors WHERE distributor_name IS NOT NULL
 GROUP BY distributor_name HAVING count(DISTINCT distributor_code) >= 2"""
 
 
-def exact_medians(df: DataFrame, key: str, value: str, result_type: str = "decimal(38,6)") -> DataFrame:
-    """Exact median of ``value`` per ``key`` (mean of the two middle values
-    for an even count), as ``result_type``.
-
-    Values are first counted per (key, value), a partial aggregate, so a key
-    holding a quarter of all rows becomes one row per distinct value; the
-    running counts then locate the middle positions without sorting rows.
-    """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")))
+def weighted_medians(counts: DataFrame, key: str, value: str, weight: str = "_n",
+                     result_type: str = "decimal(38,6)") -> DataFrame:
+    """Exact median of ``value`` per ``key`` from a table holding one row per
+    (key, value) and how many times it occurs (``weight``); the mean of the
+    two middle values for an even count. Running sums over the distinct
+    values locate the middle positions, so no row-level sort is needed."""
     by_key = Window.partitionBy(key)
     running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("_total", F.sum("_n").over(by_key))
-              .withColumn("_upto", F.sum("_n").over(running))
-              .withColumn("_from", F.col("_upto") - F.col("_n") + 1))
+    ranked = (counts.withColumn("_total", F.sum(weight).over(by_key))
+              .withColumn("_upto", F.sum(weight).over(running))
+              .withColumn("_from", F.col("_upto") - F.col(weight) + 1))
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.ceil((F.col("_total") + 1) / 2)
     middle = ranked.where(((F.col("_from") <= lo) & (F.col("_upto") >= lo)) |
@@ -179,6 +175,17 @@ def exact_medians(df: DataFrame, key: str, value: str, result_type: str = "decim
         .cast(result_type).alias("median"))
 
 
+def value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value, _n) for non-NULL values: a partial aggregate, so a key
+    holding a quarter of all rows becomes one row per distinct value."""
+    return df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def exact_medians(df: DataFrame, key: str, value: str, result_type: str = "decimal(38,6)") -> DataFrame:
+    """Exact median of ``value`` per ``key`` over the rows of ``df``."""
+    return weighted_medians(value_counts(df, key, value), key, value, result_type=result_type)
+
+
 def amount_outliers(spark: SparkSession, base_dir: str, factor: int = 100) -> DataFrame:
     """Sale rows whose amount exceeds ``factor`` times the exact median
     amount of their distributor code, when that median is positive."""
