@@ -56,6 +56,14 @@ def _complete(spark, stream, folders: RunFolders, transform) -> DataFrame:
     return spark.read.parquet(result)
 
 
+def _read_maintained(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A table kept by an upserting sink, without its bucket column (empty
+    when no line was ever aggregated)."""
+    if not live._table_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(table).drop("_bucket")
+
+
 def feed_to_sale_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the delivered lines into the sale table, each line once with
     its first delivery time; returns the table."""
@@ -76,7 +84,11 @@ def streaming_seller_month_totals(spark: SparkSession, base_dir: str) -> DataFra
     """Running totals per distributor code, month and seller from the feed."""
     folders = run_folders(spark, "streaming_seller_month_totals")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
-    return _complete(spark, live.seller_month_totals_stream(sales), folders, lambda df: df)
+    table = folders.output + "/totals"
+    _wait(live.maintain_totals(live.seller_month_totals_stream(sales),
+                               ["distributor_code", "year_month", "seller_name"], table, folders.state + "/report"))
+    return _read_maintained(spark, table, "distributor_code int, year_month string, seller_name string, "
+                                          "total_amount decimal(28,2), lines bigint")
 
 
 def streaming_top_sellers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +96,11 @@ def streaming_top_sellers_monthly(spark: SparkSession, base_dir: str) -> DataFra
     folders = run_folders(spark, "streaming_top_sellers_monthly")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
     dims = tables.distributors(spark, base_dir)
-    return _complete(spark, live.top_sellers_stream(sales, dims), folders, live.top_sellers_from_totals)
+    table = folders.output + "/totals"
+    _wait(live.maintain_totals(live.top_sellers_stream(sales, dims),
+                               ["distributor_name", "year_month", "seller_name"], table, folders.state + "/report"))
+    return live.top_sellers_from_totals(_read_maintained(
+        spark, table, "distributor_name string, year_month string, seller_name string, total_amount decimal(28,2)"))
 
 
 def streaming_new_customers(spark: SparkSession, base_dir: str) -> DataFrame:

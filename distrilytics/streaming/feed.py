@@ -173,6 +173,14 @@ def top_sellers_from_totals(totals: DataFrame, n: int = 10) -> DataFrame:
     return top.select("distributor_name", "year_month", "seller_name", "total_amount")
 
 
+def maintain_totals(stream: DataFrame, keys: list[str], table: str, checkpoint: str,
+                    trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+    """Keep an update-mode aggregate in a table, rewriting only the month
+    buckets whose totals a micro-batch changes."""
+    sink = upsert_by_bucket(table, checkpoint + "/staging", keys, ["year_month"], buckets)
+    return run(stream, checkpoint + "/state", sink, "update", trigger)
+
+
 def first_dates_stream(sales: DataFrame, distributors: DataFrame) -> DataFrame:
     """Earliest dated line per (customer, distributor name), as state."""
     joined = attach_distributor(sales.where(F.col("sale_date").isNotNull()), prepare_lookup(distributors))

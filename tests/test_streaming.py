@@ -136,3 +136,25 @@ def test_days_close_once_the_stream_passes_their_cutoff(spark):
     assert refresh() == [(d, Decimal("5.00"), 1)]
     drop(spark, landing, "p3", [line("c.csv", 1, T(2024, 1, 20, 1), dt.date(2024, 1, 5), amount="2.00")])
     assert refresh() == [(d, Decimal("5.00"), 1), (dt.date(2024, 1, 5), Decimal("1.00"), 1)]
+
+
+def test_late_line_updates_its_month_total(spark):
+    root = tempfile.mkdtemp(prefix="feed-")
+    landing, table, totals = (os.path.join(root, p) for p in ("landing", "table", "totals"))
+
+    def refresh():
+        run_ingest(spark, landing, table, os.path.join(root, "ck-ingest"))
+        q = live.maintain_totals(live.seller_month_totals_stream(live.read_sale_table(spark, table)),
+                                 ["distributor_code", "year_month", "seller_name"], totals,
+                                 os.path.join(root, "ck"), buckets=4)
+        q.awaitTermination()
+        assert q.exception() is None
+        return sorted(tuple(r)[:5] for r in spark.read.parquet(totals).drop("_bucket").collect())
+
+    drop(spark, landing, "p1", [line("a.csv", 1, T(2024, 1, 5, 9), dt.date(2024, 1, 3), amount="2.00"),
+                                line("a.csv", 2, T(2024, 1, 5, 9), dt.date(2024, 2, 1), amount="3.00")])
+    assert refresh() == [(1, "2024-01", "S", Decimal("2.00"), 1), (1, "2024-02", "S", Decimal("3.00"), 1)]
+    # a late line for January and a redelivery of a line already counted
+    drop(spark, landing, "p2", [line("b.csv", 1, T(2024, 3, 1, 9), dt.date(2024, 1, 20), amount="4.00"),
+                                line("a.csv", 1, T(2024, 3, 2, 9), dt.date(2024, 1, 3), amount="2.00")])
+    assert refresh() == [(1, "2024-01", "S", Decimal("6.00"), 2), (1, "2024-02", "S", Decimal("3.00"), 1)]
