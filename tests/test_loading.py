@@ -225,3 +225,25 @@ def test_load_sale_folder_equals_loading_the_records(spark, sf01, scratch):
     good, bad = brute_force(lines)
     assert normalise([tuple(r) for r in loaded.collect()]) == normalise(good)
     assert {r.file_name for r in rejected.collect()} == {b[0] for b in bad}
+
+
+@pytest.mark.parametrize("record", [
+    'ab"c;d;e;f;g;h',         # a quote inside an unquoted field
+    '"open;b;c;d;e;f',        # a quote never closed
+    '"a"x;b;c;d;e;f',         # text after a closing quote
+    "a;b;c;d;e;",             # six fields, the last empty
+    "",                       # an empty record
+    "a;b;c;d;e;f\r\r",        # only one carriage return is removed
+    '"";"";"";"";"";""',      # six quoted empty fields
+])
+def test_splitting_matches_the_plain_parser(spark, record):
+    lines = spark.createDataFrame([("f.csv", 1, HEADER), ("f.csv", 2, record)], schemas.CSV_LINES)
+    got = delimited.split_records(lines, delimited.SALE_FIELDS).collect()[0]
+    text = record[:-1] if record.endswith("\r") else record
+    fields = parse_record(text)
+    if fields is None:
+        assert got.field_count is None
+    else:
+        assert got.field_count == len(fields)
+        if len(fields) == 6:
+            assert [got[n] for n in delimited.SALE_FIELDS] == [v for v, _ in fields]
