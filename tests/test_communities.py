@@ -40,4 +40,4 @@ def test_matches_plain_label_propagation(spark, sf01):
     for r in out:
         assert r.community_distributors == sum(1 for v in labels.values() if v == r.community)
         assert r.community_customers == sizes.get(r.community, 0)
-        assert r.rounds == rounds
+        assert r.rounds == rounds and r.converged
