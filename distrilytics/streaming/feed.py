@@ -29,7 +29,6 @@ from distrilytics.functions.periods import month_label
 from distrilytics.operators import ranking
 from distrilytics.operators.enrich import KEY, attach_distributor, prepare_lookup
 
-LINE = schemas.FEED_KEY
 LATE_AFTER_DAYS = 7
 
 # Python code that runs in tasks is shipped by value, so executors need
