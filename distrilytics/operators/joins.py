@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
+from distrilytics.session import reliable_checkpoint
+
 # A broadcast side is copied to every executor and held in memory there, so
 # it must stay far below executor memory whatever the data grows to.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -44,6 +46,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its
     measured size is within the limits; otherwise Spark shuffles both sides
-    (and adaptive execution may still switch to a broadcast at run time)."""
+    (and adaptive execution may still switch to a broadcast at run time).
+
+    ``small`` is materialised once (a reliable checkpoint) before it is
+    measured, so an aggregate on the small side is not computed twice."""
+    small = reliable_checkpoint(small)
     side = F.broadcast(small) if fits_broadcast(small, max_rows, max_bytes) else small
     return big.join(side, on, how)
