@@ -50,12 +50,6 @@ def _ingest(spark: SparkSession, base_dir: str, folders: RunFolders) -> str:
     return folders.sale_table
 
 
-def _complete(spark, stream, folders: RunFolders, transform) -> DataFrame:
-    result = folders.output + "/result"
-    _wait(live.run(stream, folders.state + "/report", live.overwrite_with(transform, result), "complete"))
-    return spark.read.parquet(result)
-
-
 def _read_maintained(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """A table kept by an upserting sink, without its bucket column (empty
     when no line was ever aggregated)."""
@@ -76,8 +70,11 @@ def streaming_selling_days(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = run_folders(spark, "streaming_selling_days")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
     dims = tables.distributors(spark, base_dir)
-    return _complete(spark, live.selling_days_stream(sales), folders,
-                     lambda days: live.selling_days_from_days(days, dims))
+    table = folders.output + "/days"
+    _wait(live.maintain_totals(live.selling_days_stream(sales), ["distributor_code", "sale_date"], table,
+                               folders.state + "/report", bucket_on="sale_date"))
+    days = _read_maintained(spark, table, "distributor_code int, sale_date date, lines bigint")
+    return live.selling_days_from_days(days, dims)
 
 
 def streaming_seller_month_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,7 +176,11 @@ def streaming_unmatched_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = run_folders(spark, "streaming_unmatched_codes")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
     dims = tables.distributors(spark, base_dir)
-    return _complete(spark, live.unmatched_codes_stream(sales, dims), folders, lambda df: df)
+    table = folders.output + "/days"
+    _wait(live.maintain_totals(live.unmatched_codes_stream(sales, dims), ["received_date"], table,
+                               folders.state + "/report", bucket_on="received_date"))
+    return _read_maintained(spark, table, "received_date date, lines bigint, unmatched_lines bigint, "
+                                          "unmatched_amount decimal(28,2)")
 
 
 def feed_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -132,16 +132,6 @@ def ensure_table(spark: SparkSession, table: str) -> None:
         spark.createDataFrame([], schemas.FEED).write.mode("append").parquet(table)
 
 
-def overwrite_with(transform, path: str):
-    """A sink for complete-mode aggregates: ``transform`` the whole current
-    aggregate and replace the result folder, which is idempotent on replay."""
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(path)
-    return sink
-
-
-# ---------------------------------------------------------------- live reports
-
 def selling_days_stream(sales: DataFrame) -> DataFrame:
     """Rows per distributor code and day, kept as streaming state."""
     return sales.groupBy("distributor_code", "sale_date").agg(F.count(F.lit(1)).alias("lines"))
@@ -173,10 +163,10 @@ def top_sellers_from_totals(totals: DataFrame, n: int = 10) -> DataFrame:
 
 
 def maintain_totals(stream: DataFrame, keys: list[str], table: str, checkpoint: str,
-                    trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
-    """Keep an update-mode aggregate in a table, rewriting only the month
-    buckets whose totals a micro-batch changes."""
-    sink = upsert_by_bucket(table, checkpoint + "/staging", keys, ["year_month"], buckets)
+                    trigger: dict | None = None, buckets: int = 64, bucket_on: str = "year_month") -> StreamingQuery:
+    """Keep an update-mode aggregate in a table, rewriting only the buckets
+    (of ``bucket_on``, the month by default) whose rows a micro-batch changes."""
+    sink = upsert_by_bucket(table, checkpoint + "/staging", keys, [bucket_on], buckets)
     return run(stream, checkpoint + "/state", sink, "update", trigger)
 
 
