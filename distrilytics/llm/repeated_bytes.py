@@ -61,7 +61,9 @@ def sampled_positions(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     # A seed is some window's smallest exactly if it equals the largest minimum of the windows that hold it.
     padded = np.concatenate([np.zeros(_REACH - 1, np.uint64), low, np.zeros(_REACH - 1, np.uint64)])
     sampled = np.flatnonzero(_smallest_ahead(padded, _REACH, np.maximum, U(0)) == seeds)
-    breaks = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1, sampled[sampled < n - 1] + 1])
+    inside = sampled[sampled < n - 1]
+    left = inside[low[inside] == seeds[inside]] + 1  # where a window no longer holds its position
+    breaks = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1, left])
     first = np.unique(breaks)
     place = np.searchsorted(sampled, first)
     while len(wrong := np.flatnonzero(seeds[sampled[place]] != low[first])):
@@ -146,8 +148,9 @@ def _repeated(ranks: DataFrame, column: str) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, spans): the byte ranges of each document covered by
-    repeated strings, which may overlap; documents without any are left out."""
+    """(doc_id, text_key, spans): start and end, in turn, of the byte ranges of
+    each document that repeated strings cover, each as long as it can be;
+    documents without any are left out."""
     positions = shared_table(docs.mapInArrow(
         _positions, "doc_id long, text_key long, first int, last int, position int, seed long, together long"))
     seeded = shared_table(attach(positions, _repeated(positions, "seed"), ["seed"], "left_semi"))
@@ -179,18 +182,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .union(marked.filter("settled").select("site", "first", "last")))
     by_site = shared_table(single.groupBy("site").agg(F.collect_list(F.struct("first", "last")).alias("found")))
     found = attach(excerpts.select("site", *_DOC), by_site, ["site"], "inner").select(*_DOC, F.inline("found"))
-    return shared_table(settled.union(found).groupBy(*_DOC).agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    runs = settled.union(found).groupBy(*_DOC).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    return shared_table(runs.mapInArrow(_merge, "doc_id long, text_key long, spans array<int>"))
 
 
-def merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """Removed byte ranges in order, from runs of window starts."""
-    out: list[list[int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in spans):
-        if out and first <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], last + LENGTH)
-        else:
-            out.append([first, last + LENGTH])
-    return [(a, b) for a, b in out]
+def merged(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Start and end, in turn, of the bytes covered by runs of window starts."""
+    order = np.argsort(first, kind="stable")
+    start, end = first[order], np.maximum.accumulate(last[order] + LENGTH)
+    apart = np.flatnonzero(start[1:] > end[:-1]) + 1
+    return np.stack([start[np.append(0, apart)], end[np.append(apart - 1, -1)]], 1).ravel()
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        runs = batch.column("runs")
+        bounds, (first, last) = runs.offsets.to_numpy(), (x.to_numpy() for x in runs.values.flatten())
+        spans = [merged(first[a:b], last[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in _DOC), pa.array(spans, pa.list_(pa.int32()))], names=[*_DOC, "spans"])
 
 
 def _cut(with_text: bool):
@@ -199,10 +211,10 @@ def _cut(with_text: bool):
             rows = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 data = (text or "").encode()
-                removed = merged(spans or [])
-                ends = [0, *(b for _, b in removed)]
-                kept = b"".join(data[a:b] for a, b in zip(ends, [*(a for a, _ in removed), len(data)])) if removed else data
-                rows.append((len(data), len(data) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(),
+                borders = [0, *(spans or []), len(data)]
+                removed = len(borders) > 2
+                kept = b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2])) if removed else data
+                rows.append((len(data), len(data) - len(kept), len(borders) // 2 - 1, hashlib.sha256(kept).hexdigest(),
                              (text if not removed else kept.decode("utf-8", "ignore")) if with_text else None))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays(
