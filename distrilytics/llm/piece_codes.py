@@ -18,6 +18,7 @@ are encoded alike.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -125,7 +126,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, with_ids: b
 
     def ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, pieces = Segmenter(vocabulary.value).encode, _piece_bytes(vocabulary.value)
-        known = Remembered(lambda unit: np.array(encode(unit), "<i4").tobytes())
+        known = Remembered(lambda unit: array("i", encode(unit)).tobytes())
         for batch in slices(batches):
             found = batch.column("text").to_pylist()
             codes = [b"".join(map(known.__getitem__, units(text))) if text else b"" for text in found]

@@ -20,6 +20,7 @@ BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
 MAX_REMEMBERED = 500_000
 """Units remembered in a task's process; beyond that it starts anew."""
+_NEVER = float("-inf")
 _CUT = "\ud800"  # no valid text holds a lone surrogate
 
 
@@ -59,24 +60,47 @@ class Segmenter:
         for end, piece in self.automaton.iter(text):
             found[end].append(piece)
         for here in found:
-            here.sort(reverse=True)
             if not here or here[-1][0] > 1:
                 here.append((1, self.unknown, -1))
         return found
 
+    def best_path(self, unit: str) -> tuple[float, list]:
+        """Score of the best segmentation and, for each end position, the piece
+        that ends there on the best way to it, as (length, ..., id)."""
+        best, back = [0.0] * (len(unit) + 1), [None] * (len(unit) + 1)
+        unknown, lone = self.unknown, (1, -1)
+        at, covered = 0, True  # the last end position seen, and whether a single piece covers its character
+
+        def close(to: int) -> None:
+            """An uncovered character may stand alone; no piece ends at the positions after ``at``."""
+            if not covered and best[at - 1] + unknown > best[at]:
+                best[at], back[at] = best[at - 1] + unknown, lone
+            for end in range(at + 1, to):
+                best[end], back[end] = best[end - 1] + unknown, lone
+
+        for end, piece in self.automaton.iter(unit):  # by end position, the longest piece first
+            end += 1
+            if end != at:
+                if not covered or end > at + 1:
+                    close(end)
+                at, covered, best[end] = end, False, _NEVER
+            length, score, _ = piece
+            total = best[end - length] + score
+            if total > best[end]:
+                best[end], back[end] = total, piece
+            if length == 1:
+                covered = True
+        close(len(unit) + 1)
+        return best[-1], back
+
     def count(self, unit: str) -> complex:
         """Best score (real part) and its number of pieces (imaginary part)."""
-        best, pieces = [0.0], [0]
-        for end, here in enumerate(self.matches(unit)):
-            top, n = float("-inf"), 0
-            for length, score, i in here:
-                total = best[end + 1 - length] + score
-                if total > top:
-                    top = total
-                    n = pieces[end + 1 - length] + (1 if i >= 0 else len(unit[end].encode()))
-            best.append(top)
-            pieces.append(n)
-        return complex(best[-1], pieces[-1])
+        score, back = self.best_path(unit)
+        end, n = len(unit), 0
+        while end:
+            n += 1 if back[end][-1] >= 0 else len(unit[end - 1].encode())
+            end -= back[end][0]
+        return complex(score, n)
 
     def ids_of(self, i: int, character: str) -> list[int]:
         """The ids that write a piece; an unknown character takes its bytes."""
@@ -84,22 +108,17 @@ class Segmenter:
 
     def encode(self, unit: str) -> list[int]:
         """Ids of the best segmentation."""
-        best, back = [0.0], [(0, 0)]
-        for end, here in enumerate(self.matches(unit)):
-            top, step = float("-inf"), (1, -1)
-            for length, score, i in here:
-                total = best[end + 1 - length] + score
-                if total > top:
-                    top, step = total, (length, i)
-            best.append(top)
-            back.append(step)
-        out: list[list[int]] = []
-        end = len(unit)
+        _, back = self.best_path(unit)
+        end, out = len(unit), []
         while end:
-            length, i = back[end]
-            out.append(self.ids_of(i, unit[end - 1]))
-            end -= length
-        return [i for ids in reversed(out) for i in ids]
+            i = back[end][-1]
+            if i >= 0:
+                out.append(i)
+            else:
+                out += reversed(self.ids_of(i, unit[end - 1]))
+            end -= back[end][0]
+        out.reverse()
+        return out
 
 
 def units(text: str) -> list[str]:
