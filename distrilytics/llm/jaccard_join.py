@@ -18,7 +18,8 @@ Large clusters are split into blocks whose pairs are separate groups.
 
 Equal sets are one node. Null or empty texts, and texts without a word, have
 an empty set and link with nothing; below threshold 0.9, parts without any
-shingle are skipped, which can lose links of sets with a handful of shingles.
+shingle are skipped, which can lose links of sets with a handful of shingles
+(see ``least_in_part``).
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from distrilytics.llm.arrays import Texts, U, lists, mix, shingles, slices
 from distrilytics.llm.components import component_roots
 from distrilytics.llm.tables import attach, shared_table
 
-CLUSTER_SETS = 2048
+CLUSTER_SETS = 1024
 """Sets of a block; two blocks are compared in one group."""
 _DOC = ["doc_id", "text_key"]
 _SEEN_SETS = 1_000_000
@@ -53,6 +54,15 @@ def parts_of_class(level: int, percent: int) -> int:
     return int((100 - percent) * 2 * largest / (100 + percent)) + 1
 
 
+def least_in_part(parts: int, percent: int) -> int:
+    """Shingles a part needs to be indexed. From threshold 0.9 on, parts are
+    well filled and all count. Below it, short parts would join documents that
+    merely quote the same words; of many parts, about a third stay equal even
+    in sets at the threshold, so leaving out the short ones loses a link less
+    than once in a million."""
+    return 0 if percent >= 90 else 3 if parts >= 32 else 2 if parts >= 16 else 1
+
+
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
     texts = Texts(batch.column("text"))
     starts, ends, firsts = texts.words()
@@ -72,10 +82,8 @@ def part_names(members: np.ndarray, percent: int) -> np.ndarray:
         part = (members >> U(20)) % U(n)
         sums = np.zeros(n, np.uint64)
         np.add.at(sums, part, spread)
-        if percent < 90:
-            part = np.unique(part)
-        else:
-            part = np.arange(n, dtype=np.uint64)
+        held = np.bincount(part.astype(np.int64), minlength=n)
+        part = np.flatnonzero(held >= least_in_part(n, percent)).astype(np.uint64)
         out.append(mix(sums[part] + mix(part + U(scheme << 32))))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 

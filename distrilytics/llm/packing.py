@@ -26,7 +26,7 @@ from distrilytics.llm.arrays import slices
 
 WINDOW = 2048
 END_TOKEN = 1
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 """Tokens after which a task closes a shard."""
 QUERY_TERMS = 24
 """Most telling tokens of the seed that make up its query."""
