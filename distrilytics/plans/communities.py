@@ -21,8 +21,6 @@ from distrilytics.operators.enrich import attach_distributor
 from distrilytics.operators.joins import join_small
 from distrilytics.plans.reports import _inputs
 
-MAX_ROUNDS = 100
-
 
 def customer_edges(joined: DataFrame) -> DataFrame:
     """Distinct (customer_id, distributor_name) pairs; a partial aggregate."""
@@ -39,30 +37,28 @@ def majority(votes: DataFrame, node: str) -> DataFrame:
     return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(node, "label")
 
 
-def propagate(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[dict[str, str], DataFrame, int, bool]:
-    """Run label propagation; returns (distributor labels, customer labels,
-    rounds, whether the labels stopped changing)."""
+def propagate(edges: DataFrame) -> tuple[dict[str, str], DataFrame, int]:
+    """Run label propagation until no label changes; returns (distributor
+    labels, customer labels, rounds). It ends: the two sides vote in turn, each
+    vote raises the edges with equal labels or, on a tie, lowers a label."""
     spark = edges.sparkSession
     names = sorted(r[0] for r in edges.select("distributor_name").distinct().collect())
     labels = {n: n for n in names}
     rounds = 0
-    customers = None
-    converged = False
-    for rounds in range(1, max_rounds + 1):
+    while True:
+        rounds += 1
         table = spark.createDataFrame(sorted(labels.items()), "distributor_name string, label string")
         customers = majority(join_small(edges, table, "distributor_name"), "customer_id")
         votes = edges.join(customers, "customer_id")
         updated = {r["distributor_name"]: r["label"] for r in majority(votes, "distributor_name").collect()}
         if updated == labels:
-            converged = True
-            break
+            return labels, customers, rounds
         labels = updated
-    return labels, customers, rounds, converged
 
 
-def find_communities(joined: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def find_communities(joined: DataFrame) -> DataFrame:
     edges = session.reliable_checkpoint(customer_edges(joined))
-    labels, customers, rounds, converged = propagate(edges, max_rounds)
+    labels, customers, rounds = propagate(edges)
     spark = joined.sparkSession
     table = spark.createDataFrame(sorted(labels.items()), "distributor_name string, community string")
     sizes = table.groupBy("community").agg(F.count(F.lit(1)).alias("community_distributors"))
@@ -71,7 +67,7 @@ def find_communities(joined: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     out = table.join(sizes, "community").join(members, "community", "left")
     return out.select("distributor_name", "community", "community_distributors",
                       F.coalesce("community_customers", F.lit(0)).alias("community_customers"),
-                      F.lit(rounds).alias("rounds"), F.lit(converged).alias("converged"))
+                      F.lit(rounds).alias("rounds"))
 
 
 def customer_distributor_communities(spark: SparkSession, base_dir: str) -> DataFrame:

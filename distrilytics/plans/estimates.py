@@ -53,14 +53,17 @@ def sampled_monthly_revenue(spark: SparkSession, base_dir: str, fraction: float
 
     The estimate is the sampled amount divided by ``fraction``
     (Horvitz-Thompson); its variance is estimated by
-    (1 - p) / p^2 x sum of sampled amount^2. Sampling happens in the scan's
+    (1 - p) / p^2 x sum of sampled amount^2, where a row that duplicate
+    distributor rows count twice has twice its amount. Sampling happens in the scan's
     stage, so only the sample is joined and shuffled."""
     sales, lookup = _inputs(spark, base_dir)
     sample = sales.select("distributor_code", "sale_date", "amount").sample(False, fraction, seed)
-    joined = attach_distributor(sample, lookup)
+    joined = (attach_distributor(sample.withColumn("_row", F.monotonically_increasing_id()), lookup)
+              .groupBy("_row", "distributor_name", "sale_date")
+              .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("_rows")))
     amount = F.col("amount").cast("double")
     p = float(fraction)
     out = grouped_by_period(joined, ["distributor_name"], "month", [],
-                            [F.count(F.lit(1)).alias("sample_rows"), (F.sum(amount) / p).alias("revenue_estimate"),
+                            [F.sum("_rows").alias("sample_rows"), (F.sum(amount) / p).alias("revenue_estimate"),
                              F.sqrt(F.sum(amount * amount) * ((1 - p) / (p * p))).alias("standard_error")])
     return out.withColumn("fraction", F.lit(p))

@@ -47,12 +47,15 @@ def load_files(checked: DataFrame, columns: list[str], target: str, mode: str =
 
     The checked records are cut from their lineage first (a reliable
     checkpoint), so the checks run once and the load and the report of
-    rejected files read the same result. Returns (rows loaded, rejected files).
+    rejected files read the same result. Every rejected file is also written to
+    the table ``<target>_rejected``. Returns (rows of the table, rejected files).
     """
     staged = session.reliable_checkpoint(checked)
     rows = accepted(staged).select(*columns)
     files.write_parquet(rows, target, mode)
-    return files.read_parquet(checked.sparkSession, target), rejected_files(staged)
+    rejected = rejected_files(staged)
+    files.write_parquet(rejected, target.rstrip("/") + "_rejected", mode)
+    return files.read_parquet(checked.sparkSession, target), rejected
 
 
 def load_sale_folder(spark: SparkSession, path: str, target: str, mode: str = "append") -> tuple[DataFrame, DataFrame]:
@@ -83,8 +86,9 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 def load_sale_files(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load the delivered sale files into a typed sale table, accepting or
-    rejecting each file whole; rejected files are printed with their first
-    failing line. Returns the rows this run loaded."""
+    rejecting each file whole; rejected files go to the table beside the
+    target with their first failing line, and the first ones are printed.
+    Returns the rows of the target table."""
     target = target or _run_folder(spark, "load_sale_files") + "/sale_table"
     checked = delimited.check_sale_records(tables.sale_csv_lines(spark, base_dir))
     loaded, rejected = load_files(checked, SALE_LOAD_COLUMNS, target)
@@ -94,7 +98,7 @@ def load_sale_files(spark: SparkSession, base_dir: str, target: str | None = Non
 
 def load_distributor_file(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load the delivered distributor file, all or nothing, keeping codes and
-    names exactly as written. Returns the rows this run loaded."""
+    names exactly as written. Returns the rows of the target table."""
     target = target or _run_folder(spark, "load_distributor_file") + "/distributor_table"
     checked = delimited.check_distributor_records(tables.distributor_csv_lines(spark, base_dir))
     loaded, rejected = load_files(checked, DISTRIBUTOR_LOAD_COLUMNS, target)

@@ -82,15 +82,15 @@ def _means(points: DataFrame, centers: list[list[float]]) -> list[list[float]]:
     return out
 
 
-def lloyd(points: DataFrame, centers: list[list[float]], max_rounds: int = 200) -> list[list[float]]:
-    """Lloyd rounds until the centroids repeat exactly."""
-    for _ in range(max_rounds):
+def lloyd(points: DataFrame, centers: list[list[float]]) -> list[list[float]]:
+    """Lloyd rounds until no customer changes segment. The test compares
+    segments, not means, whose last digits depend on the order of summing."""
+    while True:
         assigned = points.withColumn("segment", nearest(centers))
         updated = _means(assigned, centers)
-        if updated == centers:
-            break
+        if points.where(nearest(centers) != nearest(updated)).isEmpty():
+            return updated
         centers = updated
-    return centers
 
 
 def segment_customers(sales: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:

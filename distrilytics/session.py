@@ -90,9 +90,11 @@ that JVM, so it serves single-machine runs and tests; a cluster must set
 
 
 def database(spark: SparkSession) -> tuple[str, dict]:
-    """The configured database, else the embedded one."""
+    """The configured database, else, on a single machine, the embedded one."""
     configured = jdbc_settings(spark)
     if configured is not None:
         return configured
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {PREFIX}jdbc.url: the embedded database is only visible to one machine")
     url, props = EMBEDDED_DATABASE
     return url, dict(props)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from distrilytics import schemas
 
-_FIELD = r'"(?:[^"]|"")*"|[^;"]*'
+# Possessive repeats never backtrack, so a field of any length needs no deep recursion.
+_FIELD = r'"(?:[^"]++|"")*+"|[^;"]*+'
 _EACH_FIELD = r"(?<=^|;)(" + _FIELD + r")(?=;|\z)"
 
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -122,7 +123,7 @@ def check_distributor_records(lines: DataFrame) -> DataFrame:
 
 # A record: quoted fields (which may hold line feeds) and unquoted text up to
 # the line feed that ends it.
-_RECORD = r'((?:"(?:[^"]|"")*"|[^"\n])*)\n'
+_RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)\n'
 
 
 def read_delivered_files(spark, path: str) -> DataFrame:
@@ -131,12 +132,19 @@ def read_delivered_files(spark, path: str) -> DataFrame:
 
     Each file is read whole, so a file is one task, as with any CSV reader
     that honours quoted line feeds; delivery files of a few megabytes keep
-    that cheap. The last record needs no final line feed.
+    that cheap. The last record needs no final line feed. A file whose quotes
+    don't pair up can't be cut into records: all behind its header becomes one
+    record, which no check accepts, so the file is rejected with its text.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
         F.concat(F.col("value"), F.when(F.col("value").endswith("\n"), F.lit("")).otherwise(F.lit("\n")))
         .alias("_text"))
-    records = files.select("file_name", F.posexplode(F.regexp_extract_all("_text", F.lit(_RECORD), 1)))
+    found = F.regexp_extract_all("_text", F.lit(_RECORD), 1)
+    files = evaluate_once(files, ["file_name", "_text"], {"_records": found})
+    header = F.substring_index("_text", "\n", 1)
+    uncut = F.array(header, F.expr("substring(_text, length(substring_index(_text, '\n', 1)) + 2)"))
+    whole = F.concat(F.array_join("_records", "\n"), F.lit("\n")) == F.col("_text")
+    records = files.select("file_name", F.posexplode(F.when(whole, F.col("_records")).otherwise(uncut)))
     return records.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
                           F.col("col").alias("line"))

@@ -20,6 +20,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -91,11 +92,14 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether data was written at ``path``; any other failure to read it is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:  # a missing folder means an empty table
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def run(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append",
@@ -236,20 +240,15 @@ def late_lines(sales: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
             .where(F.col("lateness_days") > days))
 
 
-def hourly_arrivals_stream(feed: DataFrame, days: int = LATE_AFTER_DAYS, delay: str = "1 hour") -> DataFrame:
+def hourly_arrivals_stream(feed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Rows per wall-clock hour of arrival and file, redeliveries included.
 
-    Lines are streamed in arrival order, so a watermark ``delay`` behind the
-    latest arrival closes past hours and lets Spark drop their state. The
-    watermark needs an instant, so arrivals also carry ``received_at`` read
-    in the session time zone, grouped into hourly windows Spark can evict."""
+    All rows count, in whatever order their files are read, so no hour is ever
+    closed; the state has one row per hour and file."""
     late = F.datediff(F.to_date("received_at"), F.col("sale_date")) > days
     hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz")
-    per_file = (feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-                .withWatermark("_arrival", delay)
-                .groupBy(F.window("_arrival", "1 hour").alias("_w"), hour.alias("window_start"), "file_name")
-                .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late")))
-    return per_file.select(F.col("_w.start").alias("_arrival_hour"), "window_start", "file_name", "rows", "late")
+    return feed.groupBy(hour.alias("window_start"), "file_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late"))
 
 
 def hourly_arrivals_from_files(per_file: DataFrame) -> DataFrame:
@@ -265,7 +264,7 @@ def maintain_hourly_arrivals(feed: DataFrame, table: str, checkpoint: str, trigg
                              buckets: int = 64) -> StreamingQuery:
     """Keep per-(hour, file) counts in a table, updating only the hours a
     micro-batch touches; ``hourly_arrivals_from_files`` summarises it."""
-    sink = upsert_by_bucket(table, checkpoint + "/staging", ["_arrival_hour", "window_start", "file_name"],
+    sink = upsert_by_bucket(table, checkpoint + "/staging", ["window_start", "file_name"],
                             ["window_start"], buckets)
     return run(hourly_arrivals_stream(feed), checkpoint + "/state", sink, "update", trigger)
 

@@ -247,3 +247,32 @@ def test_splitting_matches_the_plain_parser(spark, record):
         assert got.field_count == len(fields)
         if len(fields) == 6:
             assert [got[n] for n in delimited.SALE_FIELDS] == [v for v, _ in fields]
+
+
+def test_a_field_of_a_million_characters_loads(spark, scratch):
+    name = "n;" * 500_000
+    lines = spark.createDataFrame([("f.csv", 1, HEADER), ("f.csv", 2, f'2024-01-01;1;2;"{name}";1;1')], schemas.CSV_LINES)
+    loaded, rejected = loading.load_files(delimited.check_sale_records(lines), loading.SALE_LOAD_COLUMNS,
+                                          os.path.join(scratch, "long-field"))
+    assert rejected.count() == 0 and loaded.first().seller_name == name
+
+
+def test_files_with_unpaired_quotes_are_rejected_and_others_load(spark, scratch):
+    """Made-up files: one never closes a quote, one has a stray quote before a record."""
+    folder = os.path.join(scratch, "unpaired")
+    os.makedirs(folder)
+    record = "2024-01-01;1;2;x;1;1\n"
+    files = {"good.csv": record * 3, "open.csv": '2024-01-01;1;2;"x;1;1\n' + record * 100_000, "stray.csv": '"' + record * 2}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(HEADER + "\n" + text)
+    loaded, rejected = loading.load_sale_folder(spark, folder, os.path.join(scratch, "unpaired-table"))
+    assert {r.file_name for r in loaded.collect()} == {"good.csv"} and loaded.count() == 3
+    assert {r.file_name for r in rejected.collect()} == {"open.csv", "stray.csv"}
+
+
+def test_every_rejected_file_is_recorded(spark, scratch):
+    rows = [(f"f{i}.csv", n, line) for i in range(25) for n, line in ((1, HEADER), (2, "too;few"))]
+    target = os.path.join(scratch, "all-rejected")
+    loading.load_files(delimited.check_sale_records(spark.createDataFrame(rows, schemas.CSV_LINES)), loading.SALE_LOAD_COLUMNS, target)
+    assert spark.read.parquet(target + "_rejected").count() == 25

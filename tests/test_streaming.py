@@ -6,6 +6,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from distrilytics import schemas
 from distrilytics.streaming import feed as live
 
@@ -110,6 +112,18 @@ def test_hourly_arrivals_across_restarts(spark):
                                 line("c.csv", 1, T(2024, 1, 12, 8, 0), d)])
     assert refresh() == [(T(2024, 1, 1, 9), T(2024, 1, 1, 10), 4, 2, 0),
                          (T(2024, 1, 12, 8), T(2024, 1, 12, 9), 1, 1, 1)]
+    # a file that arrived earlier but is read last still counts in its hour
+    drop(spark, landing, "p3", [line("d.csv", 1, T(2024, 1, 1, 9, 1), d), line("d.csv", 2, T(2024, 1, 1, 9, 1), d)])
+    assert refresh()[0] == (T(2024, 1, 1, 9), T(2024, 1, 1, 10), 6, 3, 0)
+
+
+def test_only_a_missing_table_counts_as_missing(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    assert not live._table_exists(spark, os.path.join(folder, "none"))
+    with open(os.path.join(folder, "part-0.parquet"), "w") as damaged:
+        damaged.write("made-up text that is no Parquet file")
+    with pytest.raises(Exception):
+        live._table_exists(spark, folder)
 
 
 def test_days_close_once_the_stream_passes_their_cutoff(spark):
