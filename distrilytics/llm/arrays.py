@@ -6,6 +6,7 @@ words, lines or windows of a batch costs a few array operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,8 +67,18 @@ class Names:
         return mix((self._sums[end] - self._sums[start]) * self._back[start] + length)
 
 
+def release_memory() -> None:
+    """Hand memory that earlier tasks freed back to the system, so that a
+    reused worker process doesn't grow with the largest task it has run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut to about ``SLICE_BYTES`` of text each."""
+    release_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(sizes, dtype=np.int64)
@@ -77,6 +88,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             end = max(start + 1, int(np.searchsorted(total, before + SLICE_BYTES, "right")))
             yield batch.slice(start, end - start)
             start = end
+    release_memory()
 
 
 class Texts:
