@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from distrilytics.llm.arrays import slices
-from distrilytics.llm.tables import attach, shared_table
+from distrilytics.llm.tables import attach, in_batches, shared_table
 
 MAX_DEPTH = 16
 """Bits of the key the directory may use; it has at most 2**16 entries."""
@@ -96,11 +96,11 @@ def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
         F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")).withColumn("row", F.monotonically_increasing_id()))
     repeated = shared_table(prints.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"))
     compared = attach(texts.select("bare", F.xxhash64("bare").alias("key")), repeated, ["key"], "left_semi")
-    compared = compared.withColumn("text_sha256", F.sha2("bare", 256)).mapInArrow(_first_copies, "bare string, key long, text_sha256 string")
+    compared = compared.withColumn("text_sha256", F.sha2("bare", 256)).transform(in_batches, _first_copies, "bare string, key long, text_sha256 string")
     prefix = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int")
     owned = compared.withColumn("prefix", prefix).join(F.broadcast(directory(repeated, bucket_keys)), "prefix")
     index = (owned.select("bucket", "key", "bare").repartition("bucket").sortWithinPartitions("bucket", "key")
-             .mapInArrow(_chain, "bucket int, key long, text_sha256 string, link int"))
+             .transform(in_batches, _chain, "bucket int, key long, text_sha256 string, link int"))
     first = F.min(F.struct((-F.col("n_chars")).alias("a"), F.col("doc_id").isNull().alias("b"), "doc_id", "row"))
     groups = prints.groupBy("key", "text_sha256").agg(F.count(F.lit(1)).alias("group_size"), first.alias("first")).filter("group_size > 1")
     index = shared_table(index.join(groups, ["key", "text_sha256"]).select(

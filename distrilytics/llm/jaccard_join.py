@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from distrilytics.llm.arrays import Texts, U, lists, mix, shingles, slices
 from distrilytics.llm.components import component_roots
-from distrilytics.llm.tables import attach, shared_table
+from distrilytics.llm.tables import attach, in_batches, shared_table
 
 CLUSTER_SETS = 1024
 """Sets of a block; two blocks are compared in one group."""
@@ -204,7 +204,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     of its component), ``component`` (an id of the component itself, null for an
     empty set) and ``text_key``, which with doc_id finds the row again."""
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    rows = shared_table(keyed.mapInArrow(
+    rows = shared_table(keyed.transform(in_batches,
         _index(words, percent), "doc_id long, text_key long, n_shingles long, node long, parts array<long>"))
     lists_of = Window.partitionBy("part")
     met = (rows.select("node", F.explode("parts").alias("part")).withColumn("first", F.min("node").over(lists_of))
@@ -213,14 +213,14 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / CLUSTER_SETS).cast("int").alias("blocks"))
     one = attach(rows.select(*_DOC, "node"), clusters, ["node"], "inner").groupBy("node", "cluster").agg(
         F.min(F.struct(*_DOC)).alias("one")).select("one.*", "node", "cluster")
-    sets = attach(keyed, shared_table(one), _DOC, "inner").select("text", "node", "cluster").mapInArrow(
+    sets = attach(keyed, shared_table(one), _DOC, "inner").select("text", "node", "cluster").transform(in_batches,
         _members(words), "node long, cluster long, members array<long>")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     grouped = attach(sets, shared_table(sizes), ["cluster"], "inner").withColumn("own", block).withColumn("other", other).select(
         "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "members")
     links = (grouped.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
-             .mapInArrow(_answers(percent), "a long, b long").filter("a != b"))
+             .transform(in_batches, _answers(percent), "a long, b long").filter("a != b"))
     roots = shared_table(component_roots(links))
     placed = attach(rows.select(*_DOC, "n_shingles", "node"), roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
     several = shared_table(placed.filter("n_shingles > 0").groupBy("root").agg(

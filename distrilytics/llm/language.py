@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from distrilytics.llm.arrays import Texts, owner, slices
+from distrilytics.llm.tables import in_batches
 
 UNDETERMINED = "und"
 MAX_DOCUMENTS_PER_LANGUAGE = 200
@@ -67,7 +68,8 @@ class Evidence:
         """Log evidence of each word for each language."""
         if not len(self.starts):
             return np.zeros((0, len(model["languages"])), np.float32)
-        grams = model["bigrams"][self.bigrams] + model["trigrams"][self.trigrams]
+        grams = model["bigrams"][self.bigrams]
+        grams += model["trigrams"][self.trigrams]
         out = np.add.reduceat(grams, self.first_byte, axis=0)
         return out + model["prefixes"][self.prefixes] + model["suffixes"][self.suffixes] + model["lexicons"][self.lexicons]
 
@@ -232,5 +234,5 @@ def label_documents(docs: DataFrame, model: dict | None) -> DataFrame:
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text",
-                       has_letter.alias("has_letter")).mapInArrow(
+                       has_letter.alias("has_letter")).transform(in_batches,
         label, "doc_id long, text_key long, lang_pred string, score double, switches array<struct<lang string, n_words long>>")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from distrilytics.llm.arrays import Names, Texts, lists, mix, owner, shingles, slices
-from distrilytics.llm.tables import attach, shared_table
+from distrilytics.llm.tables import attach, in_batches, shared_table
 
 MIN_WORDS = 50
 MAX_HOST_DOCUMENTS = 100
@@ -101,7 +101,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_host_documents: i
     A document copied word for word counts once for its lines, so copies alone
     don't make boilerplate; removing copies is the task of deduplication."""
     rows = shared_table(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"), "text")
-                        .mapInArrow(_features, _SCHEMA).withColumn("row", F.monotonically_increasing_id()))
+                        .transform(in_batches, _features, _SCHEMA).withColumn("row", F.monotonically_increasing_id()))
     lines = rows.select("row", "host", "copy", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
         "row", "host", "copy", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
     frequent = shared_table(lines.select("host", "line", "copy").distinct().groupBy("host", "line")

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from distrilytics.llm.arrays import slices
+from distrilytics.llm.tables import in_batches
 
 WINDOW = 2048
 END_TOKEN = 1
@@ -140,4 +141,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, window: i
         if ids:
             yield close(doc_ids, ids)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(packed, _PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").transform(in_batches, packed, _PIECES)

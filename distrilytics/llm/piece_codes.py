@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from distrilytics.llm.arrays import slices
-from distrilytics.llm.tables import shared_table
+from distrilytics.llm.tables import in_batches, shared_table
 from distrilytics.llm.unigram import BLANK, Remembered, Segmenter, read_vocabulary, units
 
 GIANT = 65_536
@@ -181,9 +181,9 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, with_ids: b
         return steps.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("chunk", *columns))).alias("steps"))
 
     giants = shared_table(texts.filter(long).withColumn("row", F.monotonically_increasing_id()))
-    chunks = shared_table(giants.mapInArrow(split, _CHUNKS).repartition("row", "chunk"))
-    matrices = chunks.mapInArrow(transfer, "row long, chunk int, matrix binary")
-    entries = in_order(matrices, "matrix").mapInArrow(enter, "row long, chunk int, entry binary")
-    traced = chunks.join(entries, ["row", "chunk"]).mapInArrow(trace, "row long, chunk int, entries array<int>, ids array<binary>")
-    whole = giants.join(in_order(traced, "entries", "ids"), "row").select("doc_id", "text", "steps").mapInArrow(meet, _CODES)
-    return texts.filter(~long).mapInArrow(ordinary, _CODES).union(whole)
+    chunks = shared_table(giants.transform(in_batches, split, _CHUNKS).repartition("row", "chunk"))
+    matrices = chunks.transform(in_batches, transfer, "row long, chunk int, matrix binary")
+    entries = in_order(matrices, "matrix").transform(in_batches, enter, "row long, chunk int, entry binary")
+    traced = chunks.join(entries, ["row", "chunk"]).transform(in_batches, trace, "row long, chunk int, entries array<int>, ids array<binary>")
+    whole = giants.join(in_order(traced, "entries", "ids"), "row").select("doc_id", "text", "steps").transform(in_batches, meet, _CODES)
+    return texts.filter(~long).transform(in_batches, ordinary, _CODES).union(whole)

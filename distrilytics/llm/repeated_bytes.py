@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from distrilytics.llm.arrays import Texts, U, mix, slices
-from distrilytics.llm.tables import attach, shared_table
+from distrilytics.llm.tables import attach, in_batches, shared_table
 
 LENGTH = 400
 SEED = 64
@@ -151,7 +151,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, spans): start and end, in turn, of the byte ranges of
     each document that repeated strings cover, each as long as it can be;
     documents without any are left out."""
-    positions = shared_table(docs.mapInArrow(
+    positions = shared_table(docs.transform(in_batches,
         _positions, "doc_id long, text_key long, first int, last int, position int, seed long, together long"))
     seeded = shared_table(attach(positions, _repeated(positions, "seed"), ["seed"], "left_semi"))
     whole = _repeated(seeded, "together")
@@ -161,11 +161,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     different = shared_table(seeded.groupBy("seed", "together").agg(one))
     unsettled = attach(different, _repeated(different, "seed"), ["seed"], "left_semi").select("one.*")
     runs = shared_table(unsettled.groupBy(*_DOC).agg(F.collect_list(F.struct("first", "last", "position")).alias("runs")))
-    excerpts = shared_table(attach(docs, runs, _DOC, "inner").select(*_DOC, "text", "runs").mapInArrow(
+    excerpts = shared_table(attach(docs, runs, _DOC, "inner").select(*_DOC, "text", "runs").transform(in_batches,
         _excerpts, "doc_id long, text_key long, first int, last int, position int, excerpt binary")
         .withColumn("site", F.monotonically_increasing_id()))
 
-    blocks = shared_table(excerpts.select("site", "first", "last", "position", "excerpt").mapInArrow(_window_ranks(BLOCK), _RANKS))
+    blocks = shared_table(excerpts.select("site", "first", "last", "position", "excerpt").transform(in_batches, _window_ranks(BLOCK), _RANKS))
     again = _repeated(blocks, "all").withColumn("settled", F.lit(True))
     marked = shared_table(attach(attach(blocks, _repeated(blocks, "shared"), ["shared"], "left_semi"), again, ["all"])
                           .withColumn("settled", F.coalesce("settled", F.lit(False))))
@@ -176,14 +176,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     needed = marked.filter("not settled").select("site", "block").union(kinds.select("one.*"))
     open_sites = shared_table(needed.groupBy("site").agg(F.collect_set("block").alias("blocks")))
     windows = shared_table(attach(excerpts, open_sites, ["site"], "inner")
-                           .select("site", "first", "last", "position", "excerpt", "blocks").mapInArrow(_window_ranks(1), _RANKS)
+                           .select("site", "first", "last", "position", "excerpt", "blocks").transform(in_batches, _window_ranks(1), _RANKS)
                            .select("site", "first", "last", "all"))
     single = (attach(windows, _repeated(windows, "all"), ["all"], "left_semi").select("site", "first", "last")
               .union(marked.filter("settled").select("site", "first", "last")))
     by_site = shared_table(single.groupBy("site").agg(F.collect_list(F.struct("first", "last")).alias("found")))
     found = attach(excerpts.select("site", *_DOC), by_site, ["site"], "inner").select(*_DOC, F.inline("found"))
     runs = settled.union(found).groupBy(*_DOC).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    return shared_table(runs.mapInArrow(_merge, "doc_id long, text_key long, spans array<int>"))
+    return shared_table(runs.transform(in_batches, _merge, "doc_id long, text_key long, spans array<int>"))
 
 
 def merged(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -233,4 +233,4 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     spans = repeated_spans(keyed.drop("document"))
     schema = StructType([keyed.schema["document"], *StructType.fromDDL(
         "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string").fields])
-    return attach(keyed, spans, _DOC).select("document", "text", "spans").mapInArrow(_cut(with_text), schema)
+    return attach(keyed, spans, _DOC).select("document", "text", "spans").transform(in_batches, _cut(with_text), schema)

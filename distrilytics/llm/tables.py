@@ -17,6 +17,10 @@ from distrilytics.session import checkpoint_root, unique_suffix
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 """Largest measured size of a join side that is copied to every executor."""
 
+BATCH_BYTES = 4 * 1024 * 1024
+"""Data sent at once to a Python worker; a longer row is sent alone."""
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _made: list[str] = []
 
 
@@ -48,6 +52,15 @@ def shared_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_batches(df: DataFrame, function, schema: str | T.StructType) -> DataFrame:
+    """``df.mapInArrow`` with batches of about ``BATCH_BYTES``. Both sides of a
+    task buffer whole batches, and Spark's own limit of 64 MB is much for texts.
+    The limit is a setting of the session; one that the user made stays."""
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def _remove_all() -> None:
     spark = SparkSession.getActiveSession()
     if spark is None or spark.sparkContext._jsc is None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from distrilytics.llm.arrays import slices
 from distrilytics.llm.unigram import Remembered, Segmenter, read_vocabulary, units
+from distrilytics.llm.tables import in_batches
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -29,5 +30,5 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
                 [batch.column("doc_id"), pa.array([int(t.imag) for t in totals], pa.int64()),
                  pa.array([t.real for t in totals], pa.float64())], names=["doc_id", "n_tokens", "score"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").transform(in_batches,
         count, "doc_id long, n_tokens long, score double")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from distrilytics.llm.arrays import slices
-from distrilytics.llm.tables import attach, new_folder, shared_table
+from distrilytics.llm.tables import attach, in_batches, new_folder, shared_table
 
 SEGMENT_BYTES = 64 * 1024
 RECORDS_A_FILE = 2_000
@@ -103,7 +103,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
             yield pa.RecordBatch.from_arrays([pa.array(
                 [r for row in zip(*columns) for r in _records_of(*row, segment_bytes)], pa.binary())], names=["value"])
 
-    (marked.select("page_id", "url", "html", "digest", "revisit").mapInArrow(write, "value binary")
+    (marked.select("page_id", "url", "html", "digest", "revisit").transform(in_batches, write, "value binary")
      .select(F.col("value").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_A_FILE).text(path))
 
@@ -183,10 +183,10 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                 yield pa.RecordBatch.from_pylist([_restored(row["page_id"], "response", row["payload_digest"], block, problem,
                                                             with_payload)], schema=_ROW)
 
-    parts = files.mapInArrow(segments, _SEGMENT).groupBy("record").agg(
+    parts = files.transform(in_batches, segments, _SEGMENT).groupBy("record").agg(
         F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"),  # the segments of one page
         F.max("total").alias("total"), F.max("page_id").alias("page_id"), F.max("payload_digest").alias("payload_digest"))
-    return files.mapInArrow(whole, _READ).union(parts.drop("record").mapInArrow(join, _READ))
+    return files.transform(in_batches, whole, _READ).union(parts.drop("record").transform(in_batches, join, _READ))
 
 
 def archive_pages(pages: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
