@@ -50,12 +50,14 @@ def _ingest(spark: SparkSession, base_dir: str, folders: RunFolders) -> str:
     return folders.sale_table
 
 
-def _read_maintained(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """A table kept by an upserting sink, without its bucket column (empty
-    when no line was ever aggregated)."""
+def _maintained(spark: SparkSession, stream: DataFrame, keys: list[str], folders: RunFolders) -> DataFrame:
+    """The aggregate ``stream``, one row per ``keys``, after all available
+    input (empty when there was none)."""
+    table = folders.output + "/report"
+    _wait(live.maintain(stream, table, folders.state + "/report"))
     if not live._table_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop("_bucket")
+        return spark.createDataFrame([], stream.schema)
+    return live.latest_rows(spark, table, keys)
 
 
 def feed_to_sale_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,10 +72,7 @@ def streaming_selling_days(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = run_folders(spark, "streaming_selling_days")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
     dims = tables.distributors(spark, base_dir)
-    table = folders.output + "/days"
-    _wait(live.maintain_totals(live.selling_days_stream(sales), ["distributor_code", "sale_date"], table,
-                               folders.state + "/report", bucket_on="sale_date"))
-    days = _read_maintained(spark, table, "distributor_code int, sale_date date, lines bigint")
+    days = _maintained(spark, live.selling_days_stream(sales), ["distributor_code", "sale_date"], folders)
     return live.selling_days_from_days(days, dims)
 
 
@@ -81,11 +80,8 @@ def streaming_seller_month_totals(spark: SparkSession, base_dir: str) -> DataFra
     """Running totals per distributor code, month and seller from the feed."""
     folders = run_folders(spark, "streaming_seller_month_totals")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
-    table = folders.output + "/totals"
-    _wait(live.maintain_totals(live.seller_month_totals_stream(sales),
-                               ["distributor_code", "year_month", "seller_name"], table, folders.state + "/report"))
-    return _read_maintained(spark, table, "distributor_code int, year_month string, seller_name string, "
-                                          "total_amount decimal(28,2), lines bigint")
+    return _maintained(spark, live.seller_month_totals_stream(sales),
+                       ["distributor_code", "year_month", "seller_name"], folders)
 
 
 def streaming_top_sellers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,11 +89,8 @@ def streaming_top_sellers_monthly(spark: SparkSession, base_dir: str) -> DataFra
     folders = run_folders(spark, "streaming_top_sellers_monthly")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
     dims = tables.distributors(spark, base_dir)
-    table = folders.output + "/totals"
-    _wait(live.maintain_totals(live.top_sellers_stream(sales, dims),
-                               ["distributor_name", "year_month", "seller_name"], table, folders.state + "/report"))
-    return live.top_sellers_from_totals(_read_maintained(
-        spark, table, "distributor_name string, year_month string, seller_name string, total_amount decimal(28,2)"))
+    return live.top_sellers_from_totals(_maintained(
+        spark, live.top_sellers_stream(sales, dims), ["distributor_name", "year_month", "seller_name"], folders))
 
 
 def streaming_new_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,12 +99,8 @@ def streaming_new_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = run_folders(spark, "streaming_new_customers")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
     dims = tables.distributors(spark, base_dir)
-    table = folders.output + "/first_dates"
-    _wait(live.maintain_first_dates(sales, dims, table, folders.state + "/report"))
-    if not live._table_exists(spark, table):
-        return live.new_customers_from_first_dates(
-            spark.createDataFrame([], "customer_id int, distributor_name string, first_date date"))
-    return live.new_customers_from_table(spark, table)
+    return live.new_customers_from_first_dates(_maintained(
+        spark, live.first_dates_stream(sales, dims), ["customer_id", "distributor_name"], folders))
 
 
 def feed_late_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,12 +119,8 @@ def feed_hourly_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and files per hour of arrival, redeliveries included."""
     folders = run_folders(spark, "feed_hourly_arrivals")
     stream = live.read_feed(spark, tables.table_path(base_dir, "sale_feed"))
-    table = folders.output + "/per_file"
-    _wait(live.maintain_hourly_arrivals(stream, table, folders.state + "/report"))
-    if not live._table_exists(spark, table):
-        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, row_count bigint, "
-                                         "files bigint, late_rows bigint")
-    return live.hourly_arrivals_from_files(spark.read.parquet(table).drop("_bucket"))
+    return live.hourly_arrivals_from_files(_maintained(
+        spark, live.hourly_arrivals_stream(stream), ["window_start", "file_name"], folders))
 
 
 def _daily_revenue_sink(result: str, closed: str):
@@ -176,11 +161,7 @@ def streaming_unmatched_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = run_folders(spark, "streaming_unmatched_codes")
     sales = live.read_sale_table(spark, _ingest(spark, base_dir, folders))
     dims = tables.distributors(spark, base_dir)
-    table = folders.output + "/days"
-    _wait(live.maintain_totals(live.unmatched_codes_stream(sales, dims), ["received_date"], table,
-                               folders.state + "/report", bucket_on="received_date"))
-    return _read_maintained(spark, table, "received_date date, lines bigint, unmatched_lines bigint, "
-                                          "unmatched_amount decimal(28,2)")
+    return _maintained(spark, live.unmatched_codes_stream(sales, dims), ["received_date"], folders)
 
 
 def feed_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -166,62 +166,36 @@ def top_sellers_from_totals(totals: DataFrame, n: int = 10) -> DataFrame:
     return top.select("distributor_name", "year_month", "seller_name", "total_amount")
 
 
-def maintain_totals(stream: DataFrame, keys: list[str], table: str, checkpoint: str,
-                    trigger: dict | None = None, buckets: int = 64, bucket_on: str = "year_month") -> StreamingQuery:
-    """Keep an update-mode aggregate in a table, rewriting only the buckets
-    (of ``bucket_on``, the month by default) whose rows a micro-batch changes."""
-    sink = upsert_by_bucket(table, checkpoint + "/staging", keys, [bucket_on], buckets)
-    return run(stream, checkpoint + "/state", sink, "update", trigger)
+def keep_changes(table: str):
+    """A micro-batch sink for update-mode aggregates: each batch writes the
+    rows it changed to a folder of its own, ``epoch=<id>``.
 
-
-def first_dates_stream(sales: DataFrame, distributors: DataFrame) -> DataFrame:
-    """Earliest dated line per (customer, distributor name), as state."""
-    joined = attach_distributor(sales.where(F.col("sale_date").isNotNull()), prepare_lookup(distributors))
-    return joined.groupBy("customer_id", "distributor_name").agg(F.min("sale_date").alias("first_date"))
-
-
-def upsert_by_bucket(table: str, staging: str, keys: list[str], bucket_on: list[str], buckets: int = 64):
-    """A micro-batch sink for update-mode aggregates: replace the rows of
-    the updated keys in a table partitioned by a hash bucket of ``bucket_on``.
-
-    Only the buckets the batch touches are read and rewritten: the merge is
-    staged in ``staging`` (a folder the sink owns) and copied back with
-    dynamic partition overwrite. The merge is idempotent per key, so a
-    replayed batch leaves the same table."""
+    Nothing written earlier is read or touched, so a failure loses no rows, and
+    a replayed batch replaces only its own folder. ``latest_rows`` reads the
+    table. Batch numbers come from the checkpoint: a table belongs to one."""
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.withColumn("_bucket", F.pmod(F.xxhash64(*bucket_on), F.lit(buckets)).cast("int"))
-        touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        merged = updates
-        if _table_exists(spark, table):
-            current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-            changed = updates.select(*[F.col(k).alias("_u_" + k) for k in keys])
-            same_key = None
-            for k in keys:
-                cond = F.col(k).eqNullSafe(F.col("_u_" + k))
-                same_key = cond if same_key is None else same_key & cond
-            merged = current.join(changed, same_key, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(table))
+        batch.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
     return sink
 
 
-def maintain_first_dates(sales: DataFrame, distributors: DataFrame, table: str, checkpoint: str,
-                         trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
-    """Keep each (customer, distributor name)'s earliest dated line in a
-    table, updating only the pairs a micro-batch changes."""
-    stream = first_dates_stream(sales, distributors)
-    sink = upsert_by_bucket(table, checkpoint + "/staging", ["customer_id", "distributor_name"], ["customer_id"],
-                            buckets)
-    return run(stream, checkpoint + "/state", sink, "update", trigger)
+def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The current rows of a table kept by ``keep_changes``: of each key, the
+    row that the latest batch wrote."""
+    newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+    return (spark.read.parquet(table).withColumn("_newest", F.row_number().over(newest))
+            .where(F.col("_newest") == 1).drop("_newest", "epoch"))
 
 
-def new_customers_from_table(spark: SparkSession, table: str) -> DataFrame:
-    """The new-customer rows from the maintained first-date table."""
-    return new_customers_from_first_dates(spark.read.parquet(table).drop("_bucket"))
+def maintain(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep an aggregate of the stream in a table, writing only the rows that
+    a micro-batch changes."""
+    return run(stream, checkpoint, keep_changes(table), "update", trigger)
+
+
+def first_dates_stream(sales: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Earliest dated line per (customer, distributor name), as state."""
+    joined = attach_distributor(sales.where(F.col("sale_date").isNotNull()), prepare_lookup(distributors))
+    return joined.groupBy("customer_id", "distributor_name").agg(F.min("sale_date").alias("first_date"))
 
 
 def new_customers_from_first_dates(firsts: DataFrame) -> DataFrame:
@@ -260,15 +234,6 @@ def hourly_arrivals_from_files(per_file: DataFrame) -> DataFrame:
                     "row_count", "files", "late_rows"))
 
 
-def maintain_hourly_arrivals(feed: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                             buckets: int = 64) -> StreamingQuery:
-    """Keep per-(hour, file) counts in a table, updating only the hours a
-    micro-batch touches; ``hourly_arrivals_from_files`` summarises it."""
-    sink = upsert_by_bucket(table, checkpoint + "/staging", ["window_start", "file_name"],
-                            ["window_start"], buckets)
-    return run(hourly_arrivals_stream(feed), checkpoint + "/state", sink, "update", trigger)
-
-
 def on_time(days: int = LATE_AFTER_DAYS) -> F.Column:
     """True when the first delivery came before midnight starting day d+days+1."""
     cutoff = F.date_add(F.col("sale_date"), days + 1).cast("timestamp_ntz")

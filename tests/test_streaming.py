@@ -66,11 +66,12 @@ def test_late_line_revises_first_purchase(spark):
 
     def refresh():
         run_ingest(spark, landing, table, os.path.join(root, "ck-ingest"))
-        q = live.maintain_first_dates(live.read_sale_table(spark, table), dims, result,
-                                      os.path.join(root, "ck-report"), buckets=4)
+        q = live.maintain(live.first_dates_stream(live.read_sale_table(spark, table), dims), result,
+                          os.path.join(root, "ck-report"))
         q.awaitTermination()
         assert q.exception() is None
-        return sorted(tuple(r) for r in live.new_customers_from_table(spark, result).collect())
+        return sorted(tuple(r) for r in live.new_customers_from_first_dates(
+            live.latest_rows(spark, result, ["customer_id", "distributor_name"])).collect())
 
     drop(spark, landing, "p1", [line("a.csv", 1, T(2024, 3, 1, 9), dt.date(2024, 3, 1), code=1, customer=7)])
     assert refresh() == [("North", 7, "2024-03")]
@@ -98,10 +99,11 @@ def test_hourly_arrivals_across_restarts(spark):
     d = dt.date(2024, 1, 1)
 
     def refresh():
-        q = live.maintain_hourly_arrivals(live.read_feed(spark, landing), table, ck, buckets=4)
+        q = live.maintain(live.hourly_arrivals_stream(live.read_feed(spark, landing)), table, ck)
         q.awaitTermination()
         assert q.exception() is None
-        rows = live.hourly_arrivals_from_files(spark.read.parquet(table).drop("_bucket")).collect()
+        rows = live.hourly_arrivals_from_files(
+            live.latest_rows(spark, table, ["window_start", "file_name"])).collect()
         return sorted((r.window_start, r.window_end, r.row_count, r.files, r.late_rows) for r in rows)
 
     drop(spark, landing, "p1", [line("a.csv", 1, T(2024, 1, 1, 9, 5), d), line("a.csv", 2, T(2024, 1, 1, 9, 5), d),
@@ -158,12 +160,12 @@ def test_late_line_updates_its_month_total(spark):
 
     def refresh():
         run_ingest(spark, landing, table, os.path.join(root, "ck-ingest"))
-        q = live.maintain_totals(live.seller_month_totals_stream(live.read_sale_table(spark, table)),
-                                 ["distributor_code", "year_month", "seller_name"], totals,
-                                 os.path.join(root, "ck"), buckets=4)
+        q = live.maintain(live.seller_month_totals_stream(live.read_sale_table(spark, table)), totals,
+                          os.path.join(root, "ck"))
         q.awaitTermination()
         assert q.exception() is None
-        return sorted(tuple(r)[:5] for r in spark.read.parquet(totals).drop("_bucket").collect())
+        return sorted(tuple(r)[:5] for r in live.latest_rows(
+            spark, totals, ["distributor_code", "year_month", "seller_name"]).collect())
 
     drop(spark, landing, "p1", [line("a.csv", 1, T(2024, 1, 5, 9), dt.date(2024, 1, 3), amount="2.00"),
                                 line("a.csv", 2, T(2024, 1, 5, 9), dt.date(2024, 2, 1), amount="3.00")])
@@ -172,3 +174,37 @@ def test_late_line_updates_its_month_total(spark):
     drop(spark, landing, "p2", [line("b.csv", 1, T(2024, 3, 1, 9), dt.date(2024, 1, 20), amount="4.00"),
                                 line("a.csv", 1, T(2024, 3, 2, 9), dt.date(2024, 1, 3), amount="2.00")])
     assert refresh() == [(1, "2024-01", "S", Decimal("6.00"), 2), (1, "2024-02", "S", Decimal("3.00"), 1)]
+
+
+def test_a_failed_write_loses_no_rows(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="feed-")
+    landing, totals, ck = (os.path.join(root, p) for p in ("landing", "totals", "ck"))
+    keys = ["distributor_code", "year_month", "seller_name"]
+
+    def refresh():
+        q = live.maintain(live.seller_month_totals_stream(live.read_feed(spark, landing)), totals, ck)
+        q.awaitTermination()
+
+    def stored():
+        return sorted((r.seller_name, r.total_amount) for r in live.latest_rows(spark, totals, keys).collect())
+
+    day = dt.date(2024, 1, 3)
+    drop(spark, landing, "p1", [line("a.csv", n, T(2024, 1, 5, 9), day, seller=s) for n, s in enumerate("ABC", 1)])
+    refresh()
+    drop(spark, landing, "p2", [line("b.csv", 1, T(2024, 1, 6, 9), day, seller="B")])
+    whole = live.keep_changes
+
+    def broken(table):
+        def sink(batch, epoch_id):
+            whole(table)(batch.limit(0), epoch_id)
+            raise OSError("made-up failure after a part of the batch was written")
+        return sink
+
+    with monkeypatch.context() as patched:
+        patched.setattr(live, "keep_changes", broken)
+        with pytest.raises(Exception):
+            refresh()
+    assert stored() == [(s, Decimal("1.00")) for s in "ABC"]
+    refresh()
+    assert stored() == [("A", Decimal("1.00")), ("B", Decimal("2.00")), ("C", Decimal("1.00"))]
+    assert sorted(r["count"] for r in spark.read.parquet(totals).groupBy("epoch").count().collect()) == [1, 3]
