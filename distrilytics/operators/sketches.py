@@ -1,60 +1,24 @@
-"""Bounded-memory summaries: frequent items by a mergeable Misra-Gries
-summary computed per partition on Arrow batches."""
+"""Bounded-memory summaries of a column."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-# Python code that runs in tasks is shipped by value, so executors need
-# pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY = StructType([StructField("item", LongType()), StructField("count", DoubleType()),
-                      StructField("seen", LongType())])
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, counters: int) -> Iterator[pd.DataFrame]:
-    """Keeps at most ``counters`` items; every count is an underestimate by at
-    most seen / (counters + 1). Each Arrow batch is counted at once, merged
-    into the summary, and the summary is cut back by its (counters+1)-th
-    largest count whenever it grows past ``counters`` items."""
-    summary = pd.Series(dtype="float64")
-    seen = 0
-    for pdf in batches:
-        values = pdf[column].dropna()
-        seen += len(values)
-        if values.empty:
-            continue
-        summary = summary.add(values.astype("int64").value_counts().astype("float64"), fill_value=0.0)
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    out = pd.DataFrame({"item": summary.index.astype("int64"), "count": summary.values.astype("float64")})
-    out["seen"] = 0
-    marker = pd.DataFrame({"item": [None], "count": [0.0], "seen": [seen]})
-    yield pd.concat([out, marker], ignore_index=True).astype({"item": "Int64"})
 
 
 def frequent_items(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """Items holding at least ``share`` of the non-NULL values of ``column``,
-    with estimated counts within ``error`` x n of the truth.
+    with estimated counts at most ``error`` x n above the truth.
 
-    One pass: each partition keeps ceil(1/error) counters, so memory is
-    bounded whatever the data; the per-partition summaries (a few thousand
-    rows each) are merged by a grouped sum. Every item at or above ``share``
-    is reported, none below ``share - error``.
+    One scan and one aggregate: each partition keeps a frequent-items sketch
+    of fixed size, and the sketches merge. Estimates are never too low, so
+    every item at or above ``share`` is reported, none below ``share - error``.
     """
-    counters = int(1 / error) + 1
-    summaries = df.select(F.col(column).cast("long").alias("_v")).mapInPandas(
-        lambda it: _misra_gries(it, "_v", counters), SUMMARY)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est"), F.sum("seen").alias("seen"))
-    n = merged.where(F.col("item").isNull()).select(F.sum("seen")).scalar()
-    return (merged.where(F.col("item").isNotNull() & (F.col("est") >= (F.lit(share) - F.lit(error)) * n))
-            .select(F.col("item").alias(column), F.col("est").alias("est_rows")))
+    most = ceil(1 / (share - error))  # more items than this can't hold such a share
+    tracked = ceil(4 / error)  # the sketch errs by at most 3.5 / its size
+    summary = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_n"))
+    return (summary.select("_n", F.explode("_top").alias("_found"))
+            .where(F.col("_found.count") >= F.lit(share) * F.col("_n"))
+            .select(F.col("_found.item").alias(column), F.col("_found.count").cast("double").alias("est_rows")))
