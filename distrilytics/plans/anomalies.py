@@ -50,7 +50,7 @@ def amount_model(joined: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame
     stats = devs.groupBy("_k").agg(
         F.sum("_n").alias("history"), (F.sum(F.col("_dev") * F.col("_n")) / F.sum("_n")).alias("mean_dev"),
         F.first("median").alias("median"))
-    dev_counts = devs.groupBy("_k", "_dev").agg(F.sum("_n").alias("_n"))
+    dev_counts = session.reliable_checkpoint(devs.groupBy("_k", "_dev").agg(F.sum("_n").alias("_n")))
     mads = weighted_medians(dev_counts, "_k", "_dev", result_type="double").withColumnRenamed("median", "mad")
     model = stats.join(mads, "_k").where(F.col("history") >= min_history)
     scale = F.when(F.col("mad") > 0, F.col("mad") / 0.6745).when(F.col("mean_dev") > 0, F.col("mean_dev") * 1.2533)

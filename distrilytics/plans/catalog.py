@@ -64,6 +64,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_rollup_by_grain": distributors.monthly_rollup_by_grain,
     "return_rate_by_distributor": distributors.return_rate_by_distributor,
     "hot_customer_share": customers.hot_customer_share,
+    "customer_abc_classes": customers.customer_abc_classes,
+    "active_customers_trailing_year": customers.active_customers_trailing_year,
+    "month_end_completeness": quality.month_end_completeness,
     "feed_to_sale_table": feed.feed_to_sale_table,
     "streaming_selling_days": feed.streaming_selling_days,
     "streaming_seller_month_totals": feed.streaming_seller_month_totals,

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from distrilytics.functions.periods import grouped_by_period, month_index, month_label, period_start
 from distrilytics.operators import cohorts, ranking
 from distrilytics.operators.enrich import attach_distributor
+from distrilytics.operators.running import band_sums, with_running_sum
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.plans.reports import _inputs, build_new_customers
 from distrilytics.schemas import TOTAL
+from distrilytics.session import reliable_checkpoint
 from distrilytics.sources import tables
 
 
@@ -212,3 +214,84 @@ SELECT customer_id, count(*) AS sale_rows,
        CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM sale_facts) AS row_share
 FROM sale_facts GROUP BY customer_id
 ORDER BY sale_rows DESC, customer_id ASC NULLS LAST LIMIT 20"""
+
+
+def customer_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distributor's customers classed by revenue: A brings the first 80%,
+    B the next 15%, C the rest and whoever brings nothing."""
+    sales, lookup = _inputs(spark, base_dir)
+    totals = reliable_checkpoint(
+        attach_distributor(sales.select("distributor_code", "customer_id", "amount"), lookup)
+        .groupBy("distributor_name", "customer_id")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"))
+        .withColumn("_earned", F.greatest("total_amount", F.lit(0).cast("decimal(28,2)"))))
+    name, total = "distributor_name", "total_amount"
+    ranked = with_running_sum(totals, band_sums(totals, name, total, "_earned", descending=True), name, total, "_earned",
+                              [F.desc(total), F.asc_nulls_last("customer_id")])
+    before = (F.col("_upto") - F.col("_earned")) * 100
+    abc = (F.when(F.col(total) <= 0, "C").when(before < F.col("_total") * 80, "A")
+           .when(before < F.col("_total") * 95, "B").otherwise("C"))
+    return ranked.select(name, "customer_id", total, abc.alias("abc_class"))
+
+
+CUSTOMER_ABC_CLASSES_SQL = "WITH" + LOOKUP_CTE + """,
+t AS (SELECT distributor_name, customer_id, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount
+      FROM joined GROUP BY ALL),
+r AS (SELECT *, coalesce(sum(greatest(total_amount, 0)) OVER (
+                  PARTITION BY distributor_name ORDER BY total_amount DESC, customer_id ASC NULLS LAST
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+             sum(greatest(total_amount, 0)) OVER (PARTITION BY distributor_name) AS positive
+      FROM t)
+SELECT distributor_name, customer_id, total_amount,
+       CASE WHEN total_amount <= 0 THEN 'C' WHEN before * 100 < positive * 80 THEN 'A'
+            WHEN before * 100 < positive * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r"""
+
+
+def active_customers_trailing_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers who bought at each distributor name in the twelve months up to
+    each month, with those gained and lost since the month before.
+
+    A purchase keeps a customer active for twelve months, so only the months
+    after a gap of more than twelve change the count."""
+    sales, lookup = _inputs(spark, base_dir)
+    bought = sales.where(F.col("sale_date").isNotNull() & F.col("customer_id").isNotNull())
+    months = (attach_distributor(bought.select("distributor_code", "customer_id", "sale_date"), lookup)
+              .select("distributor_name", "customer_id", month_index("sale_date").alias("_m")).distinct())
+    visits = Window.partitionBy("distributor_name", "customer_id").orderBy("_m")
+    gained = F.coalesce(F.col("_m") - F.lag("_m").over(visits) > 12, F.lit(True)).cast("long")
+    lost = F.coalesce(F.lead("_m").over(visits) - F.col("_m") > 12, F.lit(True)).cast("long")
+    none = F.lit(0).cast("long")
+    events = months.select("distributor_name", "_m", gained.alias("_gained"), lost.alias("_lost")).select(
+        "distributor_name", F.inline(F.array(
+            F.struct(F.col("_m").alias("_month"), F.lit(True).alias("_sold"), F.col("_gained").alias("_in"), none.alias("_out")),
+            F.struct((F.col("_m") + 12).alias("_month"), F.lit(False).alias("_sold"), none.alias("_in"), F.col("_lost").alias("_out")))))
+    changes = reliable_checkpoint(events.groupBy("distributor_name", "_month").agg(
+        F.max("_sold").alias("_sold"), F.sum("_in").alias("_in"), F.sum("_out").alias("_out")))
+    last = F.lit(changes.where("_sold").agg(F.max("_month")).first()[0]).cast("int")
+    calendar = changes.groupBy("distributor_name").agg(F.min("_month").alias("_first")).select(
+        "distributor_name", F.explode(F.sequence("_first", last)).alias("_month"), none.alias("_in"), none.alias("_out"))
+    monthly = (changes.where(F.col("_month") <= last).select("distributor_name", "_month", "_in", "_out").union(calendar)
+               .groupBy("distributor_name", "_month")
+               .agg(F.sum("_in").alias("gained_customers"), F.sum("_out").alias("lost_customers")))
+    upto = Window.partitionBy("distributor_name").orderBy("_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_day = F.make_date(F.floor((F.col("_month") - 1) / 12).cast("int"), (F.col("_month") - 1) % 12 + 1, F.lit(1))
+    return monthly.select("distributor_name", month_label(first_day).alias("year_month"),
+                          F.sum(F.col("gained_customers") - F.col("lost_customers")).over(upto).alias("active_customers"),
+                          "gained_customers", "lost_customers")
+
+
+ACTIVE_CUSTOMERS_TRAILING_YEAR_SQL = "WITH" + LOOKUP_CTE + """,
+b AS (SELECT DISTINCT distributor_name, customer_id, year(sale_date) * 12 + month(sale_date) AS m
+      FROM joined WHERE sale_date IS NOT NULL AND customer_id IS NOT NULL),
+active AS (SELECT DISTINCT distributor_name, customer_id, m + later AS m FROM b, range(12) t(later)),
+calendar AS (SELECT distributor_name, unnest(range(min(m), (SELECT max(m) FROM b) + 1)) AS m FROM b GROUP BY distributor_name),
+moves AS (SELECT distributor_name, m, 1 AS now, 0 AS earlier, customer_id FROM active
+          UNION ALL SELECT distributor_name, m + 1, 0, 1, customer_id FROM active),
+c AS (SELECT distributor_name, m, customer_id, max(now) AS now, max(earlier) AS earlier FROM moves GROUP BY ALL)
+SELECT k.distributor_name, printf('%04d-%02d', (k.m - 1) // 12, (k.m - 1) % 12 + 1) AS year_month,
+       count(*) FILTER (WHERE now = 1) AS active_customers,
+       count(*) FILTER (WHERE now = 1 AND earlier = 0) AS gained_customers,
+       count(*) FILTER (WHERE now = 0 AND earlier = 1) AS lost_customers
+FROM calendar k LEFT JOIN c ON k.distributor_name IS NOT DISTINCT FROM c.distributor_name AND k.m = c.m
+GROUP BY k.distributor_name, k.m"""

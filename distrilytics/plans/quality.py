@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from distrilytics.functions.codes import code_value
 from distrilytics.functions.names import normal_name
 from distrilytics.functions.periods import grouped_by_period
-from distrilytics.operators.enrich import prepare_lookup, unmatched_rows, with_match_flag
+from distrilytics.operators.enrich import attach_distributor, prepare_lookup, unmatched_rows, with_match_flag
 from distrilytics.operators.joins import join_small
-from distrilytics.plans.oracle import LOOKUP_CTE
+from distrilytics.operators.running import band_sums, with_running_sum
+from distrilytics.plans.oracle import LOOKUP_CTE, lookup_cte
 from distrilytics.schemas import SALE_COLUMNS, SALES
+from distrilytics.session import reliable_checkpoint
 from distrilytics.sources import tables
 
 
@@ -158,17 +160,15 @@ def weighted_medians(counts: DataFrame, key: str, value: str, weight: str = "_n"
                      result_type: str = "decimal(38,6)") -> DataFrame:
     """Exact median of ``value`` per ``key`` from a table holding one row per
     (key, value) and how many times it occurs (``weight``); the mean of the
-    two middle values for an even count. Running sums over the distinct
-    values locate the middle positions, so no row-level sort is needed."""
-    by_key = Window.partitionBy(key)
-    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("_total", F.sum(weight).over(by_key))
-              .withColumn("_upto", F.sum(weight).over(running))
-              .withColumn("_from", F.col("_upto") - F.col(weight) + 1))
+    two middle values for an even count. Only the band of values that holds
+    the middle of a key is sorted, so a key with most of all values is no
+    burden to one task. ``counts`` is read twice."""
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.ceil((F.col("_total") + 1) / 2)
-    middle = ranked.where(((F.col("_from") <= lo) & (F.col("_upto") >= lo)) |
-                          ((F.col("_from") <= hi) & (F.col("_upto") >= hi)))
+    bands = band_sums(counts, key, value, weight).where(
+        (F.col("_before") < hi) & (F.col("_before") + F.col("_inside") >= lo))
+    ranked = with_running_sum(counts, bands, key, value, weight, [F.asc(value)])
+    middle = ranked.where((F.col("_upto") >= lo) & (F.col("_upto") - F.col(weight) < hi))
     # one middle value, or two neighbours: their mean is the median
     return middle.groupBy(key).agg(
         ((F.min(value).cast(result_type) + F.max(value).cast(result_type)) / 2)
@@ -183,7 +183,8 @@ def value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def exact_medians(df: DataFrame, key: str, value: str, result_type: str = "decimal(38,6)") -> DataFrame:
     """Exact median of ``value`` per ``key`` over the rows of ``df``."""
-    return weighted_medians(value_counts(df, key, value), key, value, result_type=result_type)
+    counts = reliable_checkpoint(value_counts(df, key, value))
+    return weighted_medians(counts, key, value, result_type=result_type)
 
 
 def amount_outliers(spark: SparkSession, base_dir: str, factor: int = 100) -> DataFrame:
@@ -228,3 +229,36 @@ SELECT strftime(sale_date, '%Y-%m') AS year_month, count(*) AS all_rows,
        CAST(count(*) FILTER (WHERE NOT matched) AS DOUBLE) / count(*) AS lost_share,
        sum(amount) AS all_amount, sum(amount) FILTER (WHERE NOT matched) AS lost_amount
 FROM f GROUP BY 1"""
+
+
+def month_end_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each month's revenue had arrived when the month ended, per
+    distributor name. Of a line delivered several times the earliest delivery
+    counts; it is late if it came after the last day of its sale's month."""
+    line = F.struct("received_at", "sale_date", "distributor_code", "amount")
+    lines = (tables.sale_feed(spark, base_dir).groupBy("file_name", "line_no")
+             .agg(F.min_by(line, "received_at").alias("_line")).select("_line.*").where(F.col("sale_date").isNotNull()))
+    joined = attach_distributor(lines, tables.distributors(spark, base_dir))
+    late = F.col("received_at").cast("date") > F.last_day("sale_date")
+
+    def revenue(amount):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+
+    out = grouped_by_period(joined, ["distributor_name"], "month", [],
+                            [revenue(F.when(~late, F.col("amount"))).alias("month_end_revenue"),
+                             revenue(F.col("amount")).alias("final_revenue"),
+                             F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines")])
+    return out.withColumn("late_share", (F.col("late_lines") / F.col("lines")).cast("double"))
+
+
+MONTH_END_COMPLETENESS_SQL = """
+WITH first AS (SELECT * FROM sale_feed
+               QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY received_at) = 1),""" + lookup_cte("first") + """,
+m AS (SELECT *, received_at >= date_trunc('month', sale_date) + INTERVAL 1 MONTH AS late
+      FROM joined WHERE sale_date IS NOT NULL)
+SELECT distributor_name, strftime(sale_date, '%Y-%m') AS year_month,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT late), 0) AS DECIMAL(28,2)) AS month_end_revenue,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS final_revenue,
+       count(*) AS lines, count(*) FILTER (WHERE late) AS late_lines,
+       CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share
+FROM m GROUP BY 1, 2"""
