@@ -19,6 +19,7 @@ from distrilytics.operators.activity import active_days, calendar_active_days, d
 from distrilytics.operators.enrich import (DistributorLookup, attach_distributor, prepare_lookup)
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.schemas import SALE_COLUMNS
+from distrilytics.session import reliable_checkpoint
 from distrilytics.sources import tables
 
 TOP_N = 10
@@ -41,12 +42,11 @@ def build_new_customers_by_month(sales: DataFrame, lookup) -> DataFrame:
     """One row per (distributor_name, customer_id) and one column per month
     holding a first purchase, 1 in the customer's first month.
 
-    The months are discovered first by a cheap aggregate (earliest date per
-    customer), so the wide table is a plain projection of the long list,
-    which holds one row per (name, customer)."""
-    joined = attach_distributor(sales.select("distributor_code", "customer_id", "sale_date"), lookup)
-    months = cohorts.first_purchase_months(joined)
-    long = cohorts.new_customers(joined)
+    The long list, one row per (name, customer), is kept once: the months are
+    read from it and the wide table is a projection of it, so the sales are
+    scanned and joined a single time."""
+    long = reliable_checkpoint(build_new_customers(sales, lookup))
+    months = cohorts.months_of(long)
     return cohorts.presence_columns(long, ["distributor_name", "customer_id"], "year_month", months)
 
 

@@ -129,7 +129,7 @@ def test_general_pivot_equals_the_projection(spark, sf001):
     sales, lookup = _inputs(spark, sf001)
     joined = attach_distributor(sales.select("distributor_code", "customer_id", "sale_date"), lookup)
     long = cohorts.new_customers(joined)
-    months = cohorts.first_purchase_months(joined)
+    months = cohorts.months_of(long)
     keys = ["distributor_name", "customer_id"]
     wide = cohorts.presence_columns(long, keys, "year_month", months)
     pivot = cohorts.presence_pivot(long, keys, "year_month", months)
