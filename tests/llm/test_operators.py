@@ -261,6 +261,17 @@ def test_packing_puts_related_texts_together():
     assert sum(len(t) == 1 for t in together.values()) >= 4
 
 
+def test_related_texts_meet_from_all_partitions(spark):
+    """Each of eight partitions holds one invented text on each of ten subjects."""
+    names = ["copper", "violin", "glacier", "pepper", "harbour", "falcon", "marble", "engine", "orchid", "comet"]
+    texts = [" ".join(f"the {name} and {name} of {'abcdefgh'[part]}{j % 7}" for j in range(30)) for part in range(8) for name in names]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 8), "doc_id long, text string")
+    subjects = defaultdict(set)
+    for r in packing.pack_documents(docs, window=512).collect():
+        subjects[r.sequence_id].add(r.doc_id % 10)
+    assert sum(len(s) for s in subjects.values()) <= 2 * len(subjects)
+
+
 PAGES = [(1, "http://a.example/x", "<p>short</p>"), (2, None, None), (3, "https://b.example/ü?q=a b\r\nX: y", "é" * 70_000),
          (4, "http://c.example/", "z" * 1000), (9, "http://d.example/", "z" * 1000), (5, "no scheme", "z" * 999), (6, "x://y", "z" * 999),
          (7, "http://e.example/", "line\r\n\r\nWARC/1.1\r\n\r\n0\r\n\r\n" * 100), (None, "http://f.example/", "z" * 1000), (8, "", "")]
