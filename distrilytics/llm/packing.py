@@ -43,17 +43,18 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-def read_ranks(path: str | None = None) -> dict[bytes, int]:
+def read_vocabulary(path: str | None = None) -> tuple[dict[bytes, int], dict[str, int]]:
     """Token bytes and ids of a byte-level BPE file (by default that in
-    TOKENIZER_DIR), whose ids follow the order of the merges. The file writes
-    each byte as a printable character."""
+    TOKENIZER_DIR), whose ids follow the order of the merges, and the ids of
+    its added tokens, which stand for their whole string wherever a text has
+    it. The file writes each byte as a printable character."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = json.load(file)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in content["added_tokens"]}
-    return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    added = {t["content"]: t["id"] for t in content["added_tokens"]}
+    return {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}, added
 
 
 class Corpus(NamedTuple):
@@ -142,16 +143,17 @@ def pack(ids: list[np.ndarray], window: int = WINDOW, corpus: Corpus | None = No
                 following = next(queue, None)
 
 
-def _encoded(docs: DataFrame, vocabulary: dict[bytes, int], kind: type) -> DataFrame:
+def _encoded(docs: DataFrame, ranks: dict[bytes, int], added: dict[str, int], kind: type) -> DataFrame:
     """Every document's tokens, as the bytes of numbers of that kind."""
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, added))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoder = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        ranks, added = vocabulary.value
+        encoder = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
         for batch in slices(batches):
-            ids = [np.array([*encoder.encode_ordinary(text or ""), END_TOKEN], kind) for text in batch.column("text").to_pylist()]
+            ids = [np.array([*encoder.encode(text or "", allowed_special="all"), END_TOKEN], kind) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
                 names=["doc_id", "n_tokens", "ids"])
@@ -184,10 +186,10 @@ def _corpus(encoded: DataFrame, kind: type, n_vocabulary: int) -> Corpus:
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, window: int = WINDOW) -> DataFrame:
     """One row per piece: its document, where it starts there, its length and
     the checksum of its ids, and its place in a sequence."""
-    vocabulary = read_ranks(tokenizer_path)
-    n_vocabulary = max(END_TOKEN, *vocabulary.values()) + 1
+    ranks, added = read_vocabulary(tokenizer_path)
+    n_vocabulary = max(END_TOKEN, *ranks.values(), *added.values()) + 1
     kind = np.uint16 if n_vocabulary <= 1 << 16 else np.uint32
-    encoded = _encoded(docs, vocabulary, kind)
+    encoded = _encoded(docs, ranks, added, kind)
     shared = docs.sparkSession.sparkContext.broadcast(_corpus(encoded, kind, n_vocabulary))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

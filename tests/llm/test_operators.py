@@ -261,6 +261,17 @@ def test_packing_puts_related_texts_together():
     assert sum(len(t) == 1 for t in together.values()) >= 4
 
 
+def test_added_tokens_keep_their_ids(spark):
+    """Invented texts that quote the end mark of a language model."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one  <|endoftext|>  two", "<|endoftext|><|endoftext|>\n", "the mark <|endoftext| > is not whole"]
+    found = by_id(packing.pack_documents(documents(spark, texts)))
+    for i, text in enumerate(texts):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids + [1]
+        assert (found[i].doc_tokens, found[i].ids_crc32) == (len(ids), zlib.crc32(b"".join(x.to_bytes(4, "little") for x in ids)))
+
+
 def test_related_texts_meet_from_all_partitions(spark):
     """Each of eight partitions holds one invented text on each of ten subjects."""
     names = ["copper", "violin", "glacier", "pepper", "harbour", "falcon", "marble", "engine", "orchid", "comet"]
