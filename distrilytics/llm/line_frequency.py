@@ -1,8 +1,8 @@
 """Quality rules over single documents and over the lines documents share.
 
-A line (compared without regard to case or white space) that stands in many
-documents of one host is boilerplate: menus, notices, templates. Its words are
-taken out, and a document that loses most of its words is rejected.
+A line (compared without regard to case or white space) that stands in a large
+share of one host's documents is boilerplate: menus, notices, templates. It is
+taken out of the text, and a document that loses most of its words is rejected.
 
 Null text counts as empty and fails the base rules; documents without a host
 form one host. Repeated rows are judged alike.
@@ -20,29 +20,63 @@ from distrilytics.llm.arrays import Names, Texts, lists, mix, owner, shingles, s
 from distrilytics.llm.tables import attach, in_batches, shared_table
 
 MIN_WORDS = 50
-MAX_HOST_DOCUMENTS = 100
-"""A line in more different documents of a host than this is boilerplate."""
+MAX_HOST_PERCENT = 10
+"""A line in a larger share of a host's different documents is boilerplate,"""
+MAX_HOST_DOCUMENTS = 5
+"""unless it stands in no more of them than this."""
 MAX_REMOVED_PERCENT = 50
 """A document that loses a larger share of its words is rejected."""
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
-_SCHEMA = ("doc_id long, host string, copy long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, lines array<long>, line_words array<long>")
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words"]
 
 
-def _first_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the first occurrence of each key, and each item's group."""
-    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
-    return first, group
+class Lines:
+    """The lines of a batch that have a word."""
+
+    def __init__(self, texts: Texts):
+        self.word_starts, self.word_ends, self.first_words = texts.words()
+        breaks = np.flatnonzero(texts.data == 10)
+        starts = np.sort(np.concatenate([texts.offsets[:-1], breaks + 1]), kind="stable")
+        # A text that ends with a line break and the next text start at the same byte: the first is the empty line.
+        doc = np.repeat(np.arange(texts.n), texts.per_text(texts.data == 10) + 1)
+        ends = np.minimum(np.append(starts[1:], len(texts.data) + 1) - 1, texts.offsets[1:][doc])
+        last = np.append(doc[1:] != doc[:-1], True)
+        ends[last] = texts.offsets[1:][doc[last]]
+        number = np.arange(len(doc)) - np.searchsorted(doc, doc)
+        word_from, word_to = np.searchsorted(self.word_starts, starts), np.searchsorted(self.word_starts, ends)
+        full = word_to > word_from
+        self.starts, self.ends, self.doc, self.number = starts[full], ends[full], doc[full], number[full]
+        self.n_words = (word_to - word_from)[full]
+        self.names = Names(texts.names(lower=True).of(self.word_starts, self.word_ends)).of(word_from[full], word_to[full])
+
+
+def _line_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different lines of every document."""
+    for batch in slices(batches):
+        texts = Texts(batch.column("text"))
+        found = Lines(texts)
+        _, first = np.unique(found.names ^ mix(found.doc.astype(np.uint64)), return_index=True)
+        first.sort()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array(texts.names().of(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)),
+             lists(found.names[first].view(np.int64), np.searchsorted(found.doc[first], np.arange(texts.n + 1)))],
+            names=["host", "copy", "lines"])
+
+
+def _without(text: str, numbers: np.ndarray) -> str:
+    gone = set(numbers.tolist())
+    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = Texts(batch.column("text"))
         names = texts.names()
-        starts, ends, firsts = texts.words()
+        found = Lines(texts)
+        starts, ends, firsts = found.word_starts, found.word_ends, found.first_words
         doc = owner(firsts)
         salt = mix(np.arange(texts.n).astype(np.uint64))
 
@@ -54,25 +88,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in range(3):
             repeated[at + step] = True
 
-        breaks = np.flatnonzero(texts.data == 10)
-        line_starts = np.sort(np.concatenate([texts.offsets[:-1], breaks + 1]), kind="stable")
-        # A text that ends with a line break and the next text start at the same byte: the first is the empty line.
-        line_doc = np.repeat(np.arange(texts.n), texts.per_text(texts.data == 10) + 1)
-        line_ends = np.minimum(np.append(line_starts[1:], len(texts.data) + 1) - 1, texts.offsets[1:][line_doc])
-        last = np.append(line_doc[1:] != line_doc[:-1], True)
-        line_ends[last] = texts.offsets[1:][line_doc[last]]
-        word_from, word_to = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
-        full = word_to > word_from
-        line_starts, line_ends, line_doc, word_from, word_to = (
-            x[full] for x in (line_starts, line_ends, line_doc, word_from, word_to))
-        exact, _ = _first_of_each(names.of(line_starts, line_ends) ^ salt[line_doc])
-        duplicates = np.bincount(line_doc, minlength=texts.n) - np.bincount(line_doc[exact], minlength=texts.n)
+        exact = np.unique(names.of(found.starts, found.ends) ^ salt[found.doc], return_index=True)[1]
+        duplicates = np.bincount(found.doc, minlength=texts.n) - np.bincount(found.doc[exact], minlength=texts.n)
 
-        plain = Names(texts.names(lower=True).of(starts, ends)).of(word_from, word_to)
-        first, group = _first_of_each(plain ^ salt[line_doc])
-        words = np.bincount(group, word_to - word_from).astype(np.int64)
-        order = np.argsort(line_doc[first], kind="stable")
-        line_firsts = np.searchsorted(line_doc[first][order], np.arange(texts.n + 1))
+        of_host = batch.column("boilerplate")
+        bounds = of_host.offsets.to_numpy()
+        shared = of_host.values.to_numpy()[bounds[0]:bounds[-1]].view(np.uint64) ^ salt[owner(bounds)]
+        gone = np.isin(found.names ^ salt[found.doc], shared)
+        lost = np.bincount(found.doc[gone], found.n_words[gone], minlength=texts.n).astype(np.int64)
+        kept_text = batch.column("text").to_pylist()
+        gone_doc, gone_number = found.doc[gone], found.number[gone]
+        for i in np.flatnonzero(lost):
+            kept_text[i] = _without(kept_text[i], gone_number[slice(*np.searchsorted(gone_doc, [i, i + 1]))])
 
         def count(flags: np.ndarray) -> pa.Array:
             return pa.array(np.bincount(doc, flags[:len(doc)], minlength=texts.n).astype(np.int64))
@@ -82,36 +109,34 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.add.at(solid, ends, -1)
         in_word = np.cumsum(solid[:-1], dtype=np.int8).astype(bool)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), batch.column("host"),
-            pa.array(names.of(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)),
+            batch.column("doc_id"),
             pa.array(np.diff(firsts).astype(np.int64)),
             pa.array(texts.per_text(in_word & ((texts.data & 0xC0) != 0x80))),
             pa.array(texts.per_text(_SYMBOLS[texts.data])),
-            pa.array(duplicates), count(repeated),
-            lists(plain[first][order].view(np.int64), line_firsts), lists(words[order], line_firsts),
-        ], names=["doc_id", "host", "copy", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                  "lines", "line_words"])
+            pa.array(duplicates), count(repeated), pa.array(lost), pa.array(kept_text, pa.string()),
+        ], names=["doc_id", *_COUNTS, "kept_text"])
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_host_documents: int = MAX_HOST_DOCUMENTS,
-                    max_removed_percent: int = MAX_REMOVED_PERCENT) -> DataFrame:
-    """One row per document: the base counts, ``n_boilerplate_words`` (words
-    in lines above the host's limit) and whether it is kept.
+                    max_removed_percent: int = MAX_REMOVED_PERCENT, max_host_percent: int = MAX_HOST_PERCENT) -> DataFrame:
+    """One row per document: the base counts, whether it is kept,
+    ``n_boilerplate_words`` (words in lines above the host's limits) and
+    ``kept_text``, the text without those lines.
 
     A document copied word for word counts once for its lines, so copies alone
     don't make boilerplate; removing copies is the task of deduplication."""
-    rows = shared_table(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"), "text")
-                        .transform(in_batches, _features, _SCHEMA).withColumn("row", F.monotonically_increasing_id()))
-    lines = rows.select("row", "host", "copy", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
-        "row", "host", "copy", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-    frequent = shared_table(lines.select("host", "line", "copy").distinct().groupBy("host", "line")
-                            .agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") > max_host_documents))
-    lost = shared_table(attach(lines, frequent, ["host", "line"], "inner").groupBy("row")
-                        .agg(F.sum("words").alias("n_boilerplate_words")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"), "text")
+    rows = shared_table(texts.select("host", "text").transform(in_batches, _line_names, "host string, copy long, lines array<long>"))
+    hosts = shared_table(rows.select("host", "copy").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents")))
+    frequent = (rows.select("host", "copy", F.explode("lines").alias("line")).distinct().groupBy("host", "line")
+                .agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") > max_host_documents))
+    # A host has few such lines: its mean number of lines a document over the share, at most.
+    boilerplate = shared_table(attach(frequent, hosts, ["host"]).filter(100 * F.col("documents") > max_host_percent * F.col("host_documents"))
+                               .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
+    judged = (attach(texts, boilerplate, ["host"])
+              .select("doc_id", "text", F.coalesce("boilerplate", F.array().cast("array<long>")).alias("boilerplate"))
+              .transform(in_batches, _features, ", ".join(["doc_id long", *(f"{c} long" for c in _COUNTS), "kept_text string"])))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    removed = F.coalesce("n_boilerplate_words", F.lit(0))
-    return (attach(rows, lost, ["row"])
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    base_failed.alias("base_failed"),
-                    (~base_failed & (100 * removed <= max_removed_percent * F.col("n_words"))).alias("kept"),
-                    removed.alias("n_boilerplate_words")))
+    return judged.select("doc_id", *_COUNTS[:-1], base_failed.alias("base_failed"),
+                         (~base_failed & (100 * F.col("n_boilerplate_words") <= max_removed_percent * F.col("n_words"))).alias("kept"),
+                         "n_boilerplate_words", "kept_text")

@@ -31,8 +31,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Base counts of every document, and whether it passes the base rules and
-    keeps enough words outside its host's boilerplate lines."""
+    """Base counts of every document, its text without its host's boilerplate
+    lines, and whether it passes the base rules and keeps enough words."""
     return line_frequency.judge_documents(_documents(spark, tables))
 
 

@@ -55,6 +55,16 @@ def test_word_copies_count_once_for_their_lines(spark):
     assert all(r.kept for r in by_id(line_frequency.judge_documents(documents(spark, [text] * 30), max_host_documents=5)).values())
 
 
+def test_boilerplate_lines_leave_the_text(spark):
+    """An invented menu stands in all 20 documents of a small host, and in one document in 20 of a larger one."""
+    body = ["\n".join(" ".join(f"w{i}x{j}x{k}" for k in range(20)) for j in range(4)) for i in range(160)]
+    texts = [("Home  Contact\n" if i < 20 or i % 20 == 0 else "") + b + ("\n\nhome contact" if i < 20 else "") for i, b in enumerate(body)]
+    docs = documents(spark, texts).withColumn("source", F.when(F.col("doc_id") < 20, "small").otherwise("large"))
+    found = by_id(line_frequency.judge_documents(docs))
+    assert all(r.kept and r.kept_text == (body[i] + "\n" if i < 20 else texts[i]) for i, r in found.items())
+    assert [found[i].n_boilerplate_words for i in (0, 20)] == [4, 0]
+
+
 def covered(texts: list[bytes], n: int) -> list[set]:
     starts = defaultdict(list)
     for d, t in enumerate(texts):
