@@ -38,6 +38,7 @@ class Evidence:
     trigrams, one per word for prefix, suffix and each lexicon."""
 
     def __init__(self, column: pa.Array, lexicon: np.ndarray):
+        """``lexicon`` has the sorted names of the words in any lexicon."""
         texts = Texts(pc.utf8_lower(column))
         self.starts, self.ends, self.firsts = texts.words()
         data = np.concatenate([texts.data, np.full(4, 32, np.uint8)]).astype(np.uint32)
@@ -58,9 +59,8 @@ class Evidence:
                                 | np.where(size > 2, data[self.ends - 3], 0))
         self.names = texts.names().of(self.starts, self.ends)
         if len(lexicon):
-            place = np.minimum(np.searchsorted(lexicon["name"], self.names), len(lexicon) - 1)
-            known = lexicon["name"][place] == self.names
-            self.lexicons = np.where(known, lexicon["languages"][place], 0)
+            place = np.minimum(np.searchsorted(lexicon, self.names), len(lexicon) - 1)
+            self.lexicons = np.where(lexicon[place] == self.names, place + 1, 0)
         else:
             self.lexicons = np.zeros(len(self.names), np.int64)
 
@@ -131,9 +131,9 @@ def fit(texts: list[str], languages: list[str]) -> dict:
     rng = np.random.default_rng(0)
     pieces = [pieces[i] for i in rng.permutation(len(pieces))]
     column = pa.array([p[0] for p in pieces], pa.string())
-    words = Evidence(column, np.zeros(0))
+    words = Evidence(column, np.zeros(0, np.uint64))
     label = np.array([p[1] for p in pieces], np.int64)[owner(words.firsts)]
-    lexicon = _lexicon(words.names, label, k)
+    lexicon, member = _lexicon(words.names, label, k)
     words = Evidence(column, lexicon)
     line_words = np.diff(words.firsts)
     lengths = np.add.reduceat(line_words, np.arange(0, len(line_words), _LINES_A_SEQUENCE))
@@ -147,8 +147,7 @@ def fit(texts: list[str], languages: list[str]) -> dict:
     sizes = {"bigrams": 1 << 16, "trigrams": 1 << _BITS, "prefixes": 1 << _BITS, "suffixes": 1 << _BITS}
     model = {"languages": names, "lexicon": lexicon} | {f: np.zeros((n, k), np.float32) for f, n in sizes.items()}
     in_lexicons = np.zeros((k, k))
-    member = (np.arange(1 << k)[:, None] >> np.arange(k)) & 1 if k <= 16 else None
-    model["lexicons"] = np.zeros((1 << k if member is not None else 1, k), np.float32)
+    model["lexicons"] = np.zeros(member.shape, np.float32)
     moves = np.zeros((k, k))
     squares = {f: np.full((n, k), 1e-6) for f, n in sizes.items()} | {"lexicons": np.full((k, k), 1e-6), "moves": np.full((k, k), 1e-6)}
     by_byte = np.diff(np.append(words.first_byte, len(words.bigrams)))
@@ -165,21 +164,25 @@ def fit(texts: list[str], languages: list[str]) -> dict:
                                ("prefixes", words.prefixes, miss), ("suffixes", words.suffixes, miss)):
             gradient = np.stack([np.bincount(ids, values[:, j], sizes[f]) for j in range(k)], 1)
             climb(f, model[f], gradient - 0.01 * model[f])
-        if member is not None:
-            climb("lexicons", in_lexicons, member[words.lexicons].T @ miss - 0.01 * in_lexicons)
-            model["lexicons"][:] = member @ in_lexicons
+        by_word = np.stack([np.bincount(words.lexicons, miss[:, j], len(member)) for j in range(k)], 1)
+        climb("lexicons", in_lexicons, member.T @ by_word - 0.01 * in_lexicons)
+        model["lexicons"][:] = member @ in_lexicons
         climb("moves", moves, counted - expected - 0.01 * moves)
     return model | {"transition": np.exp(moves - moves.max())}
 
 
-def _lexicon(names: np.ndarray, label: np.ndarray, k: int) -> np.ndarray:
-    """Sorted word names with a bit for each language that often uses them."""
-    bits: dict[int, int] = {}
-    for j in range(min(k, 16)):
+def _lexicon(names: np.ndarray, label: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted names of all frequent words, and 1 for each language that often
+    uses them; the first row is for words in no lexicon."""
+    frequent = []
+    for j in range(k):
         word, times = np.unique(names[label == j], return_counts=True)
-        for w in word[np.argsort(-times, kind="stable")[:LEXICON_WORDS]]:
-            bits[int(w)] = bits.get(int(w), 0) | 1 << j
-    return np.array(sorted(bits.items()), [("name", np.uint64), ("languages", np.int64)])
+        frequent.append(word[np.argsort(-times, kind="stable")[:LEXICON_WORDS]])
+    lexicon = np.unique(np.concatenate(frequent))
+    member = np.zeros((len(lexicon) + 1, k), np.float32)
+    for j, words in enumerate(frequent):
+        member[np.searchsorted(lexicon, words) + 1, j] = 1
+    return lexicon, member
 
 
 def learning_sample(labelled: DataFrame) -> tuple[list[str], list[str]]:
@@ -187,7 +190,8 @@ def learning_sample(labelled: DataFrame) -> tuple[list[str], list[str]]:
     chosen by a hash of the text, so every run learns from the same texts."""
     usable = labelled.filter("lang is not null and text rlike '\\\\p{L}'").filter(
         F.octet_length("text") <= MAX_LEARNING_BYTES)
-    share = {r["lang"]: MAX_DOCUMENTS_PER_LANGUAGE / r["count"] for r in usable.groupBy("lang").count().collect()}
+    texts = usable.select("lang", F.xxhash64("text").alias("text_key")).distinct().groupBy("lang").count()
+    share = {r["lang"]: MAX_DOCUMENTS_PER_LANGUAGE / r["count"] for r in texts.collect()}
     if not share:
         return [], []
     limit = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]

@@ -361,6 +361,22 @@ def test_languages_on_held_out_texts(spark, sf01):
     assert {r.lang for r in longest} == {"en", "de"} and sum(r.n_words for r in longest) > 0.9 * sum(r.n_words for r in runs)
 
 
+def test_more_than_sixteen_languages():
+    """Invented languages, each with words of its own."""
+    names = [f"l{i:02}" for i in range(20)]
+    texts = [" ".join(f"{chr(97 + i)}{chr(97 + (i * j) % 26)}{'aeiou'[j % 5]}" for j in range(40)) for i in range(20)]
+    model = language.fit(texts * 2, names * 2)
+    words = language.Evidence(language.pa.array(texts), model["lexicon"])
+    best = words.scores(model).argmax(1).reshape(20, 40)
+    assert all((row == i).mean() > 0.9 for i, row in enumerate(best))
+
+
+def test_copies_do_not_thin_out_a_language(spark):
+    texts = ["the same text again"] * 50_000 + [f"text number {i}" for i in range(20)]
+    rows = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    assert len(language.learning_sample(rows)[0]) == 21
+
+
 def test_languages_of_odd_rows(spark, odd_texts):
     model = language.fit(["the stone of the river\nand the moon"] * 3, ["en"] * 3)
     found = by_id(language.label_documents(documents(spark, odd_texts), model))
