@@ -51,17 +51,39 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(rest, r"/(?=$|\?)", "")))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments carried out."""
+    def step(done: Column, segment: Column) -> Column:
+        return (F.when(segment == ".", done).when(segment == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                .otherwise(F.concat(done, F.array(segment))))
+
+    segments = F.split(F.regexp_replace(F.substring(path, 2, 1 << 30), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    carried_out = F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/"))
+    return F.when(path.contains("/."), carried_out).otherwise(path)
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The absolute url of a link on the page ``url``; null if there is none,
+    as for an empty link or one to a mail address."""
+    site = F.regexp_extract(url, "^[^:/?#]*://[^/?#]*", 0)
+    path = F.regexp_extract(url, "^[^:/?#]*://[^/?#]*([^?#]*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "^.*/", 0))
+    whole = (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+             .when((link == "") | (site == "") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+             .when(link.startswith("//"), F.concat(F.regexp_extract(url, "^[^:]*:", 0), link))
+             .when(link.startswith("/"), F.concat(site, link))
+             .when(link.startswith("?"), F.concat(site, path, link))
+             .when(link.startswith("#"), F.concat(F.regexp_extract(url, "^[^#]*", 0), link))
+             .otherwise(F.concat(site, folder, link)))
+    parts = "^([^:/?#]*://[^/?#]*)([^?#]*)((?s).*)$"
+    return F.concat(F.regexp_extract(whole, parts, 1), _without_dots(F.regexp_extract(whole, parts, 2)), F.regexp_extract(whole, parts, 3))
+
+
 def _target(html: Column, url: Column) -> Column:
     """The absolute url that a page redirects to or names as canonical."""
     canonical = F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), r"""(?i)href\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), r"""(?i)url\s*=\s*["']?([^"'\s>]+)""", 1)
-
-    def absolute(link: Column) -> Column:
-        return (F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
-                .when(link.startswith("//"), F.concat(F.regexp_extract(url, "^[^:]*:", 0), link))
-                .when(link.startswith("/"), F.concat(F.regexp_extract(url, "^[^:]*://[^/?#]*", 0), link)))
-
-    return F.array_compact(F.array(absolute(canonical), absolute(refresh)))
+    return F.array_compact(F.array(resolved(canonical, url), resolved(refresh, url)))
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -361,6 +361,26 @@ def test_languages_on_held_out_texts(spark, sf01):
     assert {r.lang for r in longest} == {"en", "de"} and sum(r.n_words for r in longest) > 0.9 * sum(r.n_words for r in runs)
 
 
+def test_links_resolve_against_their_page(spark):
+    page = "http://a.example/b/c/d?q=/x/y#f"
+    links = {"g": "/b/c/g", "./g?y=1/../2": "/b/c/g?y=1/../2", "../g/": "/b/g/", "../../../g": "/g", "..": "/b/", ".": "/b/c/", "?id=3": "/b/c/d?id=3",
+             "#s": "/b/c/d?q=/x/y#s", "/e/./f/../g": "/e/g", "g.html#s": "/b/c/g.html#s", ".g/..h": "/b/c/.g/..h"}
+    whole = {link: "http://a.example" + path for link, path in links.items()} | {
+        "//h.example/../k": "http://h.example/k", "ftp://h.example": "ftp://h.example", "mailto:x@a.example": None, "": None}
+    rows = spark.createDataFrame([(page, link) for link in whole] + [("http://a.example", "g"), (None, "g")], "url string, link string")
+    found = rows.select("url", "link", url_rules.resolved(F.col("link"), F.col("url")).alias("to")).collect()
+    assert {r.link: r.to for r in found if r.url == page} == whole
+    assert [r.to for r in found if r.url != page] == ["http://a.example/g", None]
+
+
+def test_aliases_through_relative_links(spark):
+    """Invented pages that lead to a blocked folder."""
+    pages = [(1, "http://x.net/fr/a", '<link rel=canonical href="../es/1">'), (2, "http://x.net/es", '<meta http-equiv=refresh content="0; url=es/2">'),
+             (3, "http://x.net/fr/b", '<link rel=canonical href="c">')]
+    found = url_rules.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_more_than_sixteen_languages():
     """Invented languages, each with words of its own."""
     names = [f"l{i:02}" for i in range(20)]
