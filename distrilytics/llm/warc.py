@@ -14,10 +14,11 @@ says why and its payload is null.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -109,8 +110,9 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
 
 
 def _parse(content: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
-    """Header fields (names in lower case) and block of each record of a file."""
-    content = zlib.decompressobj(31).decompress(content) if content[:2] == b"\x1f\x8b" else content
+    """Header fields (names in lower case) and block of each record of a file,
+    which may be compressed as a whole or record by record."""
+    content = gzip.GzipFile(fileobj=io.BytesIO(content)).read() if content[:2] == b"\x1f\x8b" else content
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)

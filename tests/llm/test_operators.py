@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import re
@@ -316,6 +317,15 @@ def test_payloads_come_back_from_archives(spark, scratch):
     assert {r.page_id: r.payload for r in warc.read_archives(spark, path).collect()} == {p: h or "" for p, _, h in PAGES[:4]}
 
 
+def test_archives_compressed_record_by_record(spark, scratch):
+    """Invented pages, each a gzip member of its own."""
+    path = os.path.join(scratch, "members.warc.gz")
+    records = [r for i in range(5) for r in warc._records_of(i, "http://a.example/", f"page {i}", None, False, 10_000)]
+    with open(path, "wb") as file:
+        file.writelines(gzip.compress(r.replace(b"WARC-Payload-Digest: sha1:None\r\n", b"") + b"\r\n\r\n") for r in records)
+    assert {r.page_id: r.payload for r in warc.read_archives(spark, path).collect()} == {i: f"page {i}" for i in range(5)}
+
+
 def test_damaged_messages_are_reported():
     assert warc.unchunked(b"3;x=1\r\nabc\r\n0\r\n\r\n") == b"abc"
     assert warc.unchunked(warc.chunked(b"q" * 40_000)) == b"q" * 40_000
