@@ -1,4 +1,4 @@
-"""Exact set-similarity join of documents on word shingles.
+"""Set-similarity join of documents on word shingles.
 
 Two documents link when the shingles they share are at least a given share of
 those that either has; the result is each document's component over the links.
@@ -17,9 +17,10 @@ the common set, and only sets that share an unusual shingle need another look.
 Large clusters are split into blocks whose pairs are separate groups.
 
 Equal sets are one node. Null or empty texts, and texts without a word, have
-an empty set and link with nothing; below threshold 0.9, parts without any
-shingle are skipped, which can lose links of sets with a handful of shingles
-(see ``least_in_part``).
+an empty set and link with nothing. Below threshold 0.9, parts with too few
+shingles are skipped. A short set with such a part is also listed under single
+shingles, so it loses no link; of long sets, whose many parts would all have
+to fail, a link can be lost by chance (see ``least_in_part``).
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ from distrilytics.llm.tables import attach, in_batches, shared_table
 
 CLUSTER_SETS = 1024
 """Sets of a block; two blocks are compared in one group."""
+SHORT_PARTS = 16
+"""Sets with fewer parts than this are short."""
 _DOC = ["doc_id", "text_key"]
 _SEEN_SETS = 1_000_000
 
@@ -58,9 +61,9 @@ def least_in_part(parts: int, percent: int) -> int:
     """Shingles a part needs to be indexed. From threshold 0.9 on, parts are
     well filled and all count. Below it, short parts would join documents that
     merely quote the same words; of many parts, about a third stay equal even
-    in sets at the threshold, so leaving out the short ones loses a link less
-    than once in a million."""
-    return 0 if percent >= 90 else 3 if parts >= 32 else 2 if parts >= 16 else 1
+    in sets at the threshold, so one of those is nearly always long enough.
+    With fewer than ``SHORT_PARTS`` parts, only empty ones are left out."""
+    return 0 if percent >= 90 else 3 if parts >= 32 else 2 if parts >= SHORT_PARTS else 1
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -72,7 +75,12 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 
 
 def part_names(members: np.ndarray, percent: int) -> np.ndarray:
-    """Names of the parts of a set, as a set of its class and of the next."""
+    """Names of the parts of a set, as a set of its class and of the next.
+
+    If the only equal parts of two short sets are empty, both sets have an empty
+    part. Such sets also give their first shingles in the order of the hash,
+    one more than a linked set can lack, so that two linked ones share one."""
+    lacking = len(members) * (100 - percent) // 100
     level = size_class(len(members), percent)
     spread, out = mix(members), []
     for scheme in (level, level + 1):
@@ -85,6 +93,8 @@ def part_names(members: np.ndarray, percent: int) -> np.ndarray:
         held = np.bincount(part.astype(np.int64), minlength=n)
         part = np.flatnonzero(held >= least_in_part(n, percent)).astype(np.uint64)
         out.append(mix(sums[part] + mix(part + U(scheme << 32))))
+        if n < SHORT_PARTS and len(part) < n:
+            out.append(mix(spread[:lacking + 1] + mix(np.array([n + (scheme << 32)], np.uint64))))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 

@@ -204,6 +204,19 @@ def test_sets_far_from_the_common_set_still_link():
         assert len(set(zip(root, found.tolist()))) == len(set(root)) == len(set(found.tolist()))
 
 
+def test_short_sets_at_the_threshold_are_candidates():
+    import numpy as np
+    rng = np.random.default_rng(3)
+    for size in (5, 6, 8, 10, 12, 15, 20, 30, 45):
+        for _ in range(1500):
+            large = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            changed = rng.integers(0, size // 9 + 1)  # replaced shingles; the rest of the difference is left out
+            small = np.sort(np.append(rng.permutation(large)[:-(-8 * (size + changed) // 10)], rng.integers(0, 2**64, changed, np.uint64)))
+            shared = len(np.intersect1d(large, small))
+            assert 10 * shared >= 8 * (len(large) + len(small) - shared)
+            assert np.intersect1d(*(jaccard_join.part_names(x, 80) for x in (large, small))).size, size
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200), (-5, 139)]
     found = {r.node: r.root for r in components.component_roots(spark.createDataFrame(edges, "a long, b long")).collect()}
