@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from distrilytics.llm.arrays import Texts, U, lists, mix, shingles, slices
 from distrilytics.llm.components import component_roots
@@ -216,9 +216,10 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     rows = shared_table(keyed.transform(in_batches,
         _index(words, percent), "doc_id long, text_key long, n_shingles long, node long, parts array<long>"))
-    lists_of = Window.partitionBy("part")
-    met = (rows.select("node", F.explode("parts").alias("part")).withColumn("first", F.min("node").over(lists_of))
-           .filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    indexed = rows.select("node", F.explode("parts").alias("part"))
+    firsts = shared_table(indexed.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+                          .filter("first != last").select("part", "first"))
+    met = attach(indexed, firsts, ["part"], "inner").filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
     clusters = shared_table(component_roots(met).withColumnRenamed("root", "cluster"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / CLUSTER_SETS).cast("int").alias("blocks"))
     one = attach(rows.select(*_DOC, "node"), clusters, ["node"], "inner").groupBy("node", "cluster").agg(
