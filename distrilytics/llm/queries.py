@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from distrilytics.llm import (exact_dedup, jaccard_join, language, line_frequency, packing, piece_codes, repeated_bytes,
-                              token_counts, url_rules, warc)
+from distrilytics.llm import (exact_dedup, jaccard_join, language, line_frequency, packing, piece_codes, quality_ranking,
+                              repeated_bytes, token_counts, url_rules, warc, whitening)
+from distrilytics.llm.tables import shared_table
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -77,3 +78,27 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2048."""
     return packing.pack_documents(_documents(spark, tables))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of four fifths
+    of the documents; ``held_out`` marks the rest."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    measured = shared_table(quality_ranking.measure_documents(_documents(spark, tables).select("doc_id", "text"))
+                            .select("row.doc_id", "measures"))
+    labels = spark.read.parquet(f"{tables}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    ranking = quality_ranking.fit(*quality_ranking.learning_sample(measured.filter(~held_out).join(labels, "doc_id")))
+    score = ranking.score(F.col("measures")) if ranking else F.lit(0.5)
+    return measured.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= quality_ranking.CUT).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first whitened components of every usable embedding, one row each."""
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
+    found, model, error = whitening.whiten(rows, "embedding")
+    shares = list(model.variances[:whitening.COMPONENTS] / model.total_variance) if model and model.total_variance else []
+    return found.select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else None).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, map(float, shares))).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"))
