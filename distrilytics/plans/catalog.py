@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from distrilytics.plans import (anomalies, communities, customers, distributors, estimates, feed, forecast, jobs,
+from distrilytics.plans import (all_reports, anomalies, communities, customers, distributors, estimates, feed, forecast, jobs,
                                 loading, quality, reports, repurchase, segments, sellers, storage)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -54,6 +54,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_customers_yearly": customers.top_customers_yearly,
     "new_customer_first_month_revenue": customers.new_customer_first_month_revenue,
     "returning_customer_share": customers.returning_customer_share,
+    "distributor_customer_overlap": distributors.distributor_customer_overlap,
     "distributor_year_summary": distributors.distributor_year_summary,
     "idle_day_streaks": distributors.idle_day_streaks,
     "customer_purchase_gaps": customers.customer_purchase_gaps,
@@ -76,6 +77,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "feed_redeliveries": feed.feed_redeliveries,
     "feed_hourly_arrivals": feed.feed_hourly_arrivals,
     "streaming_daily_revenue_with_cutoff": feed.streaming_daily_revenue_with_cutoff,
+    "closed_daily_revenue": feed.closed_daily_revenue,
+    "live_reports_job": feed.live_reports_job,
+    "files_to_reports_job": all_reports.files_to_reports_job,
     "streaming_unmatched_codes": feed.streaming_unmatched_codes,
     "approx_distinct_customers": estimates.approx_distinct_customers,
     "approx_amount_quantiles": estimates.approx_amount_quantiles,

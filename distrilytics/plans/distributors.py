@@ -9,6 +9,7 @@ from distrilytics.functions.periods import grouped_by_period, month_index_of_lab
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.plans.reports import _inputs
+from distrilytics.session import reliable_checkpoint
 from distrilytics.sources import tables
 
 _SALE_COLS = ["distributor_code", "customer_id", "seller_name", "sale_date", "quantity", "amount"]
@@ -171,3 +172,36 @@ SELECT distributor_code, year_month,
                      day(last_day(min(sale_date))) - day(max(sale_date))) AS INTEGER) AS longest_idle_run,
        CAST(day(last_day(min(sale_date))) - count(*) AS INTEGER) AS idle_days
 FROM g GROUP BY ALL"""
+
+
+def distributor_customer_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers that every two distributor names share, and their share of
+    the customers of either.
+
+    A customer is reduced to the sorted list of its names, and customers with
+    the same list are counted together, so pairs are made once per different
+    list and the sales are never joined with themselves."""
+    sales, lookup = _inputs(spark, base_dir)
+    named = attach_distributor(sales.select("distributor_code", "customer_id").where("customer_id is not null").distinct(), lookup)
+    lists = (named.where("distributor_name is not null").groupBy("customer_id")
+             .agg(F.array_sort(F.collect_set("distributor_name")).alias("names")))
+    lists = reliable_checkpoint(lists.groupBy("names").agg(F.count(F.lit(1)).alias("customers")))
+    totals = lists.select(F.explode("names").alias("name"), "customers").groupBy("name").agg(F.sum("customers").alias("total"))
+    pairs = (lists.select("names", "customers", F.posexplode("names").alias("at", "name_a"))
+             .select("name_a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("name_b"), "customers")
+             .groupBy("name_a", "name_b").agg(F.sum("customers").alias("shared_customers")))
+    a = totals.select(F.col("name").alias("name_a"), F.col("total").alias("customers_a"))
+    b = totals.select(F.col("name").alias("name_b"), F.col("total").alias("customers_b"))
+    either = F.col("customers_a") + F.col("customers_b") - F.col("shared_customers")
+    return pairs.join(a, "name_a").join(b, "name_b").select(
+        "name_a", "name_b", "shared_customers", "customers_a", "customers_b", (F.col("shared_customers") / either).alias("overlap"))
+
+
+DISTRIBUTOR_CUSTOMER_OVERLAP_SQL = "WITH" + LOOKUP_CTE + """,
+j AS (SELECT DISTINCT customer_id, distributor_name AS n FROM joined WHERE customer_id IS NOT NULL AND distributor_name IS NOT NULL),
+t AS (SELECT n, count(*) AS k FROM j GROUP BY n),
+p AS (SELECT a.n AS name_a, b.n AS name_b, count(*) AS shared_customers
+      FROM j a JOIN j b ON a.customer_id = b.customer_id AND a.n < b.n GROUP BY 1, 2)
+SELECT name_a, name_b, shared_customers, ta.k AS customers_a, tb.k AS customers_b,
+       shared_customers / CAST(ta.k + tb.k - shared_customers AS DOUBLE) AS overlap
+FROM p JOIN t ta ON ta.n = name_a JOIN t tb ON tb.n = name_b"""

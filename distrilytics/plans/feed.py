@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from distrilytics import session
-from distrilytics.streaming import feed as live
+from distrilytics.plans import all_reports
+from distrilytics.streaming import feed as live, live_reports
 from distrilytics.plans.oracle import lookup_cte
 from distrilytics.sources import tables
 
@@ -155,6 +156,24 @@ def streaming_daily_revenue_with_cutoff(spark: SparkSession, base_dir: str) -> D
     return spark.read.parquet(result)
 
 
+def closed_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final revenue per distributor code and day, each day given out once,
+    when it closes a week after it. Later lines change no row given out."""
+    folders = run_folders(spark, "closed_daily_revenue")
+    table = folders.output + "/closed_days"
+    _wait(live.give_out_closed_days(spark, tables.table_path(base_dir, "sale_feed"), table, folders.state + "/closed_days"))
+    return spark.read.schema(live.CLOSED_DAYS).parquet(table)
+
+
+def live_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All five reports kept current from the feed; readers see one complete
+    version of them at a time."""
+    folders = run_folders(spark, "live_reports")
+    sale_table, table = _ingest(spark, base_dir, folders), folders.output + "/reports"
+    _wait(live_reports.maintain_reports(spark, sale_table, tables.distributors(spark, base_dir), table, folders.state + "/reports"))
+    return live_reports.read_reports(spark, table)
+
+
 def streaming_unmatched_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of first arrival: lines, and lines and amount whose code
     matches no distributor."""
@@ -210,6 +229,12 @@ SELECT distributor_code, sale_date,
        count(*) FILTER (WHERE received_at >= CAST(sale_date + 8 AS TIMESTAMP)) AS late_lines
 FROM first WHERE sale_date IS NOT NULL GROUP BY ALL"""
 
+CLOSED_DAILY_REVENUE_SQL = "WITH" + _FIRST_DELIVERIES + """
+SELECT distributor_code, sale_date, sum(amount) AS revenue, count(*) AS on_time_lines
+FROM first WHERE received_at < CAST(sale_date + 8 AS TIMESTAMP)
+  AND CAST(sale_date + 8 AS TIMESTAMP) <= (SELECT max(received_at) FROM sale_feed)
+GROUP BY ALL"""
+
 _FEED_JOINED = "WITH" + _FIRST_DELIVERIES + "," + lookup_cte("first")
 
 STREAMING_SELLING_DAYS_SQL = _FEED_JOINED + """,
@@ -237,3 +262,7 @@ f AS (SELECT *, EXISTS (SELECT 1 FROM lookup l WHERE l.code_value = first.distri
 SELECT CAST(received_at AS DATE) AS received_date, count(*) AS lines,
        count(*) FILTER (WHERE NOT matched) AS unmatched_lines, sum(amount) FILTER (WHERE NOT matched) AS unmatched_amount
 FROM f GROUP BY 1"""
+
+# The first deliveries take the place of the sales.
+LIVE_REPORTS_JOB_SQL = ("WITH" + _FIRST_DELIVERIES + ", sale_facts AS (SELECT * FROM first)"
+                        + all_reports.ALL_REPORTS_SQL)

@@ -80,7 +80,8 @@ def sale_csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables of one run of a job."""
     return f"{session.output_root(spark)}/{job}/{session.unique_suffix()}"
 
 
@@ -89,7 +90,7 @@ def load_sale_files(spark: SparkSession, base_dir: str, target: str | None = Non
     rejecting each file whole; rejected files go to the table beside the
     target with their first failing line, and the first ones are printed.
     Returns the rows of the target table."""
-    target = target or _run_folder(spark, "load_sale_files") + "/sale_table"
+    target = target or run_folder(spark, "load_sale_files") + "/sale_table"
     checked = delimited.check_sale_records(tables.sale_csv_lines(spark, base_dir))
     loaded, rejected = load_files(checked, SALE_LOAD_COLUMNS, target)
     rejected.orderBy("file_name").show(truncate=False)
@@ -99,7 +100,7 @@ def load_sale_files(spark: SparkSession, base_dir: str, target: str | None = Non
 def load_distributor_file(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load the delivered distributor file, all or nothing, keeping codes and
     names exactly as written. Returns the rows of the target table."""
-    target = target or _run_folder(spark, "load_distributor_file") + "/distributor_table"
+    target = target or run_folder(spark, "load_distributor_file") + "/distributor_table"
     checked = delimited.check_distributor_records(tables.distributor_csv_lines(spark, base_dir))
     loaded, rejected = load_files(checked, DISTRIBUTOR_LOAD_COLUMNS, target)
     rejected.orderBy("file_name").show(truncate=False)

@@ -9,12 +9,15 @@ shared storage:
   write; defaults to a folder inside ``spark.sql.warehouse.dir``;
 * ``spark.distrilytics.jdbc.url`` (plus ``.user``, ``.password``,
   ``.driver``): database the jobs write tables to. Without it, tables are
-  written to the Spark catalog.
+  written to the Spark catalog;
+* ``spark.distrilytics.jdbc.slices``: parallel reads of a database's sale table.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +85,25 @@ def unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, in any store."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
+
+
+@contextmanager
+def read_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a Parquet copy in shared storage, for as long as the block
+    runs: its source is read once, and each use reads the columns it needs."""
+    spark = df.sparkSession
+    path = f"{state_root(spark)}/read_once/{unique_suffix()}"
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_folder(spark, path)
+
+
 EMBEDDED_DATABASE = ("jdbc:derby:memory:distrilytics;create=true",
                      {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 """Derby bundled with Spark, running inside the JVM. It is only visible to

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from distrilytics.sources.files import check_mode
 
@@ -60,3 +60,35 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return spark.read.jdbc(url=url, table=table, column=partition_column,
                            lowerBound=int(lower_bound), upperBound=int(upper_bound),
                            numPartitions=num_partitions, properties=props)
+
+
+def balanced_bounds(spark: SparkSession, url: str, table: str, column: str, slices: int,
+                    properties: dict | None = None, quote: str = '"') -> list:
+    """At most ``slices - 1`` values that cut ``column`` into ranges of about
+    equally many rows.
+
+    The database counts the rows of each value, so the column should have a
+    bounded number of them, as a date has; only the cuts reach the driver."""
+    name = f"{quote}{column}{quote}"
+    query = f"(SELECT {name} AS cut_value, COUNT(*) AS value_rows FROM {table} WHERE {name} IS NOT NULL GROUP BY {name}) counts"
+    counts = spark.read.jdbc(url=url, table=query, properties=dict(properties or {}))
+    before = F.sum("value_rows").over(Window.orderBy("cut_value")) - F.col("value_rows")
+    total = F.sum("value_rows").over(Window.partitionBy())
+    cuts = (counts.select("cut_value", F.floor(before * slices / total).alias("slice"))
+            .groupBy("slice").agg(F.min("cut_value").alias("cut")).orderBy("slice").collect())
+    return [r["cut"] for r in cuts[1:]]
+
+
+def read_balanced(spark: SparkSession, url: str, table: str, column: str, slices: int, properties: dict | None = None,
+                  fetch_size: int = 10_000, quote: str = '"') -> DataFrame:
+    """A whole table in up to ``slices`` parallel reads of about equal size,
+    each a range of ``column``; the first also takes the rows without a value."""
+    props = {**(properties or {}), "fetchsize": str(fetch_size)}
+    cuts = balanced_bounds(spark, url, table, column, slices, properties, quote) if slices > 1 else []
+    if not cuts:
+        return spark.read.jdbc(url=url, table=table, properties=props)
+    name = f"{quote}{column}{quote}"
+    values = [str(c) if isinstance(c, (int, float)) else f"'{c}'" for c in cuts]
+    ranges = [f"{name} >= {a} AND {name} < {b}" for a, b in zip(values, values[1:])]
+    return spark.read.jdbc(url=url, table=table, properties=props, predicates=[
+        f"{name} < {values[0]} OR {name} IS NULL", *ranges, f"{name} >= {values[-1]}"])

@@ -31,6 +31,7 @@ from distrilytics.operators import ranking
 from distrilytics.operators.enrich import KEY, attach_distributor, prepare_lookup
 
 LATE_AFTER_DAYS = 7
+CLOSED_DAYS = "distributor_code int, sale_date date, revenue decimal(28,2), on_time_lines bigint"
 
 # Python code that runs in tasks is shipped by value, so executors need
 # pandas but not this package.
@@ -125,9 +126,12 @@ def ingest_feed(spark: SparkSession, source: str, table: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def read_sale_table(spark: SparkSession, table: str) -> DataFrame:
+def read_sale_table(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ingested sale table as a stream of its new rows."""
-    return spark.readStream.schema(schemas.FEED).parquet(table)
+    reader = spark.readStream.schema(schemas.FEED)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(table)
 
 
 def ensure_table(spark: SparkSession, table: str) -> None:
@@ -249,6 +253,44 @@ def daily_revenue_stream(sales: DataFrame, days: int = LATE_AFTER_DAYS) -> DataF
                  F.max("received_at").alias("_seen")))
 
 
+def _instant(micros: F.Column) -> F.Column:
+    """A timestamp for a watermark, from microseconds of wall-clock time; it
+    doesn't depend on the session's time zone."""
+    return F.timestamp_micros(micros)
+
+
+def closed_days_stream(feed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """On-time revenue of each distributor code and day, given out once, when
+    the stream has passed the midnight that closes the day.
+
+    The closing time is the event time, but the latest arrival of any line,
+    repeated deliveries included, must be the watermark. So the arrivals take
+    part as rows without a line, and have a watermark of their own: of several,
+    Spark follows the earliest, and closings lie after the arrivals. When it
+    passes a day's closing, the day's row is final: Spark emits it and drops its
+    state. A line that first comes after its day's closing counts nowhere."""
+    day_micros = 86_400_000_000
+    closing = F.unix_date("sale_date").cast("long") * day_micros + (days + 1) * day_micros
+    arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
+    lines = (first_deliveries(feed).where(F.col("sale_date").isNotNull() & (arrival < closing))
+             .select("distributor_code", "sale_date", "amount", F.lit(1).alias("line"), _instant(closing).alias("closes_at")))
+    arrivals = feed.select(*[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns[:-1]],
+                           _instant(arrival).alias("closes_at"))
+    return (lines.union(arrivals).withWatermark("closes_at", "0 seconds").union(arrivals.withWatermark("closes_at", "0 seconds"))
+            .groupBy("distributor_code", "sale_date", "closes_at")
+            .agg(F.sum("amount").alias("revenue"), F.count("line").alias("on_time_lines"))
+            .where("on_time_lines > 0").select("distributor_code", "sale_date", "revenue", "on_time_lines"))
+
+
+def give_out_closed_days(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each day of the feed at ``source`` to ``table`` when it closes.
+    The file sink commits a batch's days with the batch, so a restart neither
+    loses nor repeats one."""
+    return (closed_days_stream(read_feed(spark, source, max_files_per_trigger)).writeStream.format("parquet").outputMode("append")
+            .option("path", table).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
 def unmatched_codes_stream(sales: DataFrame, distributors: DataFrame) -> DataFrame:
     keys = prepare_lookup(distributors).keys().withColumn("_matched", F.lit(True))
     flagged = sales.join(keys, sales["distributor_code"] == keys[KEY], "left")

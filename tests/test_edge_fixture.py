@@ -2,7 +2,7 @@
 
 import pytest
 
-from distrilytics.plans import reports
+from distrilytics.plans import distributors, reports
 from tests.compare import NULL, normalise
 from tests.fixtures import EDGE_DISTRIBUTORS, EDGE_SALES, write_tables
 
@@ -135,3 +135,13 @@ def test_general_pivot_equals_the_projection(spark, sf001):
     pivot = cohorts.presence_pivot(long, keys, "year_month", months)
     assert pivot.columns == wide.columns
     assert rows(pivot) == rows(wide)
+
+
+def test_customers_that_distributors_share(spark):
+    """Customer 1 buys at all three names, 2 at two of them, 3 and the unknown customer at one."""
+    day = EDGE_SALES[0][0]
+    pairs = [(1, 1), (1, 1), (2, 1), (3, 1), (1, 2), (2, 2), (1, 3), (2, None), (9, 3)]
+    folder = write_tables(spark, [(day, code, customer, "Ana", 1, 1) for code, customer in pairs],
+                          [("1", "b"), ("2", "a"), ("02", "a"), ("3", "B"), ("3", None)])
+    assert rows(distributors.distributor_customer_overlap(spark, folder)) == normalise([
+        ("B", "a", 1, 1, 2, 1 / 2), ("B", "b", 1, 1, 3, 1 / 3), ("a", "b", 2, 2, 3, 2 / 3)])

@@ -12,13 +12,12 @@ DERBY = "jdbc:derby:memory:tables_from_db;create=true"
 
 def test_cli_lists_and_writes(spark, sf001, scratch, capsys):
     assert cli.main(["--list"]) == 0
-    assert "top_sellers_monthly" in capsys.readouterr().out.split()
+    assert capsys.readouterr().out.split() == sorted(catalog.QUERIES)
     out = os.path.join(scratch, "cli-out")
     assert cli.main(["top_sellers_yearly", sf001, "--out", out]) == 0
     got = spark.read.parquet(out)
     assert normalise([tuple(r) for r in got.collect()]) == normalise(
         [tuple(r) for r in reports.top_sellers_yearly(spark, sf001).collect()])
-    assert len(catalog.QUERIES) == 73
 
 
 def test_reports_read_tables_from_a_database(spark, sf001):

@@ -2,6 +2,7 @@
 redeliveries and replayed micro-batches."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from decimal import Decimal
@@ -9,7 +10,9 @@ from decimal import Decimal
 import pytest
 
 from distrilytics import schemas
-from distrilytics.streaming import feed as live
+from distrilytics.plans import all_reports
+from distrilytics.streaming import feed as live, live_reports
+from tests.compare import normalise
 
 T = dt.datetime
 
@@ -208,3 +211,74 @@ def test_a_failed_write_loses_no_rows(spark, monkeypatch):
     refresh()
     assert stored() == [("A", Decimal("1.00")), ("B", Decimal("2.00")), ("C", Decimal("1.00"))]
     assert sorted(r["count"] for r in spark.read.parquet(totals).groupBy("epoch").count().collect()) == [1, 3]
+
+
+def test_days_are_given_out_once_when_they_close(spark):
+    """Invented deliveries; the first of January closes at the midnight that starts the ninth."""
+    root = tempfile.mkdtemp(prefix="feed-")
+    landing, table = os.path.join(root, "landing"), os.path.join(root, "closed")
+    first, second, third = (dt.date(2024, 1, d) for d in (1, 2, 3))
+
+    def closed():
+        query = live.give_out_closed_days(spark, landing, table, os.path.join(root, "ck"), max_files_per_trigger=1)
+        query.awaitTermination()
+        assert query.exception() is None
+        rows = spark.read.schema(live.CLOSED_DAYS).parquet(table).collect()
+        return sorted((r.distributor_code or 0, r.sale_date.day, r.revenue and float(r.revenue), r.on_time_lines) for r in rows)
+
+    monday = [line("a.csv", 1, T(2024, 1, 2), first, amount="10.00"), line("a.csv", 2, T(2024, 1, 2), second, amount="5.00"),
+              line("a.csv", 3, T(2024, 1, 2), None), line("a.csv", 4, T(2024, 1, 2), first, code=None, amount="2.00")]
+    drop(spark, landing, "p1", monday)
+    drop(spark, landing, "p2", [line("b.csv", 1, T(2024, 1, 8, 23, 59, 59, 999999), first, amount="7.00")])
+    assert closed() == []
+    again = [(*r[:2], T(2024, 1, 9), *r[3:]) for r in monday]
+    drop(spark, landing, "p3", again)
+    assert closed() == [(0, 1, 2.0, 1), (1, 1, 17.0, 2)]
+    drop(spark, landing, "p4", [line("c.csv", 1, T(2024, 1, 9, 10), first, amount="100.00"), line("c.csv", 2, T(2024, 1, 9, 10), third)])
+    assert closed() == [(0, 1, 2.0, 1), (1, 1, 17.0, 2)]
+    drop(spark, landing, "p5", [line("d.csv", 1, T(2024, 1, 10), dt.date(2024, 1, 10))])
+    drop(spark, landing, "p6", [line("e.csv", 1, T(2024, 3, 1), first)])
+    every_day = [(0, 1, 2.0, 1), (1, 1, 17.0, 2), (1, 2, 5.0, 1), (1, 3, 1.0, 1), (1, 10, 1.0, 1)]
+    assert closed() == closed() == every_day
+
+
+def test_readers_see_complete_versions_of_all_reports(spark):
+    """Each invented delivery is a batch of its own; the sixth comes after a restart and is late."""
+    root = tempfile.mkdtemp(prefix="feed-")
+    sale_table, table = os.path.join(root, "sales"), os.path.join(root, "reports")
+    dims = spark.createDataFrame([("1", "North"), ("2", "South"), ("02", "East")], schemas.DISTRIBUTORS)
+    assert live_reports.read_reports(spark, table).count() == 0
+
+    def refresh():
+        query = live_reports.maintain_reports(spark, sale_table, dims, table, os.path.join(root, "ck"), max_files_per_trigger=1)
+        query.awaitTermination()
+        assert query.exception() is None
+        sales = spark.read.parquet(sale_table)
+        expected = all_reports.as_list(all_reports.build_reports(sales, sales, sales, dims)[0])
+        assert normalise(live_reports.read_reports(spark, table).collect()) == normalise(expected.collect())
+
+    rows = [line("a.csv", n, T(2024, 2, n + 1), dt.date(2024, 1 + n % 2, n + 1), code=n % 3, customer=n % 2, seller="AB"[n % 2], amount=f"{n}.50")
+            for n in range(5)]
+    for n, row in enumerate(rows):
+        drop(spark, sale_table, f"part-{n}.parquet", [row])
+    parts = glob.glob(f"{sale_table}/*/*.parquet")
+    assert len(parts) == 5
+    for n, path in enumerate(parts):
+        os.rename(path, f"{sale_table}/{n}.parquet")
+    refresh()
+    held = live_reports.read_reports(spark, table)
+    before = normalise(held.collect())
+    assert len(glob.glob(f"{table}/_versions/[0-9]*")) == live_reports.KEPT_VERSIONS == len(glob.glob(f"{table}/[0-9]*"))
+    drop(spark, root, "late", [line("b.csv", 1, T(2024, 3, 1), dt.date(2023, 12, 31), code=2, customer=1), line("b.csv", 2, T(2024, 3, 1), None)])
+    os.rename(glob.glob(f"{root}/late/*.parquet")[0], f"{sale_table}/late.parquet")
+    refresh()
+    assert normalise(held.collect()) == before != normalise(live_reports.read_reports(spark, table).collect())
+
+
+def test_a_replayed_batch_adds_nothing_to_the_reports(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="feed-"), "reports")
+    dims = spark.createDataFrame([("1", "North")], schemas.DISTRIBUTORS)
+    batch = spark.createDataFrame([line("a.csv", 1, T(2024, 2, 1), dt.date(2024, 1, 1))], schemas.FEED)
+    for _ in range(2):  # the second call stands for a batch that failed after its version was complete
+        live_reports._new_versions(table, dims)(batch, 0)
+    assert {float(r.value) for r in live_reports.read_reports(spark, table).collect()} == {1.0}
