@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from distrilytics.llm.arrays import Texts, U, lists, mix, shingles, slices
 from distrilytics.llm.components import component_roots
@@ -42,6 +42,7 @@ SHORT_PARTS = 16
 """Sets with fewer parts than this are short."""
 _DOC = ["doc_id", "text_key"]
 _SEEN_SETS = 1_000_000
+_MET_PARTS = 2 ** 19
 
 
 def size_class(size: int, percent: int) -> int:
@@ -98,9 +99,32 @@ def part_names(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+class _Met:
+    """Parts that a task has met lately, each with one set that has it.
+
+    A part met again links its set to that one within the task, and only parts
+    that look new are sent on. So a part that a third of all sets have reaches
+    its owner a few times a task."""
+
+    def __init__(self) -> None:
+        # A part lies at its remainder, so no part equals these first values of its place.
+        self.parts, self.nodes = np.arange(1, _MET_PARTS + 1, dtype=np.uint64), np.zeros(_MET_PARTS, np.int64)
+
+    def sift(self, parts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which parts are new, and for the others the set they were met with."""
+        _, first, same = np.unique(parts, return_index=True, return_inverse=True)
+        place = (parts % U(_MET_PARTS)).astype(np.int64)
+        known = self.parts[place] == parts
+        other = np.where(known, self.nodes[place], nodes[first][same])
+        new = ~known & (first[same] == np.arange(len(parts)))
+        self.parts[place[new]], self.nodes[place[new]] = parts[new], nodes[new]
+        return new, other
+
+
 def _index(words: int, percent: int):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        met = _Met()
         for batch in slices(batches):
             sizes, names, parts = [], [], []
             for members in _sets(batch, words):
@@ -113,14 +137,26 @@ def _index(words: int, percent: int):
                 sizes.append(len(members))
                 names.append(name)
                 parts.append(part_names(members, percent) if new else np.zeros(0, np.uint64))
-            bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+            row, part = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
+            node = np.array(names, np.int64)
+            new, other = met.sift(part, node[row])
+            near = ~new & (other != node[row])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in _DOC), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                 lists(np.concatenate(parts).view(np.int64), bounds)], names=[*_DOC, "n_shingles", "node", "parts"])
+                [*(batch.column(c) for c in _DOC), pa.array(sizes, pa.int64()), pa.array(node),
+                 lists(part[new].view(np.int64), np.searchsorted(row[new], np.arange(len(parts) + 1))),
+                 _distinct_lists(row[near], other[near], len(parts))], names=[*_DOC, "n_shingles", "node", "parts", "links"])
 
     return index
 
 
+def _distinct_lists(row: np.ndarray, value: np.ndarray, n: int) -> pa.ListArray:
+    """The different values of each of ``n`` rows."""
+    order = np.lexsort((value, row))
+    row, value = row[order], value[order]
+    new = np.append(True, (row[1:] != row[:-1]) | (value[1:] != value[:-1]))[:len(row)]
+    return lists(value[new], np.searchsorted(row[new], np.arange(n + 1)))
+
+
 def _members(words: int):
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -215,11 +251,11 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     empty set) and ``text_key``, which with doc_id finds the row again."""
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     rows = shared_table(keyed.transform(in_batches,
-        _index(words, percent), "doc_id long, text_key long, n_shingles long, node long, parts array<long>"))
-    indexed = rows.select("node", F.explode("parts").alias("part"))
-    firsts = shared_table(indexed.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-                          .filter("first != last").select("part", "first"))
-    met = attach(indexed, firsts, ["part"], "inner").filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+        _index(words, percent), "doc_id long, text_key long, n_shingles long, node long, parts array<long>, links array<long>"))
+    # Parts are shuffled once: their sets are met in order, and each links to the first.
+    first = F.first("node").over(Window.partitionBy("part").orderBy("node"))
+    met = (rows.select("node", F.explode("parts").alias("part")).select(F.col("node").alias("a"), first.alias("b")).filter("a != b")
+           .union(rows.select("node", F.explode("links"))))
     clusters = shared_table(component_roots(met).withColumnRenamed("root", "cluster"))
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / CLUSTER_SETS).cast("int").alias("blocks"))
     one = attach(rows.select(*_DOC, "node"), clusters, ["node"], "inner").groupBy("node", "cluster").agg(
