@@ -31,6 +31,8 @@ LEXICON_WORDS = 1_000
 """Most frequent words of each language that form its lexicon."""
 _STEPS, _RATE, _LINES_A_SEQUENCE = 30, 0.3, 8
 _BITS = 16
+_GROUP_CHARACTERS = 30_000
+"""Characters in the first lines of the sequences learned from at once."""
 
 
 class Evidence:
@@ -130,19 +132,23 @@ def fit(texts: list[str], languages: list[str]) -> dict:
     pieces = [(line, number[lang]) for text, lang in zip(texts, languages) for line in text.split("\n") if line.strip()]
     rng = np.random.default_rng(0)
     pieces = [pieces[i] for i in rng.permutation(len(pieces))]
-    column = pa.array([p[0] for p in pieces], pa.string())
-    words = Evidence(column, np.zeros(0, np.uint64))
-    label = np.array([p[1] for p in pieces], np.int64)[owner(words.firsts)]
-    lexicon, member = _lexicon(words.names, label, k)
-    words = Evidence(column, lexicon)
-    line_words = np.diff(words.firsts)
-    lengths = np.add.reduceat(line_words, np.arange(0, len(line_words), _LINES_A_SEQUENCE))
-    truth = np.eye(k)[label]
-    firsts = np.concatenate([[0], np.cumsum(lengths)])
-    same = owner(firsts)
-    same = same[1:] == same[:-1]
-    counted = np.zeros((k, k))
-    np.add.at(counted, (label[:-1][same], label[1:][same]), 1)
+    # Sequences are learned from in groups, so that memory is bounded by a group's features, not by the sample's.
+    sizes_so_far = np.cumsum([len(line) for line, _ in pieces[::_LINES_A_SEQUENCE]] or [0])
+    cuts = np.flatnonzero(np.diff(sizes_so_far // _GROUP_CHARACTERS, prepend=-1)) * _LINES_A_SEQUENCE
+    groups = [pieces[a:b] for a, b in zip(cuts, [*cuts[1:], len(pieces)])]
+    columns = [pa.array([line for line, _ in group], pa.string()) for group in groups]
+    plain = [(words.names, np.array([label for _, label in group], np.int64)[owner(words.firsts)])
+             for group, words in ((g, Evidence(c, np.zeros(0, np.uint64))) for g, c in zip(groups, columns))]
+    lexicon, member = _lexicon(*map(np.concatenate, zip(*plain)), k)
+    learned, counted = [], np.zeros((k, k))
+    for column, (_, label) in zip(columns, plain):
+        words = Evidence(column, lexicon)
+        line_words = np.diff(words.firsts)
+        lengths = np.add.reduceat(line_words, np.arange(0, len(line_words), _LINES_A_SEQUENCE))
+        same = owner(np.concatenate([[0], np.cumsum(lengths)]))
+        same = same[1:] == same[:-1]
+        np.add.at(counted, (label[:-1][same], label[1:][same]), 1)
+        learned.append((words, lengths, np.eye(k)[label]))
 
     sizes = {"bigrams": 1 << 16, "trigrams": 1 << _BITS, "prefixes": 1 << _BITS, "suffixes": 1 << _BITS}
     model = {"languages": names, "lexicon": lexicon} | {f: np.zeros((n, k), np.float32) for f, n in sizes.items()}
@@ -150,22 +156,27 @@ def fit(texts: list[str], languages: list[str]) -> dict:
     model["lexicons"] = np.zeros(member.shape, np.float32)
     moves = np.zeros((k, k))
     squares = {f: np.full((n, k), 1e-6) for f, n in sizes.items()} | {"lexicons": np.full((k, k), 1e-6), "moves": np.full((k, k), 1e-6)}
-    by_byte = np.diff(np.append(words.first_byte, len(words.bigrams)))
 
     def climb(name: str, weights: np.ndarray, gradient: np.ndarray) -> None:
         squares[name] += gradient ** 2
         weights += _RATE * gradient / np.sqrt(squares[name])
 
     for _ in range(_STEPS):
-        found, expected = forward_backward(words.scores(model), lengths, np.exp(moves - moves.max()), pairs=True)
-        miss = truth - found
-        spread = np.repeat(miss, by_byte, axis=0)
-        for f, ids, values in (("bigrams", words.bigrams, spread), ("trigrams", words.trigrams, spread),
-                               ("prefixes", words.prefixes, miss), ("suffixes", words.suffixes, miss)):
-            gradient = np.stack([np.bincount(ids, values[:, j], sizes[f]) for j in range(k)], 1)
-            climb(f, model[f], gradient - 0.01 * model[f])
-        by_word = np.stack([np.bincount(words.lexicons, miss[:, j], len(member)) for j in range(k)], 1)
-        climb("lexicons", in_lexicons, member.T @ by_word - 0.01 * in_lexicons)
+        gradients = {f: np.zeros((n, k)) for f, n in (*sizes.items(), ("lexicons", len(member)))}
+        expected = np.zeros((k, k))
+        for words, lengths, truth in learned:
+            found, pairs = forward_backward(words.scores(model), lengths, np.exp(moves - moves.max()), pairs=True)
+            expected += pairs
+            miss = truth - found
+            by_byte = np.diff(np.append(words.first_byte, len(words.bigrams)))
+            for j in range(k):
+                spread = np.repeat(miss[:, j], by_byte)
+                for f, ids, values in (("bigrams", words.bigrams, spread), ("trigrams", words.trigrams, spread), ("prefixes", words.prefixes, miss[:, j]),
+                                       ("suffixes", words.suffixes, miss[:, j]), ("lexicons", words.lexicons, miss[:, j])):
+                    gradients[f][:, j] += np.bincount(ids, values, len(gradients[f]))
+        for f in sizes:
+            climb(f, model[f], gradients[f] - 0.01 * model[f])
+        climb("lexicons", in_lexicons, member.T @ gradients["lexicons"] - 0.01 * in_lexicons)
         model["lexicons"][:] = member @ in_lexicons
         climb("moves", moves, counted - expected - 0.01 * moves)
     return model | {"transition": np.exp(moves - moves.max())}
@@ -195,7 +206,7 @@ def learning_sample(labelled: DataFrame) -> tuple[list[str], list[str]]:
     if not share:
         return [], []
     limit = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
-    chosen = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit * 1_000_000)
+    chosen = usable.filter(F.shiftrightunsigned(F.xxhash64("text"), 1) < limit * 2.0 ** 63)
     rows = sorted((r["text"], r["lang"]) for r in chosen.select("text", "lang").distinct().collect())
     return [r[0] for r in rows], [r[1] for r in rows]
 
