@@ -79,9 +79,9 @@ def covered(texts: list[bytes], n: int) -> list[set]:
     return out
 
 
-def check_repeats(found: dict, texts: list) -> None:
+def check_repeats(found: dict, texts: list, length: int) -> None:
     data = [(t or "").encode() for t in texts]
-    for i, removed in enumerate(covered(data, repeated_bytes.LENGTH)):
+    for i, removed in enumerate(covered(data, length)):
         kept = bytes(b for j, b in enumerate(data[i]) if j not in removed)
         runs = sum(j - 1 not in removed for j in removed)
         r = found[i]
@@ -90,13 +90,15 @@ def check_repeats(found: dict, texts: list) -> None:
         assert r.kept_text == (kept.decode("utf-8", "ignore") if removed else texts[i])
 
 
-def test_repeated_bytes(spark, odd_texts):
-    found = repeated_bytes.remove_repeats(documents(spark, odd_texts)).select("*", "document.doc_id")
-    check_repeats(by_id(found), odd_texts)
+@pytest.mark.parametrize("length", [400, 250, 90])
+def test_repeated_bytes(spark, odd_texts, length):
+    found = repeated_bytes.remove_repeats(documents(spark, odd_texts), length).select("*", "document.doc_id")
+    check_repeats(by_id(found), odd_texts, length)
 
 
-def test_repeats_of_every_length_around_the_limit(spark):
-    """Shared strings of 395 to 405 bytes, and two that together cover a third document."""
+@pytest.mark.parametrize("length", [400, 250])
+def test_repeats_of_every_length_around_the_limit(spark, length):
+    """Shared strings of up to five bytes less or more, and two that together cover a third document."""
     import random
     rng = random.Random(1)
 
@@ -104,12 +106,12 @@ def test_repeats_of_every_length_around_the_limit(spark):
         return "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
 
     texts = []
-    for n in range(395, 406):
+    for n in range(length - 5, length + 6):
         shared = noise(n)
         texts += [noise(rng.randint(0, 300)) + shared + noise(rng.randint(0, 300)), noise(rng.randint(0, 300)) + shared]
     long = noise(900)
     texts += [long, noise(50) + long[:450] + noise(30), long[430:] + noise(9), long[200:640], "q" * 401 + noise(20) + "q" * 400]
-    check_repeats(by_id(repeated_bytes.remove_repeats(documents(spark, texts)).select("*", "document.doc_id")), texts)
+    check_repeats(by_id(repeated_bytes.remove_repeats(documents(spark, texts), length).select("*", "document.doc_id")), texts, length)
 
 
 def test_exact_copies(spark, odd_texts):
@@ -181,6 +183,21 @@ def test_similar_components(spark, odd_texts, monkeypatch, words, percent):
     assert [found[i].component_id for i in range(len(texts))] == root
 
 
+def test_parts_met_again_link_within_a_task():
+    """Invented parts: those that look new are sent on, others link to a set that has them, in this batch or an earlier one."""
+    import numpy as np
+    met, rng, owners, sent = jaccard_join._Met(), np.random.default_rng(5), {}, Counter()
+    for _ in range(20):
+        parts = np.append(rng.integers(1, 60, 30), rng.integers(1, 2**63, 10)).astype(np.uint64)
+        nodes = rng.integers(-100, 100, 40)
+        new, other = met.sift(parts, nodes)
+        for part, node, is_new, near in zip(parts.tolist(), nodes.tolist(), new, other.tolist()):
+            owners.setdefault(part, set()).add(node)
+            sent[part] += is_new
+            assert is_new or near in owners[part]
+    assert set(sent) == set(owners) and all(sent[part] == 1 for part in range(1, 60) if part in sent)
+
+
 def test_sets_far_from_the_common_set_still_link():
     import random
 
