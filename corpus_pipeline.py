@@ -13,34 +13,34 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from distrilytics.llm import exact_dedup, jaccard_join, language, packing, repeated_bytes
 from distrilytics.llm.tables import attach, shared_table
 
-_KEYS = ["_row_doc", "_row_text"]
+PASSAGE_BYTES = 250
+"""Length from which a repeated passage is removed: about 50 words."""
+_KEYS = ["doc_id", "text_key"]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """With the two columns by which operators name a document."""
-    return docs.withColumns({_KEYS[0]: F.col("doc_id").cast("long"), _KEYS[1]: F.xxhash64("text")})
-
-
-def _named(found: DataFrame, *columns: str) -> DataFrame:
-    return shared_table(found.select(F.col("doc_id").alias(_KEYS[0]), F.col("text_key").alias(_KEYS[1]), *columns).distinct())
+    """The documents as ``document``, beside the columns by which operators name them."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents named in ``kept``, one of wholly repeated rows."""
-    rows = attach(_keyed(docs), _named(kept), _KEYS, "left_semi")
+    rows = attach(_keyed(docs), shared_table(kept.select(*_KEYS).distinct()), _KEYS, "left_semi")
     repeated = shared_table(_keyed(docs).groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*_KEYS))
     if not repeated.isEmpty():
         rows = attach(rows, repeated, _KEYS, "left_anti").union(
             attach(rows, repeated, _KEYS, "left_semi").dropDuplicates(_KEYS))
-    return rows.select(*docs.columns)
+    return rows.select("document.*")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found; documents without a letter go."""
     texts, languages = language.learning_sample(docs.select("text", "lang"))
     found = language.label_documents(docs, language.fit(texts, languages) if texts else None)
-    known = _named(found.filter(F.col("lang_pred") != language.UNDETERMINED), F.col("lang_pred").alias("_lang"))
-    return (attach(_keyed(docs), known, _KEYS, "inner").withColumn("lang", F.col("_lang")).select(*docs.columns))
+    known = shared_table(found.filter(F.col("lang_pred") != language.UNDETERMINED).select(*_KEYS, "lang_pred").distinct())
+    return attach(_keyed(docs), known, _KEYS, "inner").select(
+        *[F.col("lang_pred" if c == "lang" else f"document.`{c}`").alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove long passages that repeat; documents left without a word go."""
-    cut = repeated_bytes.remove_repeats(docs)
+    cut = repeated_bytes.remove_repeats(docs, PASSAGE_BYTES)
     left = cut.filter((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\p{L}"))
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return left.select(*(new[c].alias(c) if c in new else F.col(f"document.`{c}`").alias(c) for c in docs.columns))
