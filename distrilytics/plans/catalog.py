@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from distrilytics.plans import (all_reports, anomalies, communities, customers, distributors, estimates, feed, forecast, jobs,
-                                loading, quality, reports, repurchase, segments, sellers, storage)
+                                loading, quality, reach, reports, repurchase, segments, sellers, storage)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_sale_files": loading.load_sale_files,
@@ -65,6 +65,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_rollup_by_grain": distributors.monthly_rollup_by_grain,
     "return_rate_by_distributor": distributors.return_rate_by_distributor,
     "hot_customer_share": customers.hot_customer_share,
+    "second_purchase_timing": customers.second_purchase_timing,
+    "customer_reach_any_period": reach.customer_reach_any_period,
     "customer_abc_classes": customers.customer_abc_classes,
     "active_customers_trailing_year": customers.active_customers_trailing_year,
     "month_end_completeness": quality.month_end_completeness,

@@ -295,3 +295,40 @@ SELECT k.distributor_name, printf('%04d-%02d', (k.m - 1) // 12, (k.m - 1) % 12 +
        count(*) FILTER (WHERE now = 0 AND earlier = 1) AS lost_customers
 FROM calendar k LEFT JOIN c ON k.distributor_name IS NOT DISTINCT FROM c.distributor_name AND k.m = c.m
 GROUP BY k.distributor_name, k.m"""
+
+
+def second_purchase_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How soon new customers buy again, per distributor name that won them.
+
+    Customers who have not returned count as waiting up to the last sale of
+    all, so young customers don't look like lost ones: the share returned is
+    that of the Kaplan-Meier estimate. Sales are reduced to a customer's dates
+    before any window sees them."""
+    sales, lookup = _inputs(spark, base_dir)
+    known = sales.select("distributor_code", "customer_id", "sale_date").where("sale_date is not null and customer_id is not null")
+    dates = reliable_checkpoint(attach_distributor(known, lookup).select("customer_id", "distributor_name", "sale_date").distinct())
+    latest = dates.agg(F.max("sale_date")).first()[0]
+    own = Window.partitionBy("customer_id")
+    new = (dates.withColumn("first", F.min("sale_date").over(own))
+           .withColumn("second", F.min(F.when(F.col("sale_date") > F.col("first"), F.col("sale_date"))).over(own))
+           .where("sale_date = first"))
+    wait = F.datediff(F.coalesce("second", F.lit(latest).cast("date")), "first")
+    waits = new.groupBy("distributor_name", wait.alias("wait_days")).agg(F.count("second").alias("returned"), F.count(F.lit(1)).alias("ended"))
+    longest_first = Window.partitionBy("distributor_name").orderBy(F.desc("wait_days"))
+    waits = waits.withColumn("waiting", F.sum("ended").over(longest_first)).where("returned > 0")
+    so_far = Window.partitionBy("distributor_name").orderBy("wait_days")
+    stay = F.exp(F.sum(F.when(F.col("returned") < F.col("waiting"), F.log1p(-F.col("returned") / F.col("waiting")))).over(so_far))
+    return waits.select("distributor_name", "wait_days", "waiting", "returned",
+                        F.when(F.col("returned") == F.col("waiting"), 1.0).otherwise(1 - stay).alias("share_returned"))
+
+
+SECOND_PURCHASE_TIMING_SQL = "WITH" + LOOKUP_CTE + """,
+d AS (SELECT DISTINCT customer_id AS c, distributor_name AS n, sale_date AS d FROM joined WHERE sale_date IS NOT NULL AND customer_id IS NOT NULL),
+f AS (SELECT c, min(d) AS d1 FROM d GROUP BY c),
+s AS (SELECT d.c, min(d.d) AS d2 FROM d JOIN f ON d.c = f.c AND d.d > f.d1 GROUP BY d.c),
+w AS (SELECT d.n, coalesce(s.d2, (SELECT max(d) FROM d)) - f.d1 AS days, s.d2 IS NOT NULL AS back
+      FROM d JOIN f ON d.c = f.c AND d.d = f.d1 LEFT JOIN s ON s.c = d.c),
+h AS (SELECT n, days, count(*) FILTER (WHERE back) AS returned, sum(count(*)) OVER (PARTITION BY n ORDER BY days DESC) AS waiting FROM w GROUP BY n, days)
+SELECT n AS distributor_name, CAST(days AS INTEGER) AS wait_days, CAST(waiting AS BIGINT) AS waiting, returned,
+       1 - product(1 - returned / waiting) OVER (PARTITION BY n ORDER BY days) AS share_returned
+FROM h WHERE returned > 0"""

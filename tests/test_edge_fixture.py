@@ -2,7 +2,7 @@
 
 import pytest
 
-from distrilytics.plans import distributors, reports
+from distrilytics.plans import customers, distributors, reports
 from tests.compare import NULL, normalise
 from tests.fixtures import EDGE_DISTRIBUTORS, EDGE_SALES, write_tables
 
@@ -145,3 +145,12 @@ def test_customers_that_distributors_share(spark):
                           [("1", "b"), ("2", "a"), ("02", "a"), ("3", "B"), ("3", None)])
     assert rows(distributors.distributor_customer_overlap(spark, folder)) == normalise([
         ("B", "a", 1, 1, 2, 1 / 2), ("B", "b", 1, 1, 3, 1 / 3), ("a", "b", 2, 2, 3, 2 / 3)])
+
+
+def test_customers_who_have_not_returned_still_count(spark):
+    """Four customers are new at X: one returns after 1 day, one at another name after 3, one waits 2 days
+    up to the last sale, one 9. A fifth is new at Y that last day."""
+    day = EDGE_SALES[0][0].replace(year=2024, month=1)
+    buys = [(1, 1, 10), (1, 1, 11), (1, 1, 12), (1, 2, 10), (2, 2, 13), (1, 3, 17), (1, 4, 10), (2, 5, 19), (1, None, 9), (7, 3, 1)]
+    folder = write_tables(spark, [(day.replace(day=d), code, customer, "Ana", 1, 1) for code, customer, d in buys], [("1", "X"), ("2", "Y")])
+    assert rows(customers.second_purchase_timing(spark, folder)) == normalise([("X", 1, 4, 1, 0.25), ("X", 3, 2, 1, 0.625)])

@@ -2,6 +2,7 @@
 exact round trip at full sampling."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -9,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from distrilytics.operators.sketches import frequent_items
-from distrilytics.plans import distributors, estimates
+from distrilytics.plans import distributors, estimates, reach
 from distrilytics.plans.reports import _inputs
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.functions.periods import month_label, year_label
 from distrilytics.sources import tables
+from tests.conftest import data_root, duck_over
 
 
 def test_frequent_items_bounds_on_skewed_input(spark):
@@ -94,3 +96,19 @@ def test_sample_estimates_cover_the_truth(spark, sf01, seed):
     inside = [abs(e.revenue_estimate - exact[(e.distributor_name, e.year_month)]) <= 3 * e.standard_error
               for e in big]
     assert len(big) > 100 and sum(inside) >= 0.85 * len(big)
+
+
+@pytest.mark.parametrize("table_size", ["sf0.001", "sf0.01"])
+def test_reach_is_near_the_exact_counts(spark, scratch, table_size):
+    folder = os.path.join(data_root(), table_size)
+    path = os.path.join(scratch, "reach", table_size)
+    got = {(r.distributor_name, r.period): r for r in reach.customer_reach_any_period(spark, folder, path).collect()}
+    exact = {(n, p): (k, kept) for n, p, k, kept in duck_over(folder).execute(reach.EXACT_CUSTOMER_REACH_SQL).fetchall()}
+    assert set(got) == set(exact)
+    for key, (customers, kept) in exact.items():
+        earlier = exact.get((key[0], f"{int(key[1][:4]) - 1}{key[1][4:]}"), (0, 0))[0]
+        assert abs(got[key].customers_estimate - customers) <= 0.1 * customers
+        assert abs(got[key].kept_estimate - kept) <= 0.1 * (customers + earlier - kept) and (earlier or got[key].kept_estimate == 0)
+    summaries = spark.read.schema(reach.SUMMARY).parquet(path)
+    year = {r.distributor_name: r.customers_estimate for r in reach.customers_between(summaries, "2021-01", "2021-12").collect()}
+    assert year == {name: r.customers_estimate for (name, period), r in got.items() if period == "2021"}
