@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ BATCH_BYTES = 4 * 1024 * 1024
 """Data sent at once to a Python worker; a longer row is sent alone."""
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_made: list[str] = []
+_made: list[tuple] = []  # the store of each folder made, and its path there
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,9 +41,29 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession) -> str:
     """A path for one table of this run; it is removed when Python exits."""
     if not _made:
-        atexit.register(_remove_all)
-    _made.append(f"{shared_root(spark)}/distrilytics-{unique_suffix()}")
-    return _made[-1]
+        atexit.register(_remove_from, 0)
+    path = f"{shared_root(spark)}/distrilytics-{unique_suffix()}"
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    _made.append((at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at))
+    return path
+
+
+@contextmanager
+def tables_of_a_step() -> Iterator[None]:
+    """Remove the tables made within the block when it ends; what is needed
+    later must have been written to a folder made before it."""
+    before = len(_made)
+    try:
+        yield
+    finally:
+        _remove_from(before)
+
+
+def _remove_from(first: int) -> None:
+    """Also works after the session has ended: the stores stay usable."""
+    while len(_made) > first:
+        store, at = _made.pop()
+        store.delete(at, True)
 
 
 def shared_table(df: DataFrame) -> DataFrame:
@@ -61,16 +83,6 @@ def in_batches(df: DataFrame, function, schema: str | T.StructType) -> DataFrame
     return df.mapInArrow(function, schema)
 
 
-def _remove_all() -> None:
-    spark = SparkSession.getActiveSession()
-    if spark is None or spark.sparkContext._jsc is None:
-        return
-    jvm = spark.sparkContext._jvm
-    for path in _made:
-        at = jvm.org.apache.hadoop.fs.Path(path)
-        at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
-
-
 def _width(column, kind: T.DataType):
     """Bytes of a value in memory, roughly; nested values count 8 a leaf."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
