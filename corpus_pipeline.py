@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from distrilytics.llm import exact_dedup, jaccard_join, language, packing, repeated_bytes
-from distrilytics.llm.tables import attach, shared_table
+from distrilytics.llm.tables import attach, new_folder, shared_table, tables_of_a_step
 
 PASSAGE_BYTES = 250
 """Length from which a repeated passage is removed: about 50 words."""
@@ -82,5 +82,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = shared_table(stage(spark, docs, sf_dir))
+        path = new_folder(spark)
+        with tables_of_a_step():
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
