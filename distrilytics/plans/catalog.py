@@ -81,6 +81,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_daily_revenue_with_cutoff": feed.streaming_daily_revenue_with_cutoff,
     "closed_daily_revenue": feed.closed_daily_revenue,
     "live_reports_job": feed.live_reports_job,
+    "database_reports_job": all_reports.database_reports_job,
     "files_to_reports_job": all_reports.files_to_reports_job,
     "streaming_unmatched_codes": feed.streaming_unmatched_codes,
     "approx_distinct_customers": estimates.approx_distinct_customers,
