@@ -18,6 +18,7 @@ import gzip
 import hashlib
 import io
 import re
+import zlib
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -109,19 +110,36 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
      .option("maxRecordsPerFile", RECORDS_A_FILE).text(path))
 
 
-def _parse(content: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
+def _parse(content: bytes) -> Iterator[tuple[dict[bytes, bytes] | None, bytes]]:
     """Header fields (names in lower case) and block of each record of a file,
-    which may be compressed as a whole or record by record."""
-    content = gzip.GzipFile(fileobj=io.BytesIO(content)).read() if content[:2] == b"\x1f\x8b" else content
+    which may be compressed as a whole or record by record. Where a file is cut
+    off or damaged, its whole records are followed by one without fields."""
+    damaged = False
+    if content[:2] == b"\x1f\x8b":
+        file, parts = gzip.GzipFile(fileobj=io.BytesIO(content)), []
+        try:
+            while part := file.read1():
+                parts.append(part)
+        except (EOFError, OSError, zlib.error):
+            damaged = True
+        content = b"".join(parts)
     at = 0
     while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].split(b"\r\n")[1:]
-        fields = {name.lower(): value.strip() for name, value in (line.split(b":", 1) for line in lines)}
-        start = end + 4
-        at = start + int(fields[b"content-length"])
+        try:
+            end = content.index(b"\r\n\r\n", at)
+            lines = content[at:end].split(b"\r\n")[1:]
+            fields = {name.lower(): value.strip() for name, value in (line.split(b":", 1) for line in lines)}
+            start = end + 4
+            at = start + int(fields[b"content-length"])
+        except (ValueError, KeyError):
+            at = len(content) + 1
+        if at > len(content):
+            damaged = True
+            break
         yield fields, content[start:at]
         at += 4
+    if damaged:
+        yield None, b""
 
 
 def _restored(page_id, kind: str, digest: str | None, block: bytes | None, problem: str | None, with_payload: bool) -> dict:
@@ -164,8 +182,9 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in (c.as_buffer().to_pybytes() for batch in batches for c in batch.column("content")):
             yield pa.RecordBatch.from_pylist(
-                [_restored(_number(f, b"warc-page-id"), f[b"warc-type"].decode(), _digest(f), block, None, with_payload)
-                 for f, block in _parse(content) if b"warc-segment-number" not in f], schema=_ROW)
+                [_restored(None, "unknown", None, None, "damaged archive", with_payload) if f is None else
+                 _restored(_number(f, b"warc-page-id"), f[b"warc-type"].decode(), _digest(f), block, None, with_payload)
+                 for f, block in _parse(content) if f is None or b"warc-segment-number" not in f], schema=_ROW)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in (c.as_buffer().to_pybytes() for batch in batches for c in batch.column("content")):
@@ -173,7 +192,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                 [{"record": f.get(b"warc-segment-origin-id", f[b"warc-record-id"]).decode(),
                   "segment": _number(f, b"warc-segment-number"), "total": _number(f, b"warc-segment-total-length"),
                   "page_id": _number(f, b"warc-page-id"), "payload_digest": _digest(f), "block": block}
-                 for f, block in _parse(content) if b"warc-segment-number" in f], schema=_PART)
+                 for f, block in _parse(content) if f is not None and b"warc-segment-number" in f], schema=_PART)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -356,6 +356,23 @@ def test_archives_compressed_record_by_record(spark, scratch):
     assert {r.page_id: r.payload for r in warc.read_archives(spark, path).collect()} == {i: f"page {i}" for i in range(5)}
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_damaged_archives_give_their_whole_records(spark, scratch, packed):
+    """Invented pages in archives that were cut off or overwritten on purpose."""
+    folder = os.path.join(scratch, f"damaged-{packed}")
+    os.makedirs(folder)
+    pack = gzip.compress if packed else bytes
+    records = [pack(r.replace(b"WARC-Payload-Digest: sha1:None\r\n", b"") + b"\r\n\r\n") for i in range(3)
+               for r in warc._records_of(i, "http://a.example/", f"page {i}", None, False, 10_000)]
+    whole = b"".join(records)
+    for name, content in {"cut": whole[:-len(records[-1]) // 2], "noise": records[0] + b"\x00" * 50, "whole": whole, "empty": b""}.items():
+        with open(os.path.join(folder, name + ".warc"), "wb") as file:
+            file.write(content)
+    rows = warc.read_archives(spark, folder).collect()
+    assert Counter(r.payload for r in rows if r.problem is None) == {"page 0": 3, "page 1": 2, "page 2": 1}
+    assert [r.problem for r in rows if r.page_id is None] == ["damaged archive"] * (1 if packed else 2)
+
+
 def test_damaged_messages_are_reported():
     assert warc.unchunked(b"3;x=1\r\nabc\r\n0\r\n\r\n") == b"abc"
     assert warc.unchunked(warc.chunked(b"q" * 40_000)) == b"q" * 40_000
