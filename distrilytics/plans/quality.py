@@ -44,8 +44,11 @@ def distributor_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     'null_code', 'not_integer', 'duplicate' (another row denotes the same
     integer) or 'ok'; plus how many rows carry exactly the same name.
 
-    The dimension is small; the windows run over it alone."""
-    dims = tables.distributors(spark, base_dir).withColumn("code_value", code_value("distributor_code"))
+    Only spaces and tabs may surround a code: one with a line break joins sales,
+    but is reported so that it gets mended. The dimension is small; the windows
+    run over it alone."""
+    clean = F.col("distributor_code").rlike(r"\A[ \t]*[^\s][^\n\x0B\f\r]*\z")
+    dims = tables.distributors(spark, base_dir).withColumn("code_value", F.when(clean, code_value("distributor_code")))
     by_value = Window.partitionBy("code_value")
     by_name = Window.partitionBy("distributor_name")
     status = (F.when(F.col("distributor_code").isNull(), "null_code")
@@ -61,9 +64,9 @@ def distributor_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 DISTRIBUTOR_CODE_AUDIT_SQL = r"""
 WITH d AS (
   SELECT distributor_code, distributor_name,
-         CASE WHEN regexp_matches(trim(distributor_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+         CASE WHEN regexp_matches(trim(distributor_code, ' ' || chr(9)),
                                   '^[+-]?[0-9]+(\.[0-9]+)?$')
-              THEN TRY_CAST(regexp_extract(trim(distributor_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+              THEN TRY_CAST(regexp_extract(trim(distributor_code, ' ' || chr(9)),
                                            '^[+-]?[0-9]+') AS INTEGER) END AS code_value
   FROM distributors)
 SELECT distributor_code, distributor_name, code_value,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from distrilytics.plans import customers, distributors, reports
+from distrilytics.plans import customers, distributors, quality, reports
 from tests.compare import NULL, normalise
 from tests.fixtures import EDGE_DISTRIBUTORS, EDGE_SALES, write_tables
 
@@ -154,3 +154,11 @@ def test_customers_who_have_not_returned_still_count(spark):
     buys = [(1, 1, 10), (1, 1, 11), (1, 1, 12), (1, 2, 10), (2, 2, 13), (1, 3, 17), (1, 4, 10), (2, 5, 19), (1, None, 9), (7, 3, 1)]
     folder = write_tables(spark, [(day.replace(day=d), code, customer, "Ana", 1, 1) for code, customer, d in buys], [("1", "X"), ("2", "Y")])
     assert rows(customers.second_purchase_timing(spark, folder)) == normalise([("X", 1, 4, 1, 0.25), ("X", 3, 2, 1, 0.625)])
+
+
+def test_codes_with_line_breaks_are_reported(spark):
+    codes = [" 12\t", "12\n", "\r13", "14.9 ", "", None, "+15"]
+    folder = write_tables(spark, distributors=[(c, "N") for c in codes])
+    found = {r.distributor_code: (r.code_value, r.status) for r in quality.distributor_code_audit(spark, folder).collect()}
+    bad = (None, "not_integer")
+    assert found == {" 12\t": (12, "ok"), "12\n": bad, "\r13": bad, "14.9 ": (14, "ok"), "": bad, None: (None, "null_code"), "+15": (15, "ok")}
