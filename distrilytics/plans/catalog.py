@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from distrilytics.plans import (all_reports, anomalies, communities, customers, distributors, estimates, feed, forecast, jobs,
-                                loading, quality, reach, reports, repurchase, segments, sellers, storage)
+from distrilytics.plans import (adoption, all_reports, anomalies, communities, customers, distributors, estimates, feed, forecast, jobs,
+                                level_shifts, loading, name_slips, quality, reach, reports, repurchase, restatements, segments, sellers,
+                                storage)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_sale_files": loading.load_sale_files,
@@ -70,6 +71,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "customer_abc_classes": customers.customer_abc_classes,
     "active_customers_trailing_year": customers.active_customers_trailing_year,
     "month_end_completeness": quality.month_end_completeness,
+    "month_end_restatements_job": restatements.month_end_restatements_job,
+    "revenue_bridge_yearly": distributors.revenue_bridge_yearly,
+    "revenue_level_shifts": level_shifts.revenue_level_shifts,
+    "distributor_adoption_paths": adoption.distributor_adoption_paths,
+    "misspelt_seller_names": name_slips.misspelt_seller_names,
     "feed_to_sale_table": feed.feed_to_sale_table,
     "streaming_selling_days": feed.streaming_selling_days,
     "streaming_seller_month_totals": feed.streaming_seller_month_totals,

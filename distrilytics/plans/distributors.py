@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from distrilytics.functions.periods import grouped_by_period, month_index_of_label, month_label
+from distrilytics.functions.periods import grouped_by_period, month_index_of_label, month_label, period_start, year_label
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.plans.reports import _inputs
@@ -205,3 +205,43 @@ p AS (SELECT a.n AS name_a, b.n AS name_b, count(*) AS shared_customers
 SELECT name_a, name_b, shared_customers, ta.k AS customers_a, tb.k AS customers_b,
        shared_customers / CAST(ta.k + tb.k - shared_customers AS DOUBLE) AS overlap
 FROM p JOIN t ta ON ta.n = name_a JOIN t tb ON tb.n = name_b"""
+
+
+def revenue_bridge_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distributor name's revenue from one year to the next, explained by
+    customers won, lost, buying more and buying less.
+
+    A customer's yearly total counts twice, as its own year's and as the one
+    before the next, so both meet in one grouping and no join is needed."""
+    total = F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)")
+    yearly = (_joined(spark, base_dir).where("sale_date is not null")
+              .groupBy("distributor_name", "customer_id", period_start("year", "sale_date").alias("year")).agg(total.alias("total")))
+    none = F.lit(None).cast("decimal(28,2)")
+    own = F.struct("year", F.col("total").alias("now"), none.alias("before"))
+    next_year = F.struct(F.add_months("year", 12).alias("year"), none.alias("now"), F.col("total").alias("before"))
+    pairs = (yearly.select("distributor_name", "customer_id", F.inline(F.array(own, next_year)))
+             .groupBy("distributor_name", "customer_id", "year").agg(F.max("now").alias("now"), F.max("before").alias("before")))
+    change = F.col("now") - F.col("before")
+
+    def part(value, when=None):
+        return F.coalesce(F.sum(value if when is None else F.when(when, value)), F.lit(0)).cast("decimal(28,2)")
+
+    bridge = reliable_checkpoint(pairs.groupBy("distributor_name", "year").agg(
+        part(F.col("before")).alias("prev_revenue"), part(F.col("now"), F.col("before").isNull()).alias("won"),
+        part(-F.col("before"), F.col("now").isNull()).alias("lost"), part(change, change > 0).alias("more"),
+        part(change, change < 0).alias("less"), part(F.col("now")).alias("revenue"), F.count("now").alias("buyers")))
+    latest = bridge.where("buyers > 0").agg(F.max("year")).first()[0]
+    return bridge.where(F.col("year") <= F.lit(latest)).select(
+        "distributor_name", year_label("year").alias("sale_year"), "prev_revenue", "won", "lost", "more", "less", "revenue")
+
+
+REVENUE_BRIDGE_YEARLY_SQL = "WITH" + LOOKUP_CTE + """,
+t AS (SELECT distributor_name AS d, customer_id AS c, year(sale_date) AS y, coalesce(sum(amount), 0) AS total
+      FROM joined WHERE sale_date IS NOT NULL GROUP BY ALL),
+p AS (SELECT coalesce(a.d, b.d) AS d, coalesce(a.y, b.y + 1) AS y, a.total AS now, b.total AS before
+      FROM t a FULL JOIN t b ON a.d IS NOT DISTINCT FROM b.d AND a.c IS NOT DISTINCT FROM b.c AND a.y = b.y + 1)
+SELECT d AS distributor_name, printf('%04d', y) AS sale_year, coalesce(sum(before), 0) AS prev_revenue,
+       coalesce(sum(now) FILTER (WHERE before IS NULL), 0) AS won, coalesce(-sum(before) FILTER (WHERE now IS NULL), 0) AS lost,
+       coalesce(sum(now - before) FILTER (WHERE now > before), 0) AS more,
+       coalesce(sum(now - before) FILTER (WHERE now < before), 0) AS less, coalesce(sum(now), 0) AS revenue
+FROM p WHERE y <= (SELECT max(y) FROM t) GROUP BY ALL"""
