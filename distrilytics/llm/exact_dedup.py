@@ -4,8 +4,11 @@ Texts are equal when they are identical without white space. A 64-bit key of
 the bare text leads to a bucket: the directory starts with one bucket and
 doubles until no bucket holds too many keys or ``MAX_DEPTH`` bits are used.
 Each owner task gets whole buckets, sorted by key, and compares the bytes of
-all texts with one key, so different texts with one key form a chain instead
-of a false match. The index is a shared table with one entry per text.
+all texts with one key: different texts with one key form a chain, and texts
+are equal if they have the same key and the same link of its chain. Texts with
+a key of their own need no comparison. Owners are sent a text once per task
+that read it, however many copies it has; the index, a shared table with one
+entry per text sent, leads the copies to their link.
 
 Null text counts as empty, and empty texts equal each other. Of equal texts
 the one with the most characters before white space was removed stays, then
@@ -14,8 +17,7 @@ the smallest doc_id (null last), then any one of wholly repeated rows.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ MAX_DEPTH = 16
 """Bits of the key the directory may use; it has at most 2**16 entries."""
 BUCKET_KEYS = 4096
 """Keys in a bucket before it splits."""
+REMEMBERED_CHARS = 16 * 1024 * 1024
+"""Text a reading task keeps to know copies again; a forgotten text is sent once more."""
 
 
 def bare_text() -> Column:
@@ -58,55 +62,67 @@ def directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     return keys.sparkSession.createDataFrame(rows, "prefix int, bucket int")
 
 
+_READ = "doc_id long, text_key long, text_sha256 string, n_chars int, key long, row long, bare string, sent_as long"
+_INDEX = pa.schema([("bucket", pa.int32()), ("key", pa.int64()), ("link", pa.int32()), ("sent_as", pa.int64())])
+
+
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text once per task, so a text that fills a third of the table reaches its owner a few times only."""
-    seen: set[bytes] = set()
+    """Every row with the row whose text is sent for it (``sent_as``); only
+    that one keeps its text, so a text that fills a third of the table
+    reaches its owner a few times only."""
+    known: dict[str, int] = {}
+    size = 0
     for batch in slices(batches, "bare"):
-        new = []
-        for i, digest in enumerate(batch.column("text_sha256").to_pylist()):
-            if digest not in seen:
-                seen.add(digest)
-                new.append(i)
-        yield batch.take(pa.array(new, pa.int64()))
+        texts, sent_as = batch.column("bare").to_pylist(), batch.column("row").to_pylist()
+        for i, text in enumerate(texts):
+            first = known.get(text)
+            if first is not None:
+                texts[i], sent_as[i] = None, first
+                continue
+            if size + len(text) > REMEMBERED_CHARS:
+                known, size = {}, 0
+            known[text] = sent_as[i]
+            size += len(text)
+        kept = [batch.column(c) for c in batch.schema.names if c != "bare"]
+        yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string()), pa.array(sent_as, pa.int64())],
+                                         names=[*(c for c in batch.schema.names if c != "bare"), "bare", "sent_as"])
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry per different text, numbered within its key."""
-    key, texts = None, []
+    """The link of each text sent: its place among the different texts of its key."""
+    key, links = None, {}
     for batch in slices(batches, "bare"):
-        out = []
-        for bucket, k, bare in zip(*(batch.column(c).to_pylist() for c in ("bucket", "key", "bare"))):
+        found = []
+        for k, bare in zip(batch.column("key").to_pylist(), batch.column("bare").to_pylist()):
             if k != key:
-                key, texts = k, []
-            if bare not in texts:
-                texts.append(bare)
-                out.append((bucket, k, hashlib.sha256(bare.encode()).hexdigest(), len(texts) - 1))
-        yield pa.RecordBatch.from_pylist(
-            [dict(zip(("bucket", "key", "text_sha256", "link"), row)) for row in out],
-            schema=pa.schema([("bucket", pa.int32()), ("key", pa.int64()), ("text_sha256", pa.string()), ("link", pa.int32())]))
+                key, links = k, {}
+            found.append(links.setdefault(bare, len(links)))
+        yield pa.RecordBatch.from_arrays([batch.column("bucket"), batch.column("key"), pa.array(found, pa.int32()), batch.column("sent_as")],
+                                         schema=_INDEX)
 
 
-def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+def find_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS, key: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """One row per document: ``keep_id``, ``group_size``, ``kept``,
     ``text_sha256`` of the bare text and ``text_key``, a hash of the text that
-    with doc_id finds the row again."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", bare_text().alias("bare"))
-    prints = shared_table(texts.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.xxhash64("bare").alias("key"), F.sha2("bare", 256).alias("text_sha256"),
-        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")).withColumn("row", F.monotonically_increasing_id()))
+    with doc_id finds the row again. ``key`` makes the 64-bit key of a bare
+    text; one that gives different texts the same key only lengthens chains."""
+    bare = bare_text()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.sha2(bare, 256).alias("text_sha256"),
+                        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), key(bare).alias("key"), bare.alias("bare"))
+    prints = shared_table(texts.drop("bare"))
     repeated = shared_table(prints.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"))
-    compared = attach(texts.select("bare", F.xxhash64("bare").alias("key")), repeated, ["key"], "left_semi")
-    compared = compared.withColumn("text_sha256", F.sha2("bare", 256)).transform(in_batches, _first_copies, "bare string, key long, text_sha256 string")
+    read = attach(texts, repeated, ["key"], "left_semi").withColumn("row", F.monotonically_increasing_id())
+    read = shared_table(read.select("doc_id", "text_key", "text_sha256", "n_chars", "key", "row", "bare").transform(in_batches, _first_copies, _READ))
     prefix = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int")
-    owned = compared.withColumn("prefix", prefix).join(F.broadcast(directory(repeated, bucket_keys)), "prefix")
-    index = (owned.select("bucket", "key", "bare").repartition("bucket").sortWithinPartitions("bucket", "key")
-             .transform(in_batches, _chain, "bucket int, key long, text_sha256 string, link int"))
+    owned = read.filter("bare is not null").withColumn("prefix", prefix).join(F.broadcast(directory(repeated, bucket_keys)), "prefix")
+    index = shared_table(owned.select("bucket", "key", "bare", "sent_as").repartition("bucket").sortWithinPartitions("bucket", "key")
+                         .transform(in_batches, _chain, "bucket int, key long, link int, sent_as long"))
+    linked = attach(read.drop("bare"), index.select("sent_as", "link"), ["sent_as"])
     first = F.min(F.struct((-F.col("n_chars")).alias("a"), F.col("doc_id").isNull().alias("b"), "doc_id", "row"))
-    groups = prints.groupBy("key", "text_sha256").agg(F.count(F.lit(1)).alias("group_size"), first.alias("first")).filter("group_size > 1")
-    index = shared_table(index.join(groups, ["key", "text_sha256"]).select(
-        "bucket", "key", "link", "text_sha256", "group_size", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row")))
-    found = attach(prints, index, ["key", "text_sha256"])
-    alone = F.col("group_size").isNull()
-    return found.select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                        (alone | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256", "text_key")
+    groups = shared_table(linked.groupBy("key", "link").agg(F.count(F.lit(1)).alias("group_size"), first.alias("first"))
+                          .select("key", "link", "group_size", F.col("first.doc_id").alias("keep_id"), F.col("first.row").alias("keep_row")))
+    copies = attach(linked, groups, ["key", "link"]).select(
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256", "text_key")
+    alone = attach(prints, repeated, ["key"], "left_anti").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256", "text_key")
+    return alone.union(copies)

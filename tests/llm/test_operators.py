@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,12 +115,14 @@ def test_repeats_of_every_length_around_the_limit(spark, length):
     check_repeats(by_id(repeated_bytes.remove_repeats(documents(spark, texts), length).select("*", "document.doc_id")), texts, length)
 
 
-def test_exact_copies(spark, odd_texts):
+@pytest.mark.parametrize("key", [F.xxhash64, lambda bare: (F.length(bare) % 3).cast("long")], ids=["hash", "colliding"])
+def test_exact_copies(spark, odd_texts, key):
+    """Keys shared by many different texts must not make them equal."""
     texts = [t for t in odd_texts] + [odd_texts[7]] * 20
     groups = defaultdict(list)
     for i, t in enumerate(texts):
         groups[re.sub(r"[\x20\x09-\x0D]", "", t or "")].append(i)
-    found = by_id(exact_dedup.find_copies(documents(spark, texts), bucket_keys=2))
+    found = by_id(exact_dedup.find_copies(documents(spark, texts), bucket_keys=2, key=key))
     for bare, members in groups.items():
         keep = min(members, key=lambda i: (-len(texts[i] or ""), i))
         for i in members:
@@ -135,6 +138,13 @@ def test_one_of_repeated_rows_stays(spark):
     assert {r.kept for r in rows if r.group_size == 1} == {True}
 
 
+def test_forgotten_texts_are_sent_again(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "REMEMBERED_CHARS", 5)
+    batch = pa.RecordBatch.from_pydict({"row": [1, 2, 3, 4, 5], "bare": ["abc", "abc", "defg", "abc", ""]})
+    found = pa.Table.from_batches(exact_dedup._first_copies(iter([batch]))).to_pydict()
+    assert found == {"row": [1, 2, 3, 4, 5], "bare": ["abc", None, "defg", "abc", ""], "sent_as": [1, 1, 3, 4, 5]}
+
+
 def test_buckets_split_until_they_fit():
     import numpy as np
     keys_at = np.array([5, 0, 0, 1, 0, 0, 0, 0])
