@@ -180,10 +180,14 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, with_ids: b
     def in_order(steps: DataFrame, *columns: str) -> DataFrame:
         return steps.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("chunk", *columns))).alias("steps"))
 
+    def spread(chunks: DataFrame) -> DataFrame:
+        """A chunk is little data but much work, so it is dealt out by number, not by size."""
+        return chunks.repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row", "chunk")
+
     giants = shared_table(texts.filter(long).withColumn("row", F.monotonically_increasing_id()))
-    chunks = shared_table(giants.transform(in_batches, split, _CHUNKS).repartition("row", "chunk"))
-    matrices = chunks.transform(in_batches, transfer, "row long, chunk int, matrix binary")
+    chunks = shared_table(giants.transform(in_batches, split, _CHUNKS))
+    matrices = chunks.transform(spread).transform(in_batches, transfer, "row long, chunk int, matrix binary")
     entries = in_order(matrices, "matrix").transform(in_batches, enter, "row long, chunk int, entry binary")
-    traced = chunks.join(entries, ["row", "chunk"]).transform(in_batches, trace, "row long, chunk int, entries array<int>, ids array<binary>")
+    traced = chunks.join(entries, ["row", "chunk"]).transform(spread).transform(in_batches, trace, "row long, chunk int, entries array<int>, ids array<binary>")
     whole = giants.join(in_order(traced, "entries", "ids"), "row").select("doc_id", "text", "steps").transform(in_batches, meet, _CODES)
     return texts.filter(~long).transform(in_batches, ordinary, _CODES).union(whole)
