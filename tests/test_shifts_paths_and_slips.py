@@ -3,6 +3,7 @@ versions and hand-worked rows."""
 
 import datetime as dt
 import itertools
+import pathlib
 import random
 from collections import defaultdict
 from statistics import median
@@ -67,6 +68,17 @@ def test_paths_equal_enumeration(spark):
     assert max(map(len, expected)) >= 3 and all(r.share == r.customers / 40 for r in found)
 
 
+def test_long_paths_take_little_room(spark):
+    """300 customers who take up 12 names in orders of their own follow 240,000 paths together, which need not be stored."""
+    rng = random.Random(2)
+    taken = [(c, n, dt.date(2024, 1, d)) for c in range(300) for d, n in enumerate(rng.sample("abcdefghijkl", 12), 1)]
+    stored = lambda: sum(f.stat().st_size for f in pathlib.Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
+    before = stored()
+    found = adoption.frequent_paths(spark.createDataFrame(taken, "customer_id int, name string, day date"), one_in=20)
+    assert found.where("size(path) = 2").count() == 132
+    assert stored() - before < 1_000_000
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
