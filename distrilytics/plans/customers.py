@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from distrilytics.functions.periods import grouped_by_period, month_index, month_label, period_start
 from distrilytics.operators import cohorts, ranking
+from distrilytics.operators.distinct_counts import group_with_distinct
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.operators.running import band_sums, with_running_sum
 from distrilytics.plans.oracle import LOOKUP_CTE
@@ -96,11 +97,11 @@ def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     days, distinct distributor names and exact total spend."""
     sales, lookup = _inputs(spark, base_dir)
     joined = attach_distributor(sales.select("distributor_code", "customer_id", "sale_date", "amount"), lookup)
-    return joined.groupBy("customer_id").agg(
-        F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"),
-        F.count_distinct("sale_date").alias("purchase_days"),
-        F.count_distinct("distributor_name").alias("distributors"),
-        F.sum("amount").alias("total_amount"))
+    return group_with_distinct(
+        joined, ["customer_id"],
+        [F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"), F.sum("amount").alias("total_amount")],
+        {"purchase_days": "sale_date", "distributors": "distributor_name"},
+    ).select("customer_id", "first_date", "last_date", "purchase_days", "distributors", "total_amount")
 
 
 CUSTOMER_LIFETIME_SUMMARY_SQL = "WITH" + LOOKUP_CTE + """

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from distrilytics import session
+from distrilytics.operators.distinct_counts import group_with_distinct
 from distrilytics.plans import all_reports
 from distrilytics.streaming import feed as live, live_reports
 from distrilytics.plans.oracle import lookup_cte
@@ -186,11 +187,10 @@ def streaming_unmatched_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery files that arrived more than once (distinct received_at)."""
     feed = tables.sale_feed(spark, base_dir)
-    return (feed.groupBy("file_name")
-            .agg(F.count_distinct("received_at").alias("deliveries"),
-                 F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"),
-                 F.count_distinct("line_no").alias("lines"))
-            .where(F.col("deliveries") >= 2))
+    found = group_with_distinct(
+        feed, ["file_name"], [F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")],
+        {"deliveries": "received_at", "lines": "line_no"})
+    return found.where(F.col("deliveries") >= 2).select("file_name", "deliveries", "first_received", "last_received", "lines")
 
 
 FEED_REDELIVERIES_SQL = """
