@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from distrilytics.functions.periods import grouped_by_period, month_index_of_label, month_label, period_start, year_label
+from distrilytics.operators.distinct_counts import group_with_distinct
 from distrilytics.operators.enrich import attach_distributor
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.plans.reports import _inputs
@@ -60,11 +61,12 @@ FROM t a LEFT JOIN t b ON a.distributor_name IS NOT DISTINCT FROM b.distributor_
 
 def distributor_year_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly revenue, units, customers, sellers and selling days per name."""
-    return grouped_by_period(
-        _joined(spark, base_dir).where(F.col("sale_date").isNotNull()), ["distributor_name"], "year", [],
-        [F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"),
-         F.count_distinct("customer_id").alias("customers"), F.count_distinct("seller_name").alias("sellers"),
-         F.count_distinct("sale_date").alias("selling_days")])
+    dated = _joined(spark, base_dir).where(F.col("sale_date").isNotNull()).withColumn("_year", period_start("year", "sale_date"))
+    found = group_with_distinct(
+        dated, ["distributor_name", "_year"], [F.sum("amount").alias("revenue"), F.sum("quantity").alias("units")],
+        {"customers": "customer_id", "sellers": "seller_name", "selling_days": "sale_date"})
+    return found.select("distributor_name", year_label("_year").alias("sale_year"), "revenue", "units", "customers", "sellers",
+                        "selling_days")
 
 
 DISTRIBUTOR_YEAR_SUMMARY_SQL = "WITH" + LOOKUP_CTE + """

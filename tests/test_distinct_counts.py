@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from distrilytics.operators.distinct_counts import group_with_distinct
-from distrilytics.plans import customers
+from distrilytics.plans import customers, distributors
 from tests.compare import normalise
 
 
@@ -22,3 +22,7 @@ def test_equals_one_aggregate_with_null_keys_and_values(spark):
 
 def test_lifetimes_do_not_repeat_the_sales(spark, sf001):
     assert "Expand" not in customers.customer_lifetime_summary(spark, sf001)._jdf.queryExecution().toString()
+
+
+def test_years_do_not_repeat_the_sales(spark, sf001):
+    assert "Expand" not in distributors.distributor_year_summary(spark, sf001)._jdf.queryExecution().toString()
