@@ -18,6 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from distrilytics.operators.distinct_counts import group_with_distinct
+from distrilytics.session import reliable_checkpoint
 from distrilytics.sources import tables
 
 HORIZON_DAYS = 90
@@ -28,11 +30,11 @@ def snapshot(sales: DataFrame, as_of: Column) -> DataFrame:
     """Per known customer, features from its dated sales up to ``as_of``."""
     rows = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull()
                        & (F.col("sale_date") <= as_of))
-    agg = rows.groupBy("customer_id").agg(
-        F.max("sale_date").alias("_last"), F.min("sale_date").alias("_first"),
-        F.count_distinct("sale_date").alias("frequency"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("monetary"),
-        F.count_distinct("distributor_code").alias("codes"))
+    agg = group_with_distinct(
+        rows, ["customer_id"],
+        [F.max("sale_date").alias("_last"), F.min("sale_date").alias("_first"),
+         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("monetary")],
+        {"frequency": "sale_date", "codes": "distributor_code"})
     return agg.select("customer_id", F.datediff(as_of, F.col("_last")).alias("recency_days"), "frequency",
                       "monetary", F.datediff(as_of, F.col("_first")).alias("tenure_days"), "codes")
 
@@ -63,8 +65,9 @@ def holdout(df: DataFrame) -> Column:
 
 
 def train(sales: DataFrame):
-    """The fitted pipeline and its held-out area under the ROC curve."""
-    data = _prepared(training_set(sales))
+    """The fitted pipeline and its held-out area under the ROC curve. The
+    features are stored first, as training and evaluation read them often."""
+    data = reliable_checkpoint(_prepared(training_set(sales)).select("customer_id", "label", *["_f_" + c for c in FEATURES]))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_f_" + c for c in FEATURES], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=0.001)])

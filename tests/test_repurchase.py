@@ -36,3 +36,14 @@ def test_model_beats_chance_on_held_out_customers(spark, sf01):
     assert stats[3] == dated.select("customer_id").distinct().count()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] > 0.6
+
+
+def test_training_reads_the_amounts_once(spark, sf001):
+    sales, read = tables.sales(spark, sf001), spark.sparkContext.accumulator(0)
+
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    repurchase.train(sales.withColumn("amount", F.udf(counted, "decimal(18,2)")("amount")))
+    assert 0 < read.value <= sales.count()
