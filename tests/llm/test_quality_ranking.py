@@ -46,6 +46,17 @@ def test_the_better_document_wins():
     assert quality_ranking.fit(good, bad[:0]) is None and quality_ranking.fit(good[:0], bad) is None
 
 
+def test_every_labelled_document_counts(spark, monkeypatch):
+    """Invented measures. Only 3 of 600 documents are bad; groups of 50 all learn from them, and the threshold fits all 600."""
+    monkeypatch.setattr(quality_ranking, "DOCUMENTS_PER_GROUP", 50)
+    rng = np.random.default_rng(5)
+    for bad in (3, 200):
+        rows = [(rng.normal([label, 0], 0.05).tolist(), label) for label in [0] * bad + [1] * (600 - bad)]
+        ranking = quality_ranking.learn(spark.createDataFrame(rows, "measures array<double>, label int"))
+        strengths = np.array([m for m, _ in rows]) @ ranking.weights
+        assert (strengths < ranking.threshold).tolist() == [label == 0 for _, label in rows]
+
+
 def test_scores_of_held_out_documents(spark, sf01):
     rows = queries.ranked_documents(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").filter("held_out").collect()
     assert len(rows) > 50 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows)
