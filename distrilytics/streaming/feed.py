closed_daily_revenue: shuffle only the columns the report uses

Symptom: closed_daily_revenue shuffled several times the size of the feed it read.
Evidence: of 87 MB shuffled for 1.6 million delivered lines (0.02 GB), 80 MB were whole lines on their way to the step that keeps each line's first delivery; customer, seller and quantity went along and were never used.
Fix: that step now returns the columns it is given, and the report gives it only the line's identity, arrival, date, code and amount. The stored state keeps its form, so existing checkpoints go on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 867 -> 652 s, shuffle 0.89 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2590 -> 1793 s, shuffle 5.07 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.51 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 155 -> 122 MB; with hot keys, at 1 GB of input CPU 896 -> 574 s, shuffle 0.85 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -57,7 +57,6 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 
 LINE_BLOCK = 8192
-_FEED_COLUMNS = list(schemas.FEED.fieldNames())
 
 
 def _new_lines_of_block(key, batches, state):
@@ -77,18 +76,20 @@ def _new_lines_of_block(key, batches, state):
     if len(new):
         seen.update(int(n) for n in new["line_no"])
         state.update((sorted(seen),))
-        yield new[_FEED_COLUMNS]
+        yield new.drop(columns="_block")
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The stream of delivered lines reduced to each line's first delivery.
+    """The stream of delivered lines reduced to each line's first delivery,
+    with the columns it has: besides those that identify a line and
+    ``received_at``, only the ones the caller needs should be in it.
 
     State is kept per file and block of line numbers in the state store
     (checkpointed), so the work of a micro-batch grows with the batch, not
     with everything ingested before."""
     blocks = feed.withColumn("_block", F.floor((F.col("line_no") - 1) / F.lit(LINE_BLOCK)))
     return (blocks.groupBy("file_name", "_block")
-            .applyInPandasWithState(_new_lines_of_block, schemas.FEED, "lines array<int>", "append",
+            .applyInPandasWithState(_new_lines_of_block, feed.schema, "lines array<int>", "append",
                                     GroupStateTimeout.NoTimeout))
 
 
@@ -272,7 +273,8 @@ def closed_days_stream(feed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFram
     day_micros = 86_400_000_000
     closing = F.unix_date("sale_date").cast("long") * day_micros + (days + 1) * day_micros
     arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
-    lines = (first_deliveries(feed).where(F.col("sale_date").isNotNull() & (arrival < closing))
+    used = feed.select(*schemas.FEED_KEY, "received_at", "sale_date", "distributor_code", "amount")
+    lines = (first_deliveries(used).where(F.col("sale_date").isNotNull() & (arrival < closing))
              .select("distributor_code", "sale_date", "amount", F.lit(1).alias("line"), _instant(closing).alias("closes_at")))
     arrivals = feed.select(*[F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns[:-1]],
                            _instant(arrival).alias("closes_at"))

@@ -242,6 +242,13 @@ def test_days_are_given_out_once_when_they_close(spark):
     assert closed() == closed() == every_day
 
 
+def test_closing_days_carries_only_the_columns_it_uses(spark, capsys):
+    live.closed_days_stream(live.read_feed(spark, tempfile.mkdtemp(prefix="feed-"))).explain()
+    passed_on = [step for step in capsys.readouterr().out.splitlines() if "Project" in step or "FlatMapGroupsInPandasWithState" in step]
+    assert any("amount" in step and "FlatMapGroupsInPandasWithState" in step for step in passed_on)
+    assert not any(unused in step for step in passed_on for unused in ("customer_id", "seller_name", "quantity"))
+
+
 def test_readers_see_complete_versions_of_all_reports(spark):
     """Each invented delivery is a batch of its own; the sixth comes after a restart and is late."""
     root = tempfile.mkdtemp(prefix="feed-")
