@@ -65,14 +65,18 @@ def _new_lines_of_block(key, batches, state):
     Within the micro-batch the earliest delivery of each line wins; across
     batches the state remembers the line numbers already emitted, so a later
     delivery of the same file adds nothing. A block holds at most
-    ``LINE_BLOCK`` lines, which bounds both the pandas frame and the state."""
+    ``LINE_BLOCK`` lines, which bounds both the pandas frame and the state.
+    Most blocks come once, with each line once: they are neither sorted nor
+    copied."""
     seen = set(state.get[0]) if state.exists else set()
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    lines = pd.concat(frames, ignore_index=True).sort_values(["received_at", "line_no"], kind="stable")
-    lines = lines.drop_duplicates("line_no", keep="first")
-    new = lines[~lines["line_no"].isin(seen)]
+    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if not new["line_no"].is_unique:
+        new = new.sort_values("received_at", kind="stable").drop_duplicates("line_no", keep="first")
+    if seen:
+        new = new[~new["line_no"].isin(seen)]
     if len(new):
         seen.update(int(n) for n in new["line_no"])
         state.update((sorted(seen),))

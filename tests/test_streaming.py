@@ -7,6 +7,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from distrilytics import schemas
@@ -61,6 +62,44 @@ def test_earliest_delivery_wins_within_one_batch(spark):
     assert got == [(1, T(2024, 1, 2, 9), Decimal("1.00")), (5000, T(2024, 1, 2, 9), Decimal("1.00"))]
 
 
+class BlockState:
+    """The part of a group's streaming state that the de-duplication uses."""
+
+    def __init__(self):
+        self.get, self.exists = None, False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def delivered(*rows):
+    return pd.DataFrame(rows, columns=["line_no", "received_at", "amount"]).assign(_block=0)
+
+
+def test_lines_delivered_once_are_not_sorted(monkeypatch):
+    def unexpected(*args, **kwargs):
+        raise AssertionError("sorted a block that repeats no line")
+
+    monkeypatch.setattr(pd.DataFrame, "sort_values", unexpected)
+    state = BlockState()
+    (new,) = live._new_lines_of_block(None, [delivered((2, T(2024, 1, 1), None), (1, T(2024, 1, 1), Decimal("3.00")))], state)
+    assert sorted(new["line_no"]) == [1, 2] and list(new.columns) == ["line_no", "received_at", "amount"]
+    assert state.get == ([1, 2],)
+
+
+def test_repeated_lines_of_a_block_in_parts():
+    """The earliest delivery may lie in a later part, and its values may be missing."""
+    state = BlockState()
+    parts = [delivered((1, T(2024, 1, 3), Decimal("9.00")), (2, T(2024, 1, 3), Decimal("5.00"))), delivered((1, T(2024, 1, 2), None))]
+    (new,) = live._new_lines_of_block(None, parts, state)
+    assert sorted((r.line_no, r.received_at, r.amount) for r in new.itertuples()) == [
+        (1, T(2024, 1, 2), None), (2, T(2024, 1, 3), Decimal("5.00"))]
+    (new,) = live._new_lines_of_block(None, [delivered((2, T(2024, 1, 1), None), (3, T(2024, 1, 4), None))], state)
+    assert list(new["line_no"]) == [3] and state.get == ([1, 2, 3],)
+    assert list(live._new_lines_of_block(None, [delivered((3, T(2024, 1, 5), None))], state)) == []
+    assert list(live._new_lines_of_block(None, [delivered()], state)) == []
+
+
 def test_late_line_revises_first_purchase(spark):
     root = tempfile.mkdtemp(prefix="feed-")
     landing, table = os.path.join(root, "landing"), os.path.join(root, "table")
