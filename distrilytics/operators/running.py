@@ -32,14 +32,20 @@ def band_sums(df: DataFrame, key: str, value: str, weight: str, descending: bool
                               "_total": F.sum("_inside").over(by_key)})
 
 
+def rows_in_bands(df: DataFrame, bands: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows of ``df`` that lie in ``bands`` (all or some of its
+    ``band_sums``), with the columns of their band."""
+    banded = df.withColumn("_own_band", value_band(value))
+    return join_small(banded, bands, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_own_band") == F.col("_band")))
+
+
 def with_running_sum(df: DataFrame, bands: DataFrame, key: str, value: str, weight: str, order: list[Column]) -> DataFrame:
     """The rows of ``df`` that lie in ``bands`` (all or some of its
     ``band_sums``) with ``_upto``, the weight of the key's rows up to and
     including this one in ``order``, and the key's ``_total``.
 
     ``order`` starts with ``value``, in the direction of the bands."""
-    banded = df.withColumn("_own_band", value_band(value))
-    placed = join_small(banded, bands, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_own_band") == F.col("_band")))
+    placed = rows_in_bands(df, bands, key, value)
     upto = Window.partitionBy("_key", "_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (placed.withColumn("_upto", F.col("_before") + F.sum(weight).over(upto))
             .select(*df.columns, "_upto", "_total"))

@@ -8,13 +8,13 @@ its task as a few thousand rows at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from distrilytics.functions.periods import grouped_by_period, month_index, month_label, period_start
 from distrilytics.operators import cohorts, ranking
 from distrilytics.operators.distinct_counts import group_with_distinct
 from distrilytics.operators.enrich import attach_distributor
-from distrilytics.operators.running import band_sums, with_running_sum
+from distrilytics.operators.running import band_sums, rows_in_bands, with_running_sum
 from distrilytics.plans.oracle import LOOKUP_CTE
 from distrilytics.plans.reports import _inputs, build_new_customers
 from distrilytics.schemas import TOTAL
@@ -217,9 +217,19 @@ FROM sale_facts GROUP BY customer_id
 ORDER BY sale_rows DESC, customer_id ASC NULLS LAST LIMIT 20"""
 
 
+def _revenue_class(before: Column) -> Column:
+    """Class of a customer when its distributor's customers ahead of it bring
+    ``before`` of the ``_total``."""
+    return (F.when(before * 100 < F.col("_total") * 80, "A")
+            .when(before * 100 < F.col("_total") * 95, "B").otherwise("C"))
+
+
 def customer_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distributor's customers classed by revenue: A brings the first 80%,
-    B the next 15%, C the rest and whoever brings nothing."""
+    B the next 15%, C the rest and whoever brings nothing.
+
+    Most bands of similar totals lie within one class. Customers are put in
+    order only in the bands where a class ends."""
     sales, lookup = _inputs(spark, base_dir)
     totals = reliable_checkpoint(
         attach_distributor(sales.select("distributor_code", "customer_id", "amount"), lookup)
@@ -227,12 +237,17 @@ def customer_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"))
         .withColumn("_earned", F.greatest("total_amount", F.lit(0).cast("decimal(28,2)"))))
     name, total = "distributor_name", "total_amount"
-    ranked = with_running_sum(totals, band_sums(totals, name, total, "_earned", descending=True), name, total, "_earned",
+    bands = reliable_checkpoint(
+        band_sums(totals, name, total, "_earned", descending=True)
+        .withColumns({"_class": _revenue_class(F.col("_before")),
+                      "_next_class": _revenue_class(F.col("_before") + F.col("_inside"))}))
+    whole = rows_in_bands(totals, bands.where("_class = _next_class").select("_key", "_band", "_class"), name, total)
+    ranked = with_running_sum(totals, bands.where("_class <> _next_class"), name, total, "_earned",
                               [F.desc(total), F.asc_nulls_last("customer_id")])
-    before = (F.col("_upto") - F.col("_earned")) * 100
-    abc = (F.when(F.col(total) <= 0, "C").when(before < F.col("_total") * 80, "A")
-           .when(before < F.col("_total") * 95, "B").otherwise("C"))
-    return ranked.select(name, "customer_id", total, abc.alias("abc_class"))
+    split = ranked.withColumn("_class", _revenue_class(F.col("_upto") - F.col("_earned")))
+    columns = [name, "customer_id", total, "_class"]
+    return whole.select(*columns).union(split.select(*columns)).select(
+        name, "customer_id", total, F.when(F.col(total) <= 0, "C").otherwise(F.col("_class")).alias("abc_class"))
 
 
 CUSTOMER_ABC_CLASSES_SQL = "WITH" + LOOKUP_CTE + """,

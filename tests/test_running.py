@@ -39,6 +39,35 @@ def test_customer_classes_by_hand(spark, tmp_path):
                    ("North", 13): (-4, "C"), ("North", 14): (0, "C"), (None, 10): (1, "A")}
 
 
+def test_only_customers_near_a_class_limit_are_put_in_order(spark, tmp_path, monkeypatch):
+    """One distributor with very different totals and one whose customers all bring the same."""
+    rng = random.Random(7)
+    north = {who: Decimal(rng.randrange(-10**5, 10**7)) / 100 for who in range(2_000)} | {None: Decimal("0.01"), 5_000: Decimal(0)}
+    equal = {who: Decimal(1) for who in [*range(99), None]}
+    base = _tables(spark, tmp_path, [(None, code, who, "s", None, amount) for code, of in ((1, north), (2, equal)) for who, amount in of.items()])
+    want = {}
+    for name, of in (("North", north), (None, equal)):
+        before, all_earned = 0, sum(max(amount, 0) for amount in of.values())
+        for who, amount in sorted(of.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or 0)):
+            share = before * 100 / all_earned
+            want[name, who] = "C" if amount <= 0 or share >= 95 else "A" if share < 80 else "B"
+            before += max(amount, 0)
+    ordered, whole = [], customers.with_running_sum
+
+    def watched(*args):
+        ordered.append(whole(*args))
+        return ordered[-1]
+
+    monkeypatch.setattr(customers, "with_running_sum", watched)
+    rows = customers.customer_abc_classes(spark, base).collect()
+    assert len(rows) == len(want) and {(r.distributor_name, r.customer_id): r.abc_class for r in rows} == want
+    assert sum(df.where("distributor_name = 'North'").count() for df in ordered) < 200
+
+
+def test_no_customer_classes_without_sales(spark, tmp_path):
+    assert customers.customer_abc_classes(spark, _tables(spark, tmp_path, [])).collect() == []
+
+
 def test_active_customers_by_hand(spark, tmp_path):
     visits = [("2023-01-31", 1, 10), ("2024-01-01", 1, 10), ("2023-02-10", 1, 11), ("2024-03-01", 2, 12), ("2024-03-05", 1, None)]
     base = _tables(spark, tmp_path, [(day, code, who, "s", None, Decimal(1)) for day, code, who in visits])
